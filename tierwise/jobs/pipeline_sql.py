@@ -50,12 +50,12 @@ def audience_ctes(months: Sequence[str], name: str = "audience") -> str:
 )"""
 
 
-def _cohort_case(cohort: str, counter: str) -> str:
+def _cohort_case(cohort: str, counter: str, free_sql: str = FREE_SQL) -> str:
     if cohort == "all":
         return counter
     if cohort == "paid":
-        return f"CASE WHEN product IS NOT NULL AND product NOT IN {FREE_SQL} THEN {counter} END"
-    return f"CASE WHEN product IN {FREE_SQL} THEN {counter} END"
+        return f"CASE WHEN product IS NOT NULL AND product NOT IN {free_sql} THEN {counter} END"
+    return f"CASE WHEN product IN {free_sql} THEN {counter} END"
 
 
 def rate_columns(cohort: str, prefix: str = "") -> str:
@@ -75,9 +75,9 @@ def kept_campaign_cte(months: Sequence[str], name: str = "kept") -> str:
 )"""
 
 
-def visitor_totals_cte(months: Sequence[str], name: str = "visitor_totals") -> str:
+def visitor_totals_cte(months: Sequence[str], name: str = "visitor_totals", free_sql: str = FREE_SQL) -> str:
     sums = ", ".join(
-        f"CAST(SUM({_cohort_case(c, x)}) AS BIGINT) AS {x}_{c}_prod" for c in COHORTS for x in COUNTER_NAMES
+        f"CAST(SUM({_cohort_case(c, x, free_sql)}) AS BIGINT) AS {x}_{c}_prod" for c in COHORTS for x in COUNTER_NAMES
     )
     return kept_campaign_cte(months, f"{name}_kept") + f""",
 {name} AS (
@@ -105,12 +105,12 @@ def pair_sums_cte(audience: str, totals: str, name: str = "pair_sums") -> str:
 )"""
 
 
-def backtest_ctes(months: Sequence[str], name: str = "backtest") -> str:
+def backtest_ctes(months: Sequence[str], name: str = "backtest", free_sql: str = FREE_SQL) -> str:
     """``{name}``: one row per website with a lead, smallest segment kept."""
     return (
         audience_ctes(months, f"{name}_audience")
         + ","
-        + visitor_totals_cte(months, f"{name}_totals")
+        + visitor_totals_cte(months, f"{name}_totals", free_sql)
         + ","
         + pair_sums_cte(f"{name}_audience", f"{name}_totals", f"{name}_sums")
         + f""",
@@ -124,9 +124,9 @@ def backtest_ctes(months: Sequence[str], name: str = "backtest") -> str:
     )
 
 
-def sized_ctes(month: str, traffic_month: str, name: str = "sized") -> str:
+def sized_ctes(month: str, traffic_month: str, name: str = "sized", free_sql: str = FREE_SQL) -> str:
     return (
-        backtest_ctes([month], f"{name}_backtest")
+        backtest_ctes([month], f"{name}_backtest", free_sql)
         + f""",
 {name}_hits AS (
   SELECT DISTINCT domainname, session_hit_cnt FROM domain_traffic
@@ -145,7 +145,7 @@ def sized_ctes(month: str, traffic_month: str, name: str = "sized") -> str:
     )
 
 
-def _ntile(metric: str, source_alias: str = "") -> str:
+def _ntile(metric: str) -> str:
     return (
         f"CAST(ntile(10) OVER (ORDER BY {metric} ASC NULLS FIRST, domainname ASC, session_hit_cnt ASC) AS INTEGER)"
         f" AS {metric}_ntile"
@@ -155,10 +155,10 @@ def _ntile(metric: str, source_alias: str = "") -> str:
 TIER_METRIC_NAMES = ("filledform_all_prod", "ctr_all_prod", "cvr_all_prod", "lead10k_all_prod", "tps")
 
 
-def tier_ctes(month: str, traffic_month: str, name: str = "tiers") -> str:
+def tier_ctes(month: str, traffic_month: str, name: str = "tiers", free_sql: str = FREE_SQL) -> str:
     deciles = ", ".join(_ntile(m) for m in TIER_METRIC_NAMES)
     return (
-        sized_ctes(month, traffic_month, f"{name}_sized")
+        sized_ctes(month, traffic_month, f"{name}_sized", free_sql)
         + f""",
 {name}_deciles AS (SELECT *, {deciles} FROM {name}_sized),
 {name} AS (

@@ -30,7 +30,7 @@ from tierwise.config import Bounds
 from tierwise.functions.columns import contains_pattern, first_listed
 from tierwise.operators.bounded import broadcast_if_bounded
 from tierwise.operators.rules import RuleSet
-from tierwise.sources.tables import TableSet, in_months
+from tierwise.sources.tables import Tables, in_months
 
 AUDIENCE_COLS = ["id", "segment", "domainname", "month"]
 HIT_COLS = ["kind", "text", "segment", "id", "domainname", "month"]
@@ -46,7 +46,7 @@ class AudienceSources:
     domain_catalog: DataFrame
 
     @classmethod
-    def from_tables(cls, tables: TableSet) -> AudienceSources:
+    def from_tables(cls, tables: Tables) -> AudienceSources:
         return cls(
             tables.table("labelled_visits"),
             tables.table("domain_visits"),

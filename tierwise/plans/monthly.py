@@ -21,7 +21,7 @@ from tierwise.operators.sizing import size_domains
 from tierwise.operators.tiering import tier_domains
 from tierwise.schemas import AUDIENCE, CAMPAIGN_RESPONSES, DOMAIN_TRAFFIC, require_columns
 from tierwise.sources.datasets import StageStore, export_csv, scan_staged, write_month
-from tierwise.sources.tables import TableSet
+from tierwise.sources.tables import Tables
 
 _MARKER = StructType([StructField("kind", StringType()), StructField("month", StringType()), StructField("rows", LongType())])
 
@@ -104,7 +104,7 @@ def resume_audience_build(
 
 
 def monthly_segmentation_run(
-    tables: TableSet,
+    tables: Tables,
     month: str,
     store: StageStore,
     traffic_month: str | None = None,
@@ -137,7 +137,7 @@ def monthly_segmentation_run(
 
 
 def backfill_audience(
-    tables: TableSet, months: Sequence[str], store: StageStore, bounds: Bounds = Bounds()
+    tables: Tables, months: Sequence[str], store: StageStore, bounds: Bounds = Bounds()
 ) -> DataFrame:
     """Build every month of a range with its own rules in one plan and store each
     month's partition; months outside the range are untouched."""
@@ -146,7 +146,7 @@ def backfill_audience(
     return write_month(audience, store.audience, months, store.fmt)
 
 
-def backtest_months(tables: TableSet, months: Sequence[str], config: RunConfig = RunConfig()) -> DataFrame:
+def backtest_months(tables: Tables, months: Sequence[str], config: RunConfig = RunConfig()) -> DataFrame:
     """Back-test several months in one plan; each month uses only its own rules,
     audience and campaign rows (the month is a key of every join and group)."""
     months = _months(months)
@@ -157,7 +157,7 @@ def backtest_months(tables: TableSet, months: Sequence[str], config: RunConfig =
 
 
 def stage_audiences(
-    tables: TableSet, months: Sequence[str], bounds: Bounds = Bounds()
+    tables: Tables, months: Sequence[str], bounds: Bounds = Bounds()
 ) -> DataFrame:
     """Audience rows of several months, for audits across months."""
     return build_audience(AudienceSources.from_tables(tables), tables.table("segment_rules"), months, bounds)

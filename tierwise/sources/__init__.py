@@ -9,10 +9,11 @@ from tierwise.sources.datasets import (
     write_month,
     write_read,
 )
-from tierwise.sources.tables import TableSet, in_months, scan_snapshot, scan_table_month
+from tierwise.sources.tables import TableFrames, TableSet, in_months, scan_snapshot, scan_table_month
 
 __all__ = [
     "StageStore",
+    "TableFrames",
     "TableSet",
     "export_csv",
     "in_months",

@@ -63,6 +63,23 @@ class TableSet:
         return reader.load(_as_pattern(self.path(name)))
 
 
+class TableFrames:
+    """Tables given as DataFrames, read like a :class:`TableSet` (checked, in declared column order)."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        self.spark = spark
+        self.frames = dict(frames)
+
+    def schema(self, name: str) -> StructType:
+        return RAW_TABLES[name]
+
+    def table(self, name: str, validate: bool = True) -> DataFrame:
+        frame = self.frames[name]
+        if validate:
+            check_schema(frame.schema, RAW_TABLES[name], name)
+        return frame.select(*RAW_TABLES[name].fieldNames())
+
+
 def in_months(df: DataFrame, months: str | Sequence[str], month_col: str = "month") -> DataFrame:
     """Rows whose month equals one of ``months`` exactly."""
     months = [months] if isinstance(months, str) else list(months)
@@ -79,3 +96,7 @@ def scan_snapshot(snapshot: DataFrame, month: str) -> DataFrame:
     cols = [c for c in MODEL_SNAPSHOT.fieldNames() if c in snapshot.columns]
     extra = [c for c in snapshot.columns if c not in cols and c != "month"]
     return snapshot.select(*cols, *extra, F.lit(month).alias("month"))
+
+
+# Anything with ``table(name)`` returning a checked raw table.
+Tables = TableSet | TableFrames
