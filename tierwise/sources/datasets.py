@@ -135,8 +135,12 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV export back with its declared column types."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    """Read a CSV export back with its declared column types.
+
+    The export writes a null as an empty field and an empty string as ``""``.
+    A null marker that never occurs in text keeps the two apart on the way back.
+    """
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
 
 
 def ingest_table(
