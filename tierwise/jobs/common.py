@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import RunConfig
 from tierwise.functions.columns import previous_month_key
-from tierwise.plans.monthly import monthly_segmentation_run
+from tierwise.plans.monthly import monthly_run_counted
 from tierwise.session import run_folder
 from tierwise.sources.datasets import StageStore, scan_dataset_month
 from tierwise.sources.tables import TableSet
@@ -34,11 +34,13 @@ def staged_run(
     store: StageStore,
     config: RunConfig = RunConfig(),
 ) -> dict[str, DataFrame]:
-    """Run the monthly job into ``store`` and return every stored stage of ``month``."""
-    tiers = monthly_segmentation_run(
+    """Run the monthly job into ``store`` and return every stored stage of ``month``
+    (``tier_rows`` holds the number of tier rows)."""
+    tiers, tier_rows = monthly_run_counted(
         TableSet(spark, data_dir), month, store, traffic_month_of(month, traffic_month), config
     )
     return {
+        "tier_rows": tier_rows,
         "audience": scan_dataset_month(spark, store.audience, month, AUDIENCE, store.fmt, missing_ok=True),
         "backtest": scan_dataset_month(spark, store.backtest, month, BACKTEST, store.fmt, missing_ok=True),
         "sized": scan_dataset_month(spark, store.sized, month, SIZED, store.fmt, missing_ok=True),

@@ -97,7 +97,8 @@ def high_tier_audience(spark: SparkSession, data_dir: str, month: str = RUN_MONT
 
 def describe_metrics(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Summary statistics of every numeric tier column."""
-    return report.describe_metrics(_tiers(spark, data_dir, month, traffic_month, "describe_metrics"))
+    stages = _stages(spark, data_dir, month, traffic_month, "describe_metrics")
+    return report.describe_metrics(stages["tiers"], rows=stages["tier_rows"])
 
 
 def decile_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
@@ -122,7 +123,8 @@ def segment_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH,
 
 def box_stats(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Five-number summaries of four metrics per tier."""
-    return report.box_stats(_tiers(spark, data_dir, month, traffic_month, "box_stats"))
+    stages = _stages(spark, data_dir, month, traffic_month, "box_stats")
+    return report.box_stats(stages["tiers"], rows=stages["tier_rows"])
 
 
 def metric_distribution(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
@@ -137,8 +139,8 @@ def approx_metric_quartiles(spark: SparkSession, data_dir: str, month: str = RUN
 
 def validation_report(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """The validation bundle of the month's tiers in long form."""
-    tiers = _tiers(spark, data_dir, month, traffic_month, "validation_report")
-    return report.report_long_form(report.validation_report(tiers))
+    stages = _stages(spark, data_dir, month, traffic_month, "validation_report")
+    return report.report_long_form(report.validation_report(stages["tiers"], rows=stages["tier_rows"]))
 
 
 # ---------------------------------------------------------------- reference SQL

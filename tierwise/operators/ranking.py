@@ -153,14 +153,17 @@ def metric_deciles(
     n: int = 10,
     bounds: Bounds = Bounds(),
     method: str = "auto",
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``<metric>_ntile`` for each metric: global ascending ``ntile(n)``.
 
     Rows are ordered by the metric (nulls first), ties by ``tie_keys``, which must
     identify a row. Small inputs use Spark's ``ntile`` window; larger ones rank
-    all metrics at once in long form with the range-partitioned plan.
+    all metrics at once in long form with the range-partitioned plan. Pass
+    ``rows`` when the row count is known to skip counting.
     """
-    rows = df.count() if method in ("auto", "distributed") else 0
+    if rows is None:
+        rows = df.count() if method in ("auto", "distributed") else 0
     if choose_method(rows, bounds, method) == "window":
         return df.select(
             "*",
@@ -185,6 +188,7 @@ def exact_quantiles(
     probs: dict[str, float],
     bounds: Bounds = Bounds(),
     method: str = "auto",
+    rows: int | None = None,
 ) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
@@ -192,10 +196,10 @@ def exact_quantiles(
     at least one non-null value. The quantile at ``p`` over ``n`` sorted values is
     ``v[lo] + (v[hi] - v[lo]) * f`` with ``lo, hi`` the floor and ceiling of
     ``p * (n - 1)`` and ``f`` its fraction (values 1, 2, 3, 10 give 1.75, 2.5,
-    4.75 at the quartiles).
+    4.75 at the quartiles). ``rows``, when known, bounds the input size.
     """
     values = long.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    ranked = global_rank(values, group_cols, [value_col], "_rank", "_size", bounds, method)
+    ranked = global_rank(values, group_cols, [value_col], "_rank", "_size", bounds, method, rows)
     pos = {name: F.lit(p) * (F.col("_size") - F.lit(1)) for name, p in probs.items()}
     wanted = []
     for name, position in pos.items():

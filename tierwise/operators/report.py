@@ -228,7 +228,11 @@ def top_converting_domains(backtest: DataFrame, k: int = 20) -> DataFrame:
 
 
 def describe_metrics(
-    tiers: DataFrame, cols: Sequence[str] = DESCRIBE_COLUMNS, bounds: Bounds = Bounds(), method: str = "auto"
+    tiers: DataFrame,
+    cols: Sequence[str] = DESCRIBE_COLUMNS,
+    bounds: Bounds = Bounds(),
+    method: str = "auto",
+    rows: int | None = None,
 ) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each numeric column."""
     long = unpivot_metrics(tiers, [], cols)
@@ -239,7 +243,9 @@ def describe_metrics(
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_quantiles(long, ["metric"], "value", QUARTILES, bounds, method)
+    quartiles = exact_quantiles(
+        long, ["metric"], "value", QUARTILES, bounds, method, None if rows is None else rows * len(cols)
+    )
     out = stats.join(quartiles, "metric", "left")
     return out.select("metric", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
@@ -284,11 +290,14 @@ def box_stats(
     metrics: Sequence[str] = BOX_METRICS,
     bounds: Bounds = Bounds(),
     method: str = "auto",
+    rows: int | None = None,
 ) -> DataFrame:
     """Five-number summary per group and metric (whiskers at the extremes, no outliers)."""
     long = unpivot_metrics(tiers, [group], metrics)
     extremes = long.groupBy(group, "metric").agg(F.min("value").alias("min"), F.max("value").alias("max"))
-    quartiles = exact_quantiles(long, [group, "metric"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, bounds, method)
+    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    known = None if rows is None else rows * len(metrics)
+    quartiles = exact_quantiles(long, [group, "metric"], "value", probs, bounds, method, known)
     e, q = extremes.alias("e"), quartiles.alias("q")
     cond = F.col(f"e.{group}").eqNullSafe(F.col(f"q.{group}")) & (F.col("e.metric") == F.col("q.metric"))
     return e.join(q, cond, "left").select(
@@ -346,14 +355,16 @@ def high_tier_audience(
     return members.join(targets, ["domainname", "segment"], "left_semi").select("id", "domainname", "segment", "month").distinct()
 
 
-def validation_report(tiers: DataFrame, bounds: Bounds = Bounds(), method: str = "auto") -> dict[str, DataFrame]:
-    """The monthly validation bundle as named tables."""
+def validation_report(
+    tiers: DataFrame, bounds: Bounds = Bounds(), method: str = "auto", rows: int | None = None
+) -> dict[str, DataFrame]:
+    """The monthly validation bundle as named tables (``rows``: tier rows, when known)."""
     report = {
-        "describe": describe_metrics(tiers, bounds=bounds, method=method),
+        "describe": describe_metrics(tiers, bounds=bounds, method=method, rows=rows),
         "moments": metric_moments(tiers),
         "tier_profile": group_profile(tiers, "risk_group"),
         "segment_profile": group_profile(tiers, "segment"),
-        "box": box_stats(tiers, bounds=bounds, method=method),
+        "box": box_stats(tiers, bounds=bounds, method=method, rows=rows),
         "distribution": metric_distribution(tiers),
         "tier_counts": category_counts(tiers, ["risk_group"]),
         "segment_counts": category_counts(tiers, ["segment"]),

@@ -58,7 +58,10 @@ def tier_domains(
     rules: TierRules = TierRules(),
     bounds: Bounds = Bounds(),
     method: str = "auto",
+    rows: int | None = None,
 ) -> DataFrame:
-    """Tier table of one month's sized websites (run per month: deciles span the input)."""
-    deciles = metric_deciles(sized, TIER_METRICS, RANK_TIE_KEYS, 10, bounds, method)
+    """Tier table of one month's sized websites (run per month: deciles span the input).
+
+    ``rows`` is the number of sized rows when already known."""
+    deciles = metric_deciles(sized, TIER_METRICS, RANK_TIE_KEYS, 10, bounds, method, rows)
     return assign_tiers(deciles, rules).select(*TIER_COLS)

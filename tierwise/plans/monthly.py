@@ -20,7 +20,7 @@ from tierwise.operators.rules import prepare_rules
 from tierwise.operators.sizing import size_domains
 from tierwise.operators.tiering import tier_domains
 from tierwise.schemas import AUDIENCE, CAMPAIGN_RESPONSES, DOMAIN_TRAFFIC, require_columns
-from tierwise.sources.datasets import StageStore, export_csv, scan_staged, write_month
+from tierwise.sources.datasets import StageStore, export_csv, scan_staged, write_month, write_month_counted
 from tierwise.sources.tables import Tables
 
 _MARKER = StructType([StructField("kind", StringType()), StructField("month", StringType()), StructField("rows", LongType())])
@@ -111,7 +111,20 @@ def monthly_segmentation_run(
     config: RunConfig = RunConfig(),
     method: str = "auto",
 ) -> DataFrame:
-    """Run every stage for ``month`` and return the stored tier rows.
+    """Run every stage for ``month`` and return the stored tier rows (see
+    :func:`monthly_run_counted`)."""
+    return monthly_run_counted(tables, month, store, traffic_month, config, method)[0]
+
+
+def monthly_run_counted(
+    tables: Tables,
+    month: str,
+    store: StageStore,
+    traffic_month: str | None = None,
+    config: RunConfig = RunConfig(),
+    method: str = "auto",
+) -> tuple[DataFrame, int]:
+    """Run every stage for ``month``; return the stored tier rows and their count.
 
     Traffic comes from ``traffic_month`` (default: the month before). Each
     stage's rows replace only month ``month`` of its dataset, and the next stage
@@ -129,11 +142,11 @@ def monthly_segmentation_run(
     backtest = backtest_domains(audience, campaign, month, config.cohorts, config.campaign_filter)
     backtest = write_month(backtest, store.backtest, month, store.fmt)
     sized = size_domains(backtest, traffic, month, traffic_month, config.limits)
-    sized = write_month(sized, store.sized, month, store.fmt)
-    tiers = tier_domains(sized, config.tier_rules, config.bounds, method)
-    tiers = write_month(tiers, store.tiers, month, store.fmt)
+    sized, sized_rows = write_month_counted(sized, store.sized, month, store.fmt)
+    tiers = tier_domains(sized, config.tier_rules, config.bounds, method, sized_rows)
+    tiers, tier_rows = write_month_counted(tiers, store.tiers, month, store.fmt)
     export_csv(tiers, store.tiers_csv, single_file=True)
-    return tiers
+    return tiers, tier_rows
 
 
 def backfill_audience(

@@ -64,13 +64,25 @@ def write_month(
     months: str | Sequence[str],
     fmt: str = "parquet",
 ) -> DataFrame:
+    """Store ``df`` as the given months of a month-partitioned dataset (see
+    :func:`write_month_counted`) and return the stored rows."""
+    return write_month_counted(df, path, months, fmt)[0]
+
+
+def write_month_counted(
+    df: DataFrame,
+    path: str,
+    months: str | Sequence[str],
+    fmt: str = "parquet",
+) -> tuple[DataFrame, int]:
     """Store ``df`` as the given months of a month-partitioned dataset.
 
     Only the partitions of months present in ``df`` are replaced (dynamic
     partition overwrite); other months stay as they are. A row whose month is
     not one of ``months`` fails the job before its commit. With no rows, storage
     is left unchanged and an empty frame is returned; otherwise the written
-    months are returned as read back from storage.
+    months are returned as read back from storage, with the number of rows
+    written (counted during the write, not by another pass).
     """
     months = _months(months)
     spark = df.sparkSession
@@ -89,9 +101,10 @@ def write_month(
         .partitionBy("month")
         .save(path)
     )
-    if written.get["rows"] == 0:
-        return _empty(spark, df.schema)
-    return scan_dataset_month(spark, path, months, df.schema, fmt)
+    rows = int(written.get["rows"])
+    if rows == 0:
+        return _empty(spark, df.schema), 0
+    return scan_dataset_month(spark, path, months, df.schema, fmt), rows
 
 
 def scan_staged(

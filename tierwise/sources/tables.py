@@ -49,11 +49,18 @@ class TableSet:
         return self.spark.read.format(self.fmt).load(self.path(name)).schema
 
     def table(self, name: str, validate: bool = True) -> DataFrame:
-        """Read a raw table with its declared schema, checking the stored one first."""
+        """Read a raw table, checking its stored schema against the declared one.
+
+        The stored schema comes from file footers when the table is opened; the
+        declared columns are then selected, so any extra stored column is pruned
+        from the scan.
+        """
         declared = self.schema(name)
-        if validate:
-            check_schema(self.stored_schema(name), declared, name)
-        return self.spark.read.format(self.fmt).schema(declared).load(self.path(name))
+        if not validate:
+            return self.spark.read.format(self.fmt).schema(declared).load(self.path(name))
+        stored = self.spark.read.format(self.fmt).load(self.path(name))
+        check_schema(stored.schema, declared, name)
+        return stored.select(*declared.fieldNames())
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read a raw table as an unbounded stream of files with its declared schema."""
