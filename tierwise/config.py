@@ -114,6 +114,8 @@ class Bounds:
     """Size bounds behind every plan choice that depends on data size.
 
     ``max_broadcast_rows``: a side is broadcast only when counted at or below this.
+    ``max_local_rules``: rule lists up to this many rules are read once and
+    used as local tables; longer ones stay distributed.
     ``max_single_task_rows``: an exact rank or quantile may run in one task only
     when its whole input is counted at or below this; above it the distributed
     range-partitioned plan runs.
@@ -121,6 +123,7 @@ class Bounds:
     """
 
     max_broadcast_rows: int = 1_000_000
+    max_local_rules: int = 10_000
     max_single_task_rows: int = 200_000
     rows_per_range: int = 500_000
 

@@ -173,15 +173,19 @@ def label_hits(labelled_visits: DataFrame, rules: DataFrame, months: Sequence[st
 
 
 def keyword_rule_domains(domain_catalog: DataFrame, rules: DataFrame, months: Sequence[str], broadcast: bool) -> DataFrame:
-    """Catalogued websites matched to keyword rules: ``kind, text, segment, domainname, month``."""
-    catalog = in_months(domain_catalog, months).select("domainname", "month").distinct().alias("c")
+    """Distinct catalogued websites matched to keyword rules: ``kind, text, segment, domainname, month``.
+
+    Catalog rows are matched where they are read and only the matches are
+    de-duplicated, so the shuffle carries matched names, not the catalog.
+    """
+    catalog = in_months(domain_catalog, months).select("domainname", "month").alias("c")
     r = (F.broadcast(rules) if broadcast else rules).alias("r")
     joined = catalog.join(
         r, (F.col("c.month") == F.col("r.month")) & F.contains(F.col("c.domainname"), F.col("r.text"))
     )
     return joined.select(
         F.lit("kw").alias("kind"), F.col("r.text"), F.col("r.segment"), F.col("c.domainname"), F.col("c.month")
-    )
+    ).distinct()
 
 
 def domain_rule_domains(rules: DataFrame) -> DataFrame:

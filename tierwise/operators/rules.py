@@ -12,11 +12,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tierwise.config import RULE_KINDS, Bounds
 from tierwise.schemas import SEGMENT_RULES, require_columns
 
 
+_RULE_TARGETS = StructType(
+    [StructField("text", StringType()), StructField("segment", StringType()), StructField("month", StringType())]
+)
+
+
 class InvalidRules(ValueError):
     """A rule has an unknown kind or a missing field."""
 
@@ -61,16 +67,31 @@ class RuleSet:
         return self.counts[code] <= bounds.max_broadcast_rows
 
 
-def prepare_rules(rules: DataFrame, months: str | Sequence[str]) -> RuleSet:
+def prepare_rules(rules: DataFrame, months: str | Sequence[str], bounds: Bounds = Bounds()) -> RuleSet:
     """Validate the rules of ``months`` and split them by kind.
 
-    One small aggregation counts the rules per kind and the invalid ones; an
-    unknown kind or a null field raises :class:`InvalidRules` before any visit
-    is read. A repeated rule is kept once.
+    The rule list is hand-kept and small: at most ``bounds.max_local_rules + 1``
+    distinct rules are fetched in one bounded job, validated, and turned into
+    local tables, so the audience plan neither re-reads nor re-shuffles them.
+    A longer list stays distributed and is validated by one aggregation. Either
+    way an unknown kind or a null field raises :class:`InvalidRules` before any
+    visit is read, and a repeated rule is kept once.
     """
     months = [months] if isinstance(months, str) else list(months)
     rules = require_columns(rules, SEGMENT_RULES, "segment_rules")
     of_months = rules.where(F.col("month").isin(months)).distinct()
+    fetched = of_months.limit(bounds.max_local_rules + 1).collect()
+    if len(fetched) <= bounds.max_local_rules:
+        bad = sorted({str(r["kind"]) for r in fetched if r["kind"] not in RULE_KINDS or r["text"] is None or r["segment"] is None})
+        if bad:
+            raise InvalidRules(f"invalid rules for months {months}: kinds {bad}")
+        spark = rules.sparkSession
+        by_kind, counts = {}, {}
+        for code in RULE_KINDS:
+            rows = [(r["text"], r["segment"], r["month"]) for r in fetched if r["kind"] == code]
+            by_kind[code] = spark.createDataFrame(rows, _RULE_TARGETS)
+            counts[code] = len(rows)
+        return RuleSet(by_kind, counts)
     invalid = (
         ~F.coalesce(F.col("kind").isin(_kind_codes()), F.lit(False))
         | F.col("text").isNull()

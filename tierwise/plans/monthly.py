@@ -35,7 +35,7 @@ def build_audience(
 ) -> DataFrame:
     """Audience of the months from their rules; an unknown rule kind raises first."""
     months = _months(months)
-    return audience_by_rules(sources, prepare_rules(rules, months), months, bounds)
+    return audience_by_rules(sources, prepare_rules(rules, months, bounds), months, bounds)
 
 
 # ------------------------------------------------------------------ staged build
@@ -69,7 +69,7 @@ def stage_audience_kinds(
     (missing, or left partial by a stopped run) is rewritten from scratch. The
     marker is written only after the kind's rows are committed.
     """
-    ruleset = prepare_rules(rules, month)
+    ruleset = prepare_rules(rules, month, bounds)
     paths = []
     for kind in kinds:
         path = staged_kind_path(store, kind, month)

@@ -48,7 +48,7 @@ def rule_streams(
     Rules (validated first) and the keyword-matched catalog are fixed tables
     joined to the streams; the rules are broadcast after their size check.
     """
-    ruleset = prepare_rules(tables.table("segment_rules"), month)
+    ruleset = prepare_rules(tables.table("segment_rules"), month, bounds)
     labelled = tables.stream("labelled_visits", max_files_per_trigger).where(
         (F.col("month") == month) & F.col("label").isNotNull()
     )
