@@ -5,6 +5,7 @@ from tierwise.functions.columns import (
     first_listed,
     funnel_rates,
     month_key,
+    next_month_key,
     previous_month,
     previous_month_key,
     ratio,
@@ -17,6 +18,7 @@ __all__ = [
     "first_listed",
     "funnel_rates",
     "month_key",
+    "next_month_key",
     "previous_month",
     "previous_month_key",
     "ratio",

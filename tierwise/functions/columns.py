@@ -77,6 +77,13 @@ def previous_month(month: Column) -> Column:
     return F.date_format(F.add_months(first_day, -1), "yyyyMM")
 
 
+def next_month_key(month: str) -> str:
+    """The calendar month after ``month`` (``yyyyMM``), computed without Spark."""
+    year, mon = int(month[:4]), int(month[4:])
+    year, mon = (year + 1, 1) if mon == 12 else (year, mon + 1)
+    return f"{year:04d}{mon:02d}"
+
+
 def previous_month_key(month: str) -> str:
     """The calendar month before ``month`` (``yyyyMM``), computed without Spark."""
     year, mon = int(month[:4]), int(month[4:])

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.config import DEFAULT_FREE_PRODUCTS, RunConfig, product_cohorts
+from tierwise.functions.columns import next_month_key
 from tierwise.jobs.common import RUN_MONTH, store_for
 from tierwise.jobs.pipeline_sql import (
     FREE_SQL,
@@ -100,6 +102,27 @@ def backtest_months(
     return monthly.backtest_months(TableSet(spark, data_dir), months, config)
 
 
+def backtest_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    month: str = RUN_MONTH,
+    campaign_month: str | None = None,
+    free_products: Sequence[str] = DEFAULT_FREE_PRODUCTS,
+) -> DataFrame:
+    """Back-test of a month's audience against a later month's campaign rows.
+
+    The same-month back-test credits responses that may have shaped the
+    audience itself; scoring the audience on the following month's campaigns
+    (by default) is a time hold-out. Rows are as the back-test, for the audience
+    ``month``, with ``campaign_month`` added.
+    """
+    later = campaign_month or next_month_key(month)
+    tables = TableSet(spark, data_dir)
+    campaign_rows = tables.table("campaign_responses").where(F.col("month") == later).withColumn("month", F.lit(month))
+    result = bt.backtest_domains(_audience(tables, month), campaign_rows, month, product_cohorts(tuple(free_products)))
+    return result.withColumn("campaign_month", F.lit(later))
+
+
 def top_converting_domains(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, k: int = 20) -> DataFrame:
     """The back-tested websites with the most leads per 10,000 messages."""
     tables = TableSet(spark, data_dir)
@@ -177,3 +200,16 @@ TOP_CONVERTING_DOMAINS_SQL = with_ctes(backtest_ctes([_M])) + """
 SELECT CAST(row_number() OVER (ORDER BY lead10k_all_prod DESC NULLS LAST, domainname ASC) AS INTEGER) AS rank,
        domainname, segment, filledform_all_prod, lead10k_all_prod, month
 FROM backtest ORDER BY rank LIMIT 20"""
+
+BACKTEST_HOLDOUT_SQL = (
+    with_ctes(
+        """
+campaign_responses AS (
+  SELECT * REPLACE ('202505' AS month) FROM campaign_responses WHERE month = '202506'
+)""",
+        backtest_ctes([_M]),
+    )
+    + " SELECT *, '202506' AS campaign_month FROM ("
+    + funnel_select("backtest")
+    + ")"
+)
