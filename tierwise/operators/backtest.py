@@ -28,19 +28,19 @@ def _months(months: str | Sequence[str]) -> list[str]:
     return [months] if isinstance(months, str) else list(months)
 
 
-def funnel_totals(
+def audience_responses(
     audience: DataFrame,
     totals: DataFrame,
     cohorts: Sequence[Cohort],
     all_pairs: bool,
 ) -> DataFrame:
-    """Counters per ``(month, domainname, segment)`` summed over the pair's visitors.
+    """Audience rows of named pairs with their visitor's per-cohort counters.
 
-    ``totals`` are per-visitor counters (:func:`visitor_totals`). With
-    ``all_pairs`` every audience pair with both names present is returned, null
-    counters where no visitor has kept campaign rows; otherwise only pairs with a
-    matching visitor. Audience rows without an id never take part in the join
-    (a null key would pile onto one task); they only contribute their pair.
+    One join on ``(month, id)`` with per-visitor totals (:func:`visitor_totals`)
+    serves every cohort. With ``all_pairs`` visitors without kept campaign rows
+    stay with null counters; otherwise only matched visitors remain. Audience
+    rows without an id never take part in the join (a null key would pile onto
+    one task); with ``all_pairs`` they still contribute their pair.
     """
     counters = counter_columns(cohorts)
     pairs = audience.where(F.col("domainname").isNotNull() & F.col("segment").isNotNull())
@@ -51,6 +51,23 @@ def funnel_totals(
             *PAIR_KEYS, *[F.lit(None).cast("bigint").alias(c) for c in counters]
         )
         joined = joined.unionByName(anonymous)
+    return joined
+
+
+def funnel_totals(
+    audience: DataFrame,
+    totals: DataFrame,
+    cohorts: Sequence[Cohort],
+    all_pairs: bool,
+) -> DataFrame:
+    """Counters per ``(month, domainname, segment)`` summed over the pair's visitors.
+
+    All cohorts are summed in one aggregation over :func:`audience_responses`,
+    where a join per cohort and a join of the cohort results would otherwise be
+    needed; a cohort with nothing to sum keeps null totals.
+    """
+    counters = counter_columns(cohorts)
+    joined = audience_responses(audience, totals, cohorts, all_pairs)
     return joined.groupBy(*PAIR_KEYS).agg(*[F.sum(c).alias(c) for c in counters])
 
 
@@ -88,6 +105,12 @@ def one_segment_per_domain(df: DataFrame) -> DataFrame:
     return best.select("month", "domainname", "best.*")
 
 
+def converting_domains(totals: DataFrame, month: str | None = None) -> DataFrame:
+    """Pairs with at least one lead (``filledform_all_prod > 0``), stamped with ``month`` if given."""
+    leading = totals.where(F.col("filledform_all_prod") > 0)
+    return leading if month is None else leading.withColumn("month", F.lit(month))
+
+
 def backtest_domains(
     audience: DataFrame,
     campaign: DataFrame,
@@ -103,6 +126,5 @@ def backtest_domains(
     months = _months(months)
     audience = audience.where(F.col("month").isin(months))
     sums = funnel_totals(audience, visitor_totals(campaign, months, cohorts, cfilter), cohorts, all_pairs=False)
-    leading = sums.where(F.col("filledform_all_prod") > 0)
-    chosen = one_segment_per_domain(leading)
+    chosen = one_segment_per_domain(converting_domains(sums))
     return _ordered(with_rates(chosen, [c.name for c in cohorts]), cohorts)

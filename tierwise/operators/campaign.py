@@ -72,6 +72,17 @@ def kept_campaign(
     return campaign.where(F.col("month").isin(months) & kept_condition(cfilter))
 
 
+def campaign_cohorts(
+    campaign: DataFrame,
+    months: str | Sequence[str],
+    cohorts: Sequence[Cohort] = product_cohorts(),
+    cfilter: CampaignFilter = CampaignFilter(),
+) -> DataFrame:
+    """Kept campaign rows of the months with a boolean ``in_<cohort>`` column per cohort."""
+    kept = kept_campaign(campaign, months, cfilter)
+    return kept.select("*", *[cohort_condition(c).alias(f"in_{c.name}") for c in cohorts])
+
+
 def visitor_totals(
     campaign: DataFrame,
     months: str | Sequence[str],

@@ -7,10 +7,10 @@ A rule is ``(kind, text, segment, month)``: ``gws`` matches a label pattern,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,6 +31,19 @@ def _kind_codes() -> list[str]:
     return list(RULE_KINDS)
 
 
+def rules_table(spark: SparkSession, rules: Iterable[tuple]) -> DataFrame:
+    """A typed rule table from ``(kind, text, segment, month)`` tuples.
+
+    ``text`` may be a list of websites or hosts, giving one row per listed
+    value. No tuples give an empty table with the rule schema.
+    """
+    rows = []
+    for kind, text, segment, month in rules:
+        texts = [text] if isinstance(text, str) or text is None else list(text)
+        rows += [(kind, t, segment, month) for t in texts]
+    return spark.createDataFrame(rows, SEGMENT_RULES)
+
+
 def load_rules(rules: DataFrame) -> DataFrame:
     """Typed rule table with readable kinds, one row per distinct rule.
 

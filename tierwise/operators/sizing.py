@@ -64,6 +64,20 @@ def eligible(limits: SizingLimits = SizingLimits()):
     )
 
 
+def eligible_domains(df: DataFrame, limits: SizingLimits = SizingLimits()) -> DataFrame:
+    """Rows inside the inclusive traffic and rate limits."""
+    return df.where(eligible(limits))
+
+
+def attach_traffic(backtest: DataFrame, hits: DataFrame, limits: SizingLimits = SizingLimits()) -> DataFrame:
+    """Back-test rows with each positive session count of their website and its ``tps``.
+
+    An inner join: a website without a positive count has no traffic to size.
+    """
+    joined = backtest.join(hits.where(F.col("session_hit_cnt") > 0), "domainname")
+    return joined.withColumn("tps", traffic_rate(F.col("session_hit_cnt"), limits.days, limits.hours))
+
+
 def size_domains(
     backtest: DataFrame,
     domain_traffic: DataFrame,
@@ -73,9 +87,8 @@ def size_domains(
 ) -> DataFrame:
     """Back-tested websites of ``month`` with traffic of ``traffic_month`` inside the limits."""
     bt = backtest.where(F.col("month") == month)
-    joined = bt.join(positive_hits(domain_traffic, traffic_month), "domainname")
-    rated = joined.withColumn("tps", traffic_rate(F.col("session_hit_cnt"), limits.days, limits.hours))
-    return rated.where(eligible(limits)).select(*SIZED_COLS)
+    rated = attach_traffic(bt, positive_hits(domain_traffic, traffic_month), limits)
+    return eligible_domains(rated, limits).select(*SIZED_COLS)
 
 
 def sizing_drop_reasons(
