@@ -120,3 +120,26 @@ def test_box_stats_and_describe(spark):
     assert desc["tps"]["std"] == pytest.approx(statistics.stdev([1.0, 2.0, 3.0, 10.0, 7.0]))
     assert (desc["tps"]["q25"], desc["tps"]["q50"], desc["tps"]["q75"]) == pytest.approx((2.0, 3.0, 7.0))
     assert desc["tps_ntile"]["std"] == 0.0
+
+
+@pytest.mark.parametrize("method,bounds", [("window", Bounds()), ("distributed", SPREAD)])
+def test_deciles_per_month(spark, method, bounds):
+    rows = [(m, f"d{i:02d}", 1, float(i)) for m in ("202401", "202402") for i in range(12 if m == "202401" else 5)]
+    df = spark.createDataFrame(rows, "month string, domainname string, session_hit_cnt long, m double")
+    out = metric_deciles(df, ["m"], ["domainname", "session_hit_cnt"], 10, bounds, method, by=("month",))
+    got = {(r["month"], r["domainname"]): r["m_ntile"] for r in out.collect()}
+    assert [got[("202402", f"d{i:02d}")] for i in range(5)] == [1, 2, 3, 4, 5]
+    assert [got[("202401", f"d{i:02d}")] for i in range(12)] == [1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 10]
+
+
+@pytest.mark.parametrize("n", [1, 3, 10])
+def test_bucket_of_rank_matches_definition(spark, n):
+    from tierwise.operators.ranking import ntile_of_rank
+
+    grid = [(size, rank) for size in range(1, 41) for rank in range(1, size + 1)]
+    df = spark.createDataFrame(grid, "size long, rank long")
+    got = {(r["size"], r["rank"]): r["b"] for r in df.select("size", "rank", ntile_of_rank(F.col("rank"), F.col("size"), n).alias("b")).collect()}
+    for size in range(1, 41):
+        sizes = [size // n + (1 if b < size % n else 0) for b in range(min(n, size))]
+        expected = [b + 1 for b, k in enumerate(sizes) for _ in range(k)]
+        assert [got[(size, r)] for r in range(1, size + 1)] == expected

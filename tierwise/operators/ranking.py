@@ -154,8 +154,10 @@ def metric_deciles(
     bounds: Bounds = Bounds(),
     method: str = "auto",
     rows: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``<metric>_ntile`` for each metric: global ascending ``ntile(n)``.
+    """Add ``<metric>_ntile`` for each metric: ascending ``ntile(n)`` over all rows
+    (within each ``by`` group, such as a month).
 
     Rows are ordered by the metric (nulls first), ties by ``tie_keys``, which must
     identify a row. Small inputs use Spark's ``ntile`` window; larger ones rank
@@ -168,17 +170,18 @@ def metric_deciles(
         return df.select(
             "*",
             *[
-                F.ntile(n).over(Window.orderBy(*_asc([m, *tie_keys]))).alias(f"{m}_ntile")
+                F.ntile(n).over(Window.partitionBy(*by).orderBy(*_asc([m, *tie_keys]))).alias(f"{m}_ntile")
                 for m in metrics
             ],
         )
-    long = unpivot_metrics(df, tie_keys, metrics)
-    ranked = rank_by_ranges(long, ["metric"], ["value", *tie_keys], "_rank", "_size", rows * len(metrics), bounds)
+    keys = [*by, *tie_keys]
+    long = unpivot_metrics(df, keys, metrics)
+    ranked = rank_by_ranges(long, [*by, "metric"], ["value", *tie_keys], "_rank", "_size", rows * len(metrics), bounds)
     bucket = ntile_of_rank(F.col("_rank"), F.col("_size"), n)
-    wide = ranked.groupBy(*tie_keys).agg(
+    wide = ranked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("metric") == m, bucket)).alias(f"{m}_ntile") for m in metrics]
     )
-    return df.join(wide, list(tie_keys))
+    return df.join(wide, keys)
 
 
 def exact_quantiles(

@@ -60,8 +60,8 @@ def tier_domains(
     method: str = "auto",
     rows: int | None = None,
 ) -> DataFrame:
-    """Tier table of one month's sized websites (run per month: deciles span the input).
+    """Tier table of sized websites; deciles span each month's rows across segments.
 
     ``rows`` is the number of sized rows when already known."""
-    deciles = metric_deciles(sized, TIER_METRICS, RANK_TIE_KEYS, 10, bounds, method, rows)
+    deciles = metric_deciles(sized, TIER_METRICS, RANK_TIE_KEYS, 10, bounds, method, rows, by=("month",))
     return assign_tiers(deciles, rules).select(*TIER_COLS)
