@@ -15,8 +15,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Streaming de-duplication keeps one state entry per distinct key; RocksDB keeps
+# that state on local disk instead of the executor heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "tierwise", **conf: str) -> SparkSession:
-    """A session with the settings the jobs are written for (AQE on, UTC, no UI)."""
+    """A session with the settings the jobs are written for: adaptive execution
+    with skew-join splitting, UTC, RocksDB streaming state, no UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "tierwise", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
