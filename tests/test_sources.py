@@ -113,3 +113,18 @@ def test_ingest_replaces_only_present_months(spark, workdir):
     stored = scan_dataset_month(spark, f"{workdir}/out", ["202401", "202402"], DOMAIN_TRAFFIC)
     assert sorted(tuple(r) for r in stored.collect()) == [("a", 1, "202401"), ("c", 3, "202402"), ("c", 3, "202402")]
     assert stored.where(F.col("month") == "202401").count() == 1
+
+
+def test_tables_read_back_from_ingested_folders(spark, sf_small, workdir):
+    from tierwise.operators.audience import AudienceSources
+    from tierwise.plans.monthly import build_audience
+    from tierwise.sources.tables import TableSet
+
+    raw = TableSet(spark, sf_small)
+    for name in ("labelled_visits", "domain_visits", "host_visits", "domain_catalog", "segment_rules"):
+        ingest_table(spark, raw.path(name), name, f"{workdir}/tables/{name}")
+    stored = TableSet(spark, f"{workdir}/tables", suffix="")
+    assert dict(stored.table("domain_visits").dtypes)["month"] == "string"
+    got = build_audience(AudienceSources.from_tables(stored), stored.table("segment_rules"), "202505")
+    want = build_audience(AudienceSources.from_tables(raw), raw.table("segment_rules"), "202505")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

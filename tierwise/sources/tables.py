@@ -29,14 +29,24 @@ class TableSet:
     """Where the raw tables live: ``{root}/{name}{suffix}`` in format ``fmt``.
 
     ``suffix`` is ``.parquet`` for one-file-per-table drops and ``""`` for
-    folders written by the ingest jobs.
+    folders, such as the month-partitioned ones the ingest jobs write.
+    ``partition_columns`` take their declared type from directory names, where
+    partition discovery alone would read ``month=202505`` as a number.
     """
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet", fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        suffix: str = ".parquet",
+        fmt: str = "parquet",
+        partition_columns: tuple[str, ...] = ("month",),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
         self.fmt = fmt
+        self.partition_columns = partition_columns
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
@@ -56,11 +66,22 @@ class TableSet:
         from the scan.
         """
         declared = self.schema(name)
+        typed = self.spark.read.format(self.fmt).schema(declared)
         if not validate:
-            return self.spark.read.format(self.fmt).schema(declared).load(self.path(name))
+            return typed.load(self.path(name))
         stored = self.spark.read.format(self.fmt).load(self.path(name))
-        check_schema(stored.schema, declared, name)
-        return stored.select(*declared.fieldNames())
+        have = {f.name: f.dataType for f in stored.schema.fields}
+        retyped = [
+            f.name
+            for f in declared.fields
+            if f.name in self.partition_columns and f.name in have and have[f.name] != f.dataType
+        ]
+        if not retyped:
+            check_schema(stored.schema, declared, name)
+            return stored.select(*declared.fieldNames())
+        data_only = StructType([f for f in declared.fields if f.name not in retyped])
+        check_schema(stored.schema, data_only, name)
+        return typed.load(self.path(name)).select(*declared.fieldNames())
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read a raw table as an unbounded stream of files with its declared schema."""
