@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.config import CampaignFilter, Cohort, product_cohorts
+from tierwise.config import COUNTERS, CampaignFilter, Cohort, product_cohorts
 from tierwise.operators.campaign import counter_columns, visitor_totals, with_rates
 
 PAIR_KEYS = ["month", "domainname", "segment"]
@@ -71,6 +71,20 @@ def funnel_totals(
     return joined.groupBy(*PAIR_KEYS).agg(*[F.sum(c).alias(c) for c in counters])
 
 
+def cohort_matrix(pairs: DataFrame, cohort_totals: dict[str, DataFrame]) -> DataFrame:
+    """Left-join each cohort's pair totals onto the distinct pairs: one wide row per pair.
+
+    ``cohort_totals`` maps a cohort name to its ``(month, domainname, segment,
+    sent, clicked, filledform)`` sums. This is the one-join-per-cohort form;
+    :func:`funnel_totals` computes the same columns with a single aggregation.
+    """
+    out = pairs.select(*PAIR_KEYS).distinct()
+    for name, totals in cohort_totals.items():
+        renamed = totals.select(*PAIR_KEYS, *[F.col(x).alias(f"{x}_{name}_prod") for x in COUNTERS])
+        out = out.join(renamed, PAIR_KEYS, "left")
+    return out
+
+
 def _ordered(df: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
     cols = []
     for c in cohorts:
