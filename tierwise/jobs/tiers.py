@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import ALL_DECILE_METRICS, RANK_TIE_KEYS, RunConfig
-from tierwise.jobs.common import RUN_MONTH, staged_run, store_for
+from tierwise.jobs.common import RUN_MONTH, staged_run, store_for, traffic_month_of
 from tierwise.operators import ranking, report
 from tierwise.plans import monthly
 from tierwise.schemas import TIERS
 from tierwise.sources.datasets import export_csv, read_csv
 from tierwise.sources.tables import TableSet
-from tierwise.jobs.common import traffic_month_of
 from tierwise.jobs.pipeline_sql import audience_ctes, sized_ctes, tier_ctes, with_ctes
 
 
