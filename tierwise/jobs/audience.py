@@ -162,6 +162,14 @@ def rule_hit_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH)
     return report.rule_hit_counts(hits, rules.where(rules.month == month))
 
 
+def rule_overlap(spark: SparkSession, data_dir: str, month: str = RUN_MONTH) -> DataFrame:
+    """Pairs of the month's rules that select shared audience rows, to spot redundant rules."""
+    tables = TableSet(spark, data_dir)
+    ruleset = prepare_rules(tables.table("segment_rules"), month)
+    hits = ops.rule_hits(ops.AudienceSources.from_tables(tables), ruleset, [month], Bounds(), tagged=True)
+    return report.rule_overlap(hits)
+
+
 def audience_preview(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, n: int = 5) -> DataFrame:
     """The first rows of the month's audience in (id, segment, domainname) order."""
     return report.preview(_build(TableSet(spark, data_dir), month), n, ["id", "segment", "domainname"])
@@ -301,3 +309,11 @@ SELECT r.kind, r.text, r.segment,
 FROM (SELECT DISTINCT kind, text, segment FROM segment_rules WHERE month = '{_M}') r
 LEFT JOIN hits h ON h.kind = r.kind AND h.text = r.text AND h.segment = r.segment
 GROUP BY r.kind, r.text, r.segment"""
+
+RULE_OVERLAP_SQL = RULE_HIT_COUNTS_SQL[: RULE_HIT_COUNTS_SQL.index("SELECT r.kind, r.text, r.segment,")] + f"""
+SELECT a.kind AS kind_a, a.text AS text_a, b.kind AS kind_b, b.text AS text_b, a.segment,
+       COUNT(*) AS shared, '{_M}' AS month
+FROM hits a JOIN hits b
+  ON a.segment = b.segment AND a.id IS NOT DISTINCT FROM b.id AND a.domainname IS NOT DISTINCT FROM b.domainname
+ AND (a.kind < b.kind OR (a.kind = b.kind AND a.text < b.text))
+GROUP BY a.kind, a.text, b.kind, b.text, a.segment"""

@@ -94,6 +94,12 @@ def high_tier_audience(spark: SparkSession, data_dir: str, month: str = RUN_MONT
     return report.high_tier_audience(stages["audience"], stages["tiers"], month)
 
 
+def tier_audience_sizes(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+    """Distinct targetable visitors and websites per tier and segment of the month."""
+    stages = _stages(spark, data_dir, month, traffic_month, "tier_audience_sizes")
+    return report.tier_audience_sizes(stages["audience"], stages["tiers"], month)
+
+
 def describe_metrics(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Summary statistics of every numeric tier column."""
     stages = _stages(spark, data_dir, month, traffic_month, "describe_metrics")
@@ -225,3 +231,10 @@ SELECT v.metric, v.segment, v.risk_group,
        COUNT(*) AS n
 FROM vals v JOIN ranges r ON v.metric = r.metric
 GROUP BY 1, 2, 3, 4"""
+
+TIER_AUDIENCE_SIZES_SQL = with_ctes(tier_ctes(_M, _T), audience_ctes([_M])) + f"""
+SELECT t.risk_group, t.segment, COUNT(DISTINCT a.id) AS visitors, COUNT(DISTINCT t.domainname) AS domains,
+       '{_M}' AS month
+FROM (SELECT DISTINCT risk_group, domainname, segment FROM tiers) t
+LEFT JOIN (SELECT * FROM audience WHERE id IS NOT NULL) a ON a.domainname = t.domainname AND a.segment = t.segment
+GROUP BY t.risk_group, t.segment"""

@@ -180,6 +180,41 @@ def segment_overlap(audience: DataFrame) -> DataFrame:
     )
 
 
+def rule_overlap(hits: DataFrame) -> DataFrame:
+    """Pairs of rules of the same segment and month that select shared audience rows.
+
+    ``hits`` are tagged rule hits. Each distinct audience row gathers the sorted
+    set of rules selecting it (bounded by the number of rules), rows are counted
+    per set, and only those set counts are expanded into rule pairs.
+    """
+    rule = F.struct(F.col("kind"), F.col("text"))
+    rows = hits.select("kind", "text", "segment", "id", "domainname", "month").distinct()
+    per_row = rows.groupBy("month", "segment", "id", "domainname").agg(F.array_sort(F.collect_set(rule)).alias("rules"))
+    per_set = per_row.where(F.size("rules") > 1).groupBy("month", "segment", "rules").agg(F.count(F.lit(1)).alias("n"))
+    pairs = per_set.select("month", "segment", "n", F.explode(_ordered_pairs(F.col("rules"))).alias("p"))
+    shared = pairs.groupBy(
+        "month",
+        "segment",
+        F.col("p.a.kind").alias("kind_a"),
+        F.col("p.a.text").alias("text_a"),
+        F.col("p.b.kind").alias("kind_b"),
+        F.col("p.b.text").alias("text_b"),
+    ).agg(F.sum("n").alias("shared"))
+    return shared.select("kind_a", "text_a", "kind_b", "text_b", "segment", "shared", "month")
+
+
+def tier_audience_sizes(audience: DataFrame, tiers: DataFrame, month: str, bounds: Bounds = Bounds()) -> DataFrame:
+    """Distinct targetable visitors and websites per tier and segment of ``month``."""
+    tiered = tiers.where(F.col("month") == month).select("risk_group", "domainname", "segment").distinct()
+    targets, _ = broadcast_if_bounded(tiered, bounds.max_broadcast_rows)
+    members = audience.where((F.col("month") == month) & F.col("id").isNotNull()).select("id", "domainname", "segment")
+    joined = targets.join(members, ["domainname", "segment"], "left")
+    out = joined.groupBy("risk_group", "segment").agg(
+        F.count_distinct("id").alias("visitors"), F.count_distinct("domainname").alias("domains")
+    )
+    return out.select("risk_group", "segment", "visitors", "domains", F.lit(month).alias("month"))
+
+
 def audience_campaign_coverage(
     audience: DataFrame, campaign: DataFrame, month: str, cfilter: CampaignFilter = CampaignFilter()
 ) -> DataFrame:
