@@ -88,3 +88,26 @@ def test_resume_after_partial_staging(spark, sf_small, workdir, job):
     got = job(spark, sf_small, store_root=workdir)
     expected = audience.build_audience(spark, sf_small)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_empty_month_reports_every_metric(spark):
+    from tierwise.operators.report import DESCRIBE_COLUMNS, approx_metric_quartiles, describe_metrics
+    from tierwise.schemas import TIERS
+
+    empty = spark.createDataFrame([], TIERS)
+    desc = describe_metrics(empty).collect()
+    assert sorted(r["metric"] for r in desc) == sorted(DESCRIBE_COLUMNS)
+    assert all(r["count"] == 0 and r["mean"] is None and r["q50"] is None for r in desc)
+    assert all(r["q25"] is None for r in approx_metric_quartiles(empty).collect())
+
+
+def test_coverage_keeps_segments_without_ids(spark):
+    from tierwise.operators.report import audience_campaign_coverage
+    from tierwise.schemas import AUDIENCE, CAMPAIGN_RESPONSES
+
+    audience_rows = spark.createDataFrame(
+        [(None, "anon", "x", "202505"), ("a", "named", "x", "202505"), ("b", "named", "y", "202505")], AUDIENCE
+    )
+    campaign = spark.createDataFrame([("a", "p", "broadcast", 1, 0, 0, "202505")], CAMPAIGN_RESPONSES)
+    got = {r["segment"]: (r["audience_ids"], r["reached_ids"]) for r in audience_campaign_coverage(audience_rows, campaign, "202505").collect()}
+    assert got == {"anon": (0, 0), "named": (2, 1)}

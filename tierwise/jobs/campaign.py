@@ -180,8 +180,8 @@ SELECT month, COUNT(DISTINCT id) AS recipients, CAST(SUM(sent) AS BIGINT) AS sen
 FROM campaign_responses GROUP BY month"""
 
 AUDIENCE_CAMPAIGN_COVERAGE_SQL = with_ctes(audience_ctes([_M]), kept_campaign_cte([_M])) + f"""
-, members AS (SELECT DISTINCT segment, id FROM audience WHERE id IS NOT NULL)
-SELECT segment, COUNT(*) AS audience_ids,
+, members AS (SELECT DISTINCT segment, id FROM audience)
+SELECT segment, COUNT(id) AS audience_ids,
        COUNT(*) FILTER (WHERE id IN (SELECT id FROM kept WHERE id IS NOT NULL)) AS reached_ids,
        '{_M}' AS month
 FROM members GROUP BY segment"""

@@ -188,11 +188,12 @@ FROM audience a JOIN (SELECT DISTINCT domainname, segment FROM tiers WHERE risk_
 WHERE a.id IS NOT NULL"""
 
 DESCRIBE_METRICS_SQL = _TIERS + f"""
-, long AS ({_long_sql("tiers", report.DESCRIBE_COLUMNS)})
-SELECT metric, COUNT(value) AS count, AVG(value) AS mean, STDDEV_SAMP(value) AS std, MIN(value) AS min,
-       QUANTILE_CONT(value, 0.25) AS q25, QUANTILE_CONT(value, 0.5) AS q50, QUANTILE_CONT(value, 0.75) AS q75,
-       MAX(value) AS max
-FROM long GROUP BY metric"""
+, long AS ({_long_sql("tiers", report.DESCRIBE_COLUMNS)}),
+names AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in report.DESCRIBE_COLUMNS)}) AS t(metric))
+SELECT n.metric, COUNT(l.value) AS count, AVG(l.value) AS mean, STDDEV_SAMP(l.value) AS std, MIN(l.value) AS min,
+       QUANTILE_CONT(l.value, 0.25) AS q25, QUANTILE_CONT(l.value, 0.5) AS q50, QUANTILE_CONT(l.value, 0.75) AS q75,
+       MAX(l.value) AS max
+FROM names n LEFT JOIN long l ON l.metric = n.metric GROUP BY n.metric"""
 
 DECILE_PROFILE_SQL = _TIERS + " " + " UNION ALL ".join(
     f"SELECT '{m}' AS metric, {m}_ntile AS ntile_num, CAST(MIN({m}) AS DOUBLE) AS min, CAST(MAX({m}) AS DOUBLE) AS max,"

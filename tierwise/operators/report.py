@@ -219,14 +219,11 @@ def audience_campaign_coverage(
     audience: DataFrame, campaign: DataFrame, month: str, cfilter: CampaignFilter = CampaignFilter()
 ) -> DataFrame:
     """Per segment, audience visitors of ``month`` and how many got a kept campaign row."""
-    members = (
-        audience.where((F.col("month") == month) & F.col("id").isNotNull()).select("segment", "id").distinct()
-    )
+    members = audience.where(F.col("month") == month).select("segment", "id").distinct()
     reached = kept_campaign(campaign, month, cfilter).where(F.col("id").isNotNull()).select("id").distinct()
     flagged = members.join(reached.withColumn("reached", F.lit(1)), "id", "left")
-    out = flagged.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("audience_ids"), F.count("reached").alias("reached_ids")
-    )
+    # Rows without an id keep their segment in the result but count as no visitor.
+    out = flagged.groupBy("segment").agg(F.count("id").alias("audience_ids"), F.count("reached").alias("reached_ids"))
     return out.select("segment", "audience_ids", "reached_ids", F.lit(month).alias("month"))
 
 
@@ -281,8 +278,15 @@ def describe_metrics(
     quartiles = exact_quantiles(
         long, ["metric"], "value", QUARTILES, bounds, method, None if rows is None else rows * len(cols)
     )
-    out = stats.join(quartiles, "metric", "left")
-    return out.select("metric", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    out = _metric_list(tiers, cols).join(stats, "metric", "left").join(quartiles, "metric", "left")
+    return out.select(
+        "metric", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
+
+
+def _metric_list(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """One row per metric name, so an empty input still reports every metric."""
+    return df.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
 
 
 def decile_profile(tiers: DataFrame, metrics: Sequence[str] = DECILE_METRICS) -> DataFrame:
@@ -368,7 +372,8 @@ def approx_metric_quartiles(
     about ``1/accuracy`` of the count)."""
     long = unpivot_metrics(tiers, [], metrics)
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return long.groupBy("metric").agg(q.alias("q")).select(
+    per_metric = long.groupBy("metric").agg(q.alias("q"))
+    return _metric_list(tiers, metrics).join(per_metric, "metric", "left").select(
         "metric", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")
     )
 

@@ -33,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "tierwise", **conf:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
         "spark.ui.enabled": "false",
+        # Checkpoint files of ranked data are removed once no plan refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     settings.update(conf)
