@@ -17,6 +17,7 @@ from tierwise.jobs.pipeline_sql import (
     funnel_select,
     kept_campaign_cte,
     pair_sums_cte,
+    rate_columns,
     visitor_totals_cte,
     with_ctes,
 )
@@ -123,6 +124,16 @@ def backtest_holdout(
     return result.withColumn("campaign_month", F.lit(later))
 
 
+def segment_backtest(
+    spark: SparkSession, data_dir: str, month: str = RUN_MONTH, free_products: Sequence[str] = DEFAULT_FREE_PRODUCTS
+) -> DataFrame:
+    """Funnel totals and rates per segment over its distinct visitors, before any website split."""
+    tables = TableSet(spark, data_dir)
+    cohorts = product_cohorts(tuple(free_products))
+    totals = camp.visitor_totals(tables.table("campaign_responses"), month, cohorts)
+    return report.segment_backtest(_audience(tables, month), totals, cohorts)
+
+
 def top_converting_domains(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, k: int = 20) -> DataFrame:
     """The back-tested websites with the most leads per 10,000 messages."""
     tables = TableSet(spark, data_dir)
@@ -213,3 +224,16 @@ campaign_responses AS (
     + funnel_select("backtest")
     + ")"
 )
+
+SEGMENT_BACKTEST_SQL = with_ctes(audience_ctes([_M]), visitor_totals_cte([_M])) + """
+, members AS (SELECT DISTINCT month, segment, id FROM audience WHERE id IS NOT NULL AND segment IS NOT NULL),
+sums AS (
+  SELECT m.month, m.segment, """ + ", ".join(
+    f"CAST(SUM(t.{x}_{c}_prod) AS BIGINT) AS {x}_{c}_prod" for c in ("all", "paid", "free") for x in ("sent", "clicked", "filledform")
+) + """
+  FROM members m LEFT JOIN visitor_totals t ON m.id = t.id AND m.month = t.month
+  GROUP BY m.month, m.segment
+)
+SELECT segment, """ + ", ".join(
+    f"sent_{c}_prod, clicked_{c}_prod, filledform_{c}_prod, {rate_columns(c)}" for c in ("all", "paid", "free")
+) + ", month FROM sums"

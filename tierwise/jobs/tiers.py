@@ -11,6 +11,7 @@ from tierwise.plans import monthly
 from tierwise.schemas import TIERS
 from tierwise.sources.datasets import export_csv, read_csv
 from tierwise.sources.tables import TableSet
+from tierwise.functions.columns import next_month_key, previous_month_key
 from tierwise.jobs.pipeline_sql import audience_ctes, sized_ctes, tier_ctes, with_ctes
 
 
@@ -100,6 +101,14 @@ def tier_audience_sizes(spark: SparkSession, data_dir: str, month: str = RUN_MON
     return report.tier_audience_sizes(stages["audience"], stages["tiers"], month)
 
 
+def tier_stability(
+    spark: SparkSession, data_dir: str, months: tuple[str, ...] = ("202502", "202503", "202504", "202505", "202506")
+) -> DataFrame:
+    """Share of each tier's websites that keep their tier the next run month."""
+    tiered = monthly.tier_months(TableSet(spark, data_dir), months, RunConfig())
+    return report.tier_stability(tiered, months)
+
+
 def describe_metrics(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Summary statistics of every numeric tier column."""
     stages = _stages(spark, data_dir, month, traffic_month, "describe_metrics")
@@ -239,3 +248,21 @@ SELECT t.risk_group, t.segment, COUNT(DISTINCT a.id) AS visitors, COUNT(DISTINCT
 FROM (SELECT DISTINCT risk_group, domainname, segment FROM tiers) t
 LEFT JOIN (SELECT * FROM audience WHERE id IS NOT NULL) a ON a.domainname = t.domainname AND a.segment = t.segment
 GROUP BY t.risk_group, t.segment"""
+
+
+def _tier_stability_sql(months: tuple[str, ...]) -> str:
+    ctes = [tier_ctes(m, previous_month_key(m), f"tiers_{m}") for m in months]
+    union = " UNION ALL ".join(f"SELECT DISTINCT month, domainname, risk_group FROM tiers_{m}" for m in months)
+    pairs = ", ".join(f"('{m}', '{next_month_key(m)}')" for m in months if next_month_key(m) in months)
+    return with_ctes(*ctes) + f"""
+, all_tiers AS ({union}),
+pairs AS (SELECT * FROM (VALUES {pairs}) AS p(month_from, month_to))
+SELECT p.month_from, p.month_to, a.risk_group AS tier, COUNT(DISTINCT a.domainname) AS websites,
+       COUNT(DISTINCT b.domainname) AS kept,
+       COUNT(DISTINCT b.domainname) / COUNT(DISTINCT a.domainname) AS share
+FROM pairs p JOIN all_tiers a ON a.month = p.month_from
+LEFT JOIN all_tiers b ON b.month = p.month_to AND b.domainname = a.domainname AND b.risk_group = a.risk_group
+GROUP BY p.month_from, p.month_to, a.risk_group"""
+
+
+TIER_STABILITY_SQL = _tier_stability_sql(("202502", "202503", "202504", "202505", "202506"))

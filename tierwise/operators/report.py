@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.config import Bounds, CampaignFilter
+from tierwise.config import Bounds, CampaignFilter, Cohort
+from tierwise.functions.columns import next_month_key
 from tierwise.operators.audience import keyword_domains
 from tierwise.operators.bounded import broadcast_if_bounded
-from tierwise.operators.campaign import kept_campaign
+from tierwise.operators.campaign import counter_columns, kept_campaign, with_rates
 from tierwise.operators.ranking import exact_quantiles, unpivot_metrics
 
 # The four back-test metrics summarised across tiered websites, with short names.
@@ -385,6 +386,41 @@ def tier_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return a.join(b, "domainname", "full_outer").select("domainname", "tier_before", "tier_after").distinct()
 
 
+def tier_stability(tiers: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Per pair of consecutive run months and tier of the first: websites in that
+    tier, how many hold the same tier the next month, and their share.
+
+    Pairs are the months of ``months`` whose following calendar month is also
+    listed; a month with no tier rows still counts as a month nobody kept.
+    """
+    listed = set(months)
+    pairs = [(m, next_month_key(m)) for m in sorted(listed) if next_month_key(m) in listed]
+    pair_table = tiers.sparkSession.createDataFrame(pairs, "month_from string, month_to string")
+    rows = tiers.select("month", "domainname", "risk_group").distinct()
+    before = rows.select(F.col("month").alias("month_from"), "domainname", F.col("risk_group").alias("tier"))
+    after = rows.select(F.col("month").alias("month_to"), "domainname", F.col("risk_group").alias("tier"), F.lit(1).alias("kept"))
+    # The pair table has one row per listed month: a proven bound.
+    paired = before.join(F.broadcast(pair_table), "month_from").join(after, ["month_to", "domainname", "tier"], "left")
+    out = paired.groupBy("month_from", "month_to", "tier").agg(
+        F.count_distinct("domainname").alias("websites"), F.count_distinct(F.when(F.col("kept") == 1, F.col("domainname"))).alias("kept")
+    )
+    return out.select("month_from", "month_to", "tier", "websites", "kept", (F.col("kept") / F.col("websites")).alias("share"))
+
+
+def segment_backtest(audience: DataFrame, totals: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
+    """Funnel totals and rates per segment and month over the segment's distinct visitors.
+
+    ``totals`` are per-visitor counters; a visitor counts once per segment
+    whatever the number of websites that put them there.
+    """
+    members = audience.where(F.col("id").isNotNull() & F.col("segment").isNotNull()).select("month", "segment", "id").distinct()
+    counters = counter_columns(cohorts)
+    sums = members.join(totals, ["month", "id"], "left").groupBy("month", "segment").agg(*[F.sum(c).alias(c) for c in counters])
+    rated = with_rates(sums, [c.name for c in cohorts])
+    cols = [f"{x}_{c.name}_prod" for c in cohorts for x in ("sent", "clicked", "filledform", "ctr", "cvr", "lead10k")]
+    return rated.select("segment", *cols, "month")
+
+
 def high_tier_audience(
     audience: DataFrame, tiers: DataFrame, month: str, tier: str = "1.high", bounds: Bounds = Bounds()
 ) -> DataFrame:

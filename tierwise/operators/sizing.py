@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.config import SizingLimits
-from tierwise.functions.columns import traffic_rate
+from tierwise.functions.columns import previous_month, traffic_rate
 
 SIZED_COLS = [
     "domainname",
@@ -91,6 +91,24 @@ def size_domains(
     return eligible_domains(rated, limits).select(*SIZED_COLS)
 
 
+def size_domains_by_previous_month(
+    backtest: DataFrame, domain_traffic: DataFrame, limits: SizingLimits = SizingLimits()
+) -> DataFrame:
+    """Size back-test rows of any number of months, each with its previous month's traffic.
+
+    The traffic month is a join key, so one join sizes every month at once.
+    """
+    keyed = backtest.withColumn("traffic_month", previous_month(F.col("month")))
+    hits = (
+        domain_traffic.where(F.col("session_hit_cnt") > 0)
+        .select("domainname", F.col("month").alias("traffic_month"), "session_hit_cnt")
+        .distinct()
+    )
+    joined = keyed.join(hits, ["domainname", "traffic_month"])
+    rated = joined.withColumn("tps", traffic_rate(F.col("session_hit_cnt"), limits.days, limits.hours))
+    return eligible_domains(rated, limits).select(*SIZED_COLS)
+
+
 def sizing_drop_reasons(
     backtest: DataFrame,
     domain_traffic: DataFrame,

@@ -17,9 +17,10 @@ from tierwise.functions.columns import previous_month_key
 from tierwise.operators.audience import AUDIENCE_COLS, AudienceSources, audience_by_rules, kind_hits
 from tierwise.operators.backtest import backtest_domains
 from tierwise.operators.rules import prepare_rules
-from tierwise.operators.sizing import size_domains
+from tierwise.operators.sizing import size_domains, size_domains_by_previous_month
 from tierwise.operators.tiering import tier_domains
 from tierwise.schemas import AUDIENCE, CAMPAIGN_RESPONSES, DOMAIN_TRAFFIC, require_columns
+from tierwise.session import checkpoint_root
 from tierwise.sources.datasets import StageStore, export_csv, scan_staged, write_month, write_month_counted
 from tierwise.sources.tables import Tables
 
@@ -169,6 +170,22 @@ def backtest_months(tables: Tables, months: Sequence[str], config: RunConfig = R
     return backtest_domains(audience, campaign, months, config.cohorts, config.campaign_filter)
 
 
+def tier_months(tables: Tables, months: Sequence[str], config: RunConfig = RunConfig()) -> DataFrame:
+    """Tier rows of several run months from one plan over the raw tables.
+
+    Each month uses its own rules, audience and campaign rows and the previous
+    month's traffic; deciles are ranked within each month. The sized rows are
+    checkpointed once, so counting them for the ranking plan does not rerun the
+    upstream stages.
+    """
+    months = _months(months)
+    backtest = backtest_months(tables, months, config)
+    traffic = require_columns(tables.table("domain_traffic"), DOMAIN_TRAFFIC)
+    checkpoint_root(backtest.sparkSession)
+    sized = size_domains_by_previous_month(backtest, traffic, config.limits).checkpoint(eager=True)
+    return tier_domains(sized, config.tier_rules, config.bounds)
+
+
 def stage_audiences(
     tables: Tables, months: Sequence[str], bounds: Bounds = Bounds()
 ) -> DataFrame:
