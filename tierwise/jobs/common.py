@@ -33,11 +33,12 @@ def staged_run(
     traffic_month: str | None,
     store: StageStore,
     config: RunConfig = RunConfig(),
+    export: bool = False,
 ) -> dict[str, DataFrame]:
     """Run the monthly job into ``store`` and return every stored stage of ``month``
     (``tier_rows`` holds the number of tier rows)."""
     tiers, tier_rows = monthly_run_counted(
-        TableSet(spark, data_dir), month, store, traffic_month_of(month, traffic_month), config
+        TableSet(spark, data_dir), month, store, traffic_month_of(month, traffic_month), config, export=export
     )
     return {
         "tier_rows": tier_rows,

@@ -124,6 +124,7 @@ def monthly_run_counted(
     traffic_month: str | None = None,
     config: RunConfig = RunConfig(),
     method: str = "auto",
+    export: bool = True,
 ) -> tuple[DataFrame, int]:
     """Run every stage for ``month``; return the stored tier rows and their count.
 
@@ -131,7 +132,7 @@ def monthly_run_counted(
     stage's rows replace only month ``month`` of its dataset, and the next stage
     reads them back from storage, so a rerun gives the same stored data and a
     lost executor never forces an earlier stage to rerun. Tier rows are also
-    exported as one CSV file with a header.
+    exported as one CSV file with a header (unless ``export`` is false).
     """
     traffic_month = traffic_month or previous_month_key(month)
     sources = AudienceSources.from_tables(tables)
@@ -146,7 +147,8 @@ def monthly_run_counted(
     sized, sized_rows = write_month_counted(sized, store.sized, month, store.fmt)
     tiers = tier_domains(sized, config.tier_rules, config.bounds, method, sized_rows)
     tiers, tier_rows = write_month_counted(tiers, store.tiers, month, store.fmt)
-    export_csv(tiers, store.tiers_csv, single_file=True)
+    if export:
+        export_csv(tiers, store.tiers_csv, single_file=True)
     return tiers, tier_rows
 
 

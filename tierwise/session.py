@@ -50,7 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only on a local master with neither set does it set a fresh folder, since a
     machine-local folder is only shared when everything runs on one machine.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read the setting only.
+        root = spark.conf.get(CHECKPOINT_CONF, None)
+        if not root:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors") from None
+        return root.rstrip("/")
     root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         current = sc.getCheckpointDir()
