@@ -125,6 +125,8 @@ def test_tables_read_back_from_ingested_folders(spark, sf_small, workdir):
         ingest_table(spark, raw.path(name), name, f"{workdir}/tables/{name}")
     stored = TableSet(spark, f"{workdir}/tables", suffix="")
     assert dict(stored.table("domain_visits").dtypes)["month"] == "string"
+    pruned = stored.table("domain_visits").where(F.col("month") == "202505")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in pruned and "202505" in pruned
     got = build_audience(AudienceSources.from_tables(stored), stored.table("segment_rules"), "202505")
     want = build_audience(AudienceSources.from_tables(raw), raw.table("segment_rules"), "202505")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import RULE_KINDS, Bounds
 from tierwise.jobs.common import AUDIT_MONTHS, RUN_MONTH, store_for
-from tierwise.jobs.pipeline_sql import audience_ctes, with_ctes
+from tierwise.jobs.pipeline_sql import audience_ctes, backtest_ctes, with_ctes
 from tierwise.operators import audience as ops
 from tierwise.operators import report
+from tierwise.operators.backtest import backtest_domains
 from tierwise.operators.rules import load_rules, prepare_rules
 from tierwise.plans import monthly
 from tierwise.schemas import AUDIENCE
@@ -170,6 +171,17 @@ def rule_overlap(spark: SparkSession, data_dir: str, month: str = RUN_MONTH) ->
     return report.rule_overlap(hits)
 
 
+def rule_yield(spark: SparkSession, data_dir: str, month: str = RUN_MONTH) -> DataFrame:
+    """Per rule of the month: back-tested websites it selects and the leads they bring."""
+    tables = TableSet(spark, data_dir)
+    rules = tables.table("segment_rules")
+    ruleset = prepare_rules(rules, month)
+    sources = ops.AudienceSources.from_tables(tables)
+    hits = ops.rule_hits(sources, ruleset, [month], Bounds(), tagged=True)
+    backtest = backtest_domains(_build(tables, month), tables.table("campaign_responses"), month)
+    return report.rule_yield(hits, rules.where(rules.month == month), backtest, month)
+
+
 def audience_preview(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, n: int = 5) -> DataFrame:
     """The first rows of the month's audience in (id, segment, domainname) order."""
     return report.preview(_build(TableSet(spark, data_dir), month), n, ["id", "segment", "domainname"])
@@ -317,3 +329,17 @@ FROM hits a JOIN hits b
   ON a.segment = b.segment AND a.id IS NOT DISTINCT FROM b.id AND a.domainname IS NOT DISTINCT FROM b.domainname
  AND (a.kind < b.kind OR (a.kind = b.kind AND a.text < b.text))
 GROUP BY a.kind, a.text, b.kind, b.text, a.segment"""
+
+RULE_YIELD_SQL = (
+    RULE_HIT_COUNTS_SQL[: RULE_HIT_COUNTS_SQL.index("SELECT r.kind, r.text, r.segment,")].replace(
+        "WITH ", "WITH " + backtest_ctes([_M]) + ",", 1
+    )
+    + f"""
+SELECT r.kind, r.text, r.segment, COUNT(b.domainname) AS websites,
+       CAST(COALESCE(SUM(b.filledform_all_prod), 0) AS BIGINT) AS leads, '{_M}' AS month
+FROM (SELECT DISTINCT kind, text, segment FROM segment_rules WHERE month = '{_M}') r
+LEFT JOIN (SELECT DISTINCT kind, text, segment, domainname FROM hits WHERE domainname IS NOT NULL) h
+  ON h.kind = r.kind AND h.text = r.text AND h.segment = r.segment
+LEFT JOIN backtest b ON b.domainname = h.domainname AND b.segment = h.segment
+GROUP BY r.kind, r.text, r.segment"""
+)

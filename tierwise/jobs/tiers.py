@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierwise.config import ALL_DECILE_METRICS, RANK_TIE_KEYS, RunConfig
+from tierwise.config import ALL_DECILE_METRICS, RANK_TIE_KEYS, RunConfig, product_cohorts
 from tierwise.jobs.common import RUN_MONTH, staged_run, store_for, traffic_month_of
 from tierwise.operators import ranking, report
+from tierwise.operators.campaign import campaign_cohort_totals, visitor_totals
 from tierwise.plans import monthly
 from tierwise.schemas import TIERS
 from tierwise.sources.datasets import export_csv, read_csv
 from tierwise.sources.tables import TableSet
 from tierwise.functions.columns import next_month_key, previous_month_key
-from tierwise.jobs.pipeline_sql import audience_ctes, sized_ctes, tier_ctes, with_ctes
+from tierwise.jobs.pipeline_sql import audience_ctes, sized_ctes, tier_ctes, visitor_totals_cte, with_ctes
 
 
 def _stages(spark: SparkSession, data_dir: str, month: str, traffic_month: str | None, purpose: str) -> dict[str, DataFrame]:
@@ -109,6 +111,16 @@ def tier_stability(
     return report.tier_stability(tiered, months)
 
 
+def tier_lift(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+    """Each tier's funnel rates over its distinct visitors against the month's campaign baseline."""
+    stages = _stages(spark, data_dir, month, traffic_month, "tier_lift")
+    campaign = TableSet(spark, data_dir).table("campaign_responses")
+    cohorts = product_cohorts()
+    baseline = campaign_cohort_totals(campaign.where(F.col("month") == month), cohorts).where(F.col("cohort") == "all")
+    totals = visitor_totals(campaign, month, cohorts)
+    return report.tier_lift(stages["audience"], stages["tiers"], totals, baseline, month)
+
+
 def describe_metrics(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Summary statistics of every numeric tier column."""
     stages = _stages(spark, data_dir, month, traffic_month, "describe_metrics")
@@ -266,3 +278,38 @@ GROUP BY p.month_from, p.month_to, a.risk_group"""
 
 
 TIER_STABILITY_SQL = _tier_stability_sql(("202502", "202503", "202504", "202505", "202506"))
+
+TIER_LIFT_SQL = with_ctes(tier_ctes(_M, _T), audience_ctes([_M]), visitor_totals_cte([_M])) + f"""
+, members AS (
+  SELECT DISTINCT t.risk_group, a.id
+  FROM audience a JOIN (SELECT DISTINCT risk_group, domainname, segment FROM tiers) t
+    ON a.domainname = t.domainname AND a.segment = t.segment
+  WHERE a.id IS NOT NULL
+),
+sums AS (
+  SELECT m.risk_group, COUNT(*) AS visitors, CAST(SUM(v.sent_all_prod) AS BIGINT) AS sent,
+         CAST(SUM(v.clicked_all_prod) AS BIGINT) AS clicked, CAST(SUM(v.filledform_all_prod) AS BIGINT) AS filledform
+  FROM members m LEFT JOIN visitor_totals v ON m.id = v.id
+  GROUP BY m.risk_group
+),
+rated AS (
+  SELECT *, CASE WHEN clicked > 0 THEN clicked / NULLIF(sent, 0) ELSE 0 END AS ctr,
+         CASE WHEN filledform > 0 THEN filledform / NULLIF(clicked, 0) ELSE 0 END AS cvr,
+         CASE WHEN filledform > 0 THEN filledform / NULLIF(sent, 0) * 10000 ELSE 0 END AS lead10k
+  FROM sums
+),
+base_sums AS (
+  SELECT CAST(SUM(sent) AS BIGINT) AS sent, CAST(SUM(clicked) AS BIGINT) AS clicked,
+         CAST(SUM(filledform) AS BIGINT) AS filledform
+  FROM campaign_responses WHERE month = '{_M}' AND campaign_type IS NOT NULL AND campaign_type <> 'retarget'
+),
+base AS (
+  SELECT CASE WHEN clicked > 0 THEN clicked / NULLIF(sent, 0) ELSE 0 END AS ctr,
+         CASE WHEN filledform > 0 THEN filledform / NULLIF(clicked, 0) ELSE 0 END AS cvr,
+         CASE WHEN filledform > 0 THEN filledform / NULLIF(sent, 0) * 10000 ELSE 0 END AS lead10k
+  FROM base_sums
+)
+SELECT r.risk_group, r.visitors, r.sent, r.clicked, r.filledform, r.ctr, r.cvr, r.lead10k,
+       r.ctr / NULLIF(b.ctr, 0) AS ctr_lift, r.cvr / NULLIF(b.cvr, 0) AS cvr_lift,
+       r.lead10k / NULLIF(b.lead10k, 0) AS lead10k_lift, '{_M}' AS month
+FROM rated r, base b"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.config import Bounds, CampaignFilter, Cohort
-from tierwise.functions.columns import next_month_key
+from tierwise.functions.columns import funnel_rates, next_month_key
 from tierwise.operators.audience import keyword_domains
 from tierwise.operators.bounded import broadcast_if_bounded
 from tierwise.operators.campaign import counter_columns, kept_campaign, with_rates
@@ -421,6 +421,65 @@ def segment_backtest(audience: DataFrame, totals: DataFrame, cohorts: Sequence[C
     return rated.select("segment", *cols, "month")
 
 
+def tier_lift(
+    audience: DataFrame,
+    tiers: DataFrame,
+    totals: DataFrame,
+    baseline: DataFrame,
+    month: str,
+    bounds: Bounds = Bounds(),
+) -> DataFrame:
+    """Each tier's funnel over the distinct visitors of its websites, against the month's baseline.
+
+    ``totals`` are per-visitor counters of the ``all`` cohort; ``baseline`` is the
+    month's ``all`` row of the campaign cohort totals (one row, broadcast). A
+    visitor counts once per tier whatever the number of its websites there.
+    """
+    tiered = tiers.where(F.col("month") == month).select("risk_group", "domainname", "segment").distinct()
+    targets, _ = broadcast_if_bounded(tiered, bounds.max_broadcast_rows)
+    members = (
+        audience.where((F.col("month") == month) & F.col("id").isNotNull())
+        .join(targets, ["domainname", "segment"])
+        .select("risk_group", "id")
+        .distinct()
+    )
+    counters = ("sent_all_prod", "clicked_all_prod", "filledform_all_prod")
+    joined = members.join(totals.where(F.col("month") == month).select("id", *counters), "id", "left")
+    sums = joined.groupBy("risk_group").agg(
+        F.count(F.lit(1)).alias("visitors"), *[F.sum(c).alias(c.split("_")[0]) for c in counters]
+    )
+    rates = funnel_rates(F.col("sent"), F.col("clicked"), F.col("filledform"))
+    rated = sums.select(
+        "risk_group", "visitors", "sent", "clicked", "filledform",
+        *[rates[r].alias(r) for r in ("ctr", "cvr", "lead10k")], F.lit(month).alias("month"),
+    )
+    base = baseline.where(F.col("month") == month).select("month", *[F.col(r).alias(f"base_{r}") for r in ("ctr", "cvr", "lead10k")])
+    # The baseline holds one row for the month: a proven bound.
+    lifted = rated.join(F.broadcast(base), "month", "left")
+    return lifted.select(
+        "risk_group", "visitors", "sent", "clicked", "filledform", "ctr", "cvr", "lead10k",
+        *[F.try_divide(F.col(r), F.col(f"base_{r}")).alias(f"{r}_lift") for r in ("ctr", "cvr", "lead10k")],
+        "month",
+    )
+
+
+def rule_yield(hits: DataFrame, rules: DataFrame, backtest: DataFrame, month: str) -> DataFrame:
+    """Per rule: back-tested websites it selects (in the website's chosen segment) and their leads."""
+    selected = hits.select("kind", "text", "segment", "domainname").where(F.col("domainname").isNotNull()).distinct()
+    tested = backtest.where(F.col("month") == month).select("domainname", "segment", "filledform_all_prod")
+    joined = selected.join(tested, ["domainname", "segment"])
+    per_rule = joined.groupBy("kind", "text", "segment").agg(
+        F.count(F.lit(1)).alias("websites"), F.sum("filledform_all_prod").alias("leads")
+    )
+    out = rules.select("kind", "text", "segment").distinct().join(per_rule, ["kind", "text", "segment"], "left")
+    return out.select(
+        "kind", "text", "segment",
+        F.coalesce(F.col("websites"), F.lit(0)).cast("long").alias("websites"),
+        F.coalesce(F.col("leads"), F.lit(0)).cast("long").alias("leads"),
+        F.lit(month).alias("month"),
+    )
+
+
 def high_tier_audience(
     audience: DataFrame, tiers: DataFrame, month: str, tier: str = "1.high", bounds: Bounds = Bounds()
 ) -> DataFrame:
