@@ -188,13 +188,6 @@ def tier_months(tables: Tables, months: Sequence[str], config: RunConfig = RunCo
     return tier_domains(sized, config.tier_rules, config.bounds)
 
 
-def stage_audiences(
-    tables: Tables, months: Sequence[str], bounds: Bounds = Bounds()
-) -> DataFrame:
-    """Audience rows of several months, for audits across months."""
-    return build_audience(AudienceSources.from_tables(tables), tables.table("segment_rules"), months, bounds)
-
-
 __all__ = [
     "backfill_audience",
     "backtest_months",
@@ -202,7 +195,7 @@ __all__ = [
     "monthly_segmentation_run",
     "resume_audience_build",
     "stage_audience_kinds",
-    "stage_audiences",
+    "tier_months",
 ]
 
 
