@@ -184,6 +184,29 @@ def metric_deciles(
     return df.join(wide, keys)
 
 
+def quantile_columns(value_col: str, probs: dict[str, float], rank_col: str = "_rank", size_col: str = "_size") -> tuple[list[Column], list[Column]]:
+    """Aggregates that pick order statistics from ranked rows, and the final quantiles.
+
+    Returns ``(aggregates, finals)``: the aggregates keep, per group, the two
+    values around each wanted position; the finals (over the aggregated row)
+    interpolate ``v[lo] + (v[hi] - v[lo]) * f`` with ``lo, hi`` the floor and
+    ceiling of ``p * (n - 1)`` and ``f`` its fraction.
+    """
+    n = F.col(size_col)
+    aggs = [F.max(n).alias("_n")]
+    finals = []
+    for name, p in probs.items():
+        position = F.lit(p) * (n - F.lit(1))
+        lo = (F.floor(position) + F.lit(1)).cast("long")
+        hi = (F.ceil(position) + F.lit(1)).cast("long")
+        aggs.append(F.max(F.when(F.col(rank_col) == lo, F.col(value_col))).alias(f"_{name}_lo"))
+        aggs.append(F.max(F.when(F.col(rank_col) == hi, F.col(value_col))).alias(f"_{name}_hi"))
+        at = F.lit(p) * (F.col("_n") - F.lit(1))
+        frac = at - F.floor(at)
+        finals.append((F.col(f"_{name}_lo") + (F.col(f"_{name}_hi") - F.col(f"_{name}_lo")) * frac).alias(name))
+    return aggs, finals
+
+
 def exact_quantiles(
     long: DataFrame,
     group_cols: Sequence[str],
@@ -192,32 +215,20 @@ def exact_quantiles(
     bounds: Bounds = Bounds(),
     method: str = "auto",
     rows: int | None = None,
+    extra_aggs: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
-    Output: ``*group_cols`` plus one column per name in ``probs``, for groups with
-    at least one non-null value. The quantile at ``p`` over ``n`` sorted values is
-    ``v[lo] + (v[hi] - v[lo]) * f`` with ``lo, hi`` the floor and ceiling of
-    ``p * (n - 1)`` and ``f`` its fraction (values 1, 2, 3, 10 give 1.75, 2.5,
-    4.75 at the quartiles). ``rows``, when known, bounds the input size.
+    Output: ``*group_cols``, any ``extra_aggs`` (name to aggregate, computed over
+    the same non-null values in the same aggregation) and one column per name in ``probs``, for
+    groups with at least one non-null value. Values 1, 2, 3, 10 give 1.75, 2.5
+    and 4.75 at the quartiles. Rows are ranked within each group (see
+    :func:`global_rank`), then one aggregation picks the values around each
+    wanted position. ``rows``, when known, bounds the input size.
     """
     values = long.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
     ranked = global_rank(values, group_cols, [value_col], "_rank", "_size", bounds, method, rows)
-    pos = {name: F.lit(p) * (F.col("_size") - F.lit(1)) for name, p in probs.items()}
-    wanted = []
-    for name, position in pos.items():
-        lo = F.floor(position) + F.lit(1)
-        hi = F.ceil(position) + F.lit(1)
-        wanted.append(F.struct(F.lit(name).alias("q"), lo.cast("long").alias("lo"), hi.cast("long").alias("hi"),
-                               (position - F.floor(position)).alias("frac")))
-    # Keep only rows at a wanted position; each group contributes at most 2 rows per quantile.
-    picked = ranked.select(*group_cols, value_col, "_rank", F.explode(F.array(*wanted)).alias("w")).where(
-        (F.col("_rank") == F.col("w.lo")) | (F.col("_rank") == F.col("w.hi"))
-    )
-    per_q = picked.groupBy(*group_cols, F.col("w.q").alias("q")).agg(
-        F.max(F.when(F.col("_rank") == F.col("w.lo"), F.col(value_col))).alias("v_lo"),
-        F.max(F.when(F.col("_rank") == F.col("w.hi"), F.col(value_col))).alias("v_hi"),
-        F.max("w.frac").alias("frac"),
-    )
-    value = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
-    return per_q.groupBy(*group_cols).agg(*[F.max(F.when(F.col("q") == name, value)).alias(name) for name in probs])
+    aggs, finals = quantile_columns(value_col, probs)
+    extra = extra_aggs or {}
+    picked = ranked.groupBy(*group_cols).agg(*[agg.alias(name) for name, agg in extra.items()], *aggs)
+    return picked.select(*group_cols, *extra, *finals)

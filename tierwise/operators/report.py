@@ -269,17 +269,17 @@ def describe_metrics(
 ) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each numeric column."""
     long = unpivot_metrics(tiers, [], cols)
-    stats = long.groupBy("metric").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quartiles = exact_quantiles(
-        long, ["metric"], "value", QUARTILES, bounds, method, None if rows is None else rows * len(cols)
-    )
-    out = _metric_list(tiers, cols).join(stats, "metric", "left").join(quartiles, "metric", "left")
+    stats = {
+        "count": F.count("value"),
+        "mean": F.avg("value"),
+        "std": F.stddev_samp("value"),
+        "min": F.min("value"),
+        "max": F.max("value"),
+    }
+    known = None if rows is None else rows * len(cols)
+    summary = exact_quantiles(long, ["metric"], "value", QUARTILES, bounds, method, known, stats)
+    # The metric list has one row per column: a proven bound.
+    out = _metric_list(tiers, cols).join(F.broadcast(summary), "metric", "left")
     return out.select(
         "metric", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max"
     )
@@ -334,14 +334,15 @@ def box_stats(
 ) -> DataFrame:
     """Five-number summary per group and metric (whiskers at the extremes, no outliers)."""
     long = unpivot_metrics(tiers, [group], metrics)
-    extremes = long.groupBy(group, "metric").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    groups = long.select(group, "metric").distinct()
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     known = None if rows is None else rows * len(metrics)
-    quartiles = exact_quantiles(long, [group, "metric"], "value", probs, bounds, method, known)
-    e, q = extremes.alias("e"), quartiles.alias("q")
-    cond = F.col(f"e.{group}").eqNullSafe(F.col(f"q.{group}")) & (F.col("e.metric") == F.col("q.metric"))
-    return e.join(q, cond, "left").select(
-        F.col(f"e.{group}").alias(group), F.col("e.metric").alias("metric"), "e.min", "q.q1", "q.median", "q.q3", "e.max"
+    extremes = {"min": F.min("value"), "max": F.max("value")}
+    summary = exact_quantiles(long, [group, "metric"], "value", probs, bounds, method, known, extremes)
+    g, s = groups.alias("g"), summary.alias("s")
+    cond = F.col(f"g.{group}").eqNullSafe(F.col(f"s.{group}")) & (F.col("g.metric") == F.col("s.metric"))
+    return g.join(s, cond, "left").select(
+        F.col(f"g.{group}").alias(group), F.col("g.metric").alias("metric"), "s.min", "s.q1", "s.median", "s.q3", "s.max"
     )
 
 
