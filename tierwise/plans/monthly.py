@@ -20,7 +20,7 @@ from tierwise.operators.rules import prepare_rules
 from tierwise.operators.sizing import size_domains, size_domains_by_previous_month
 from tierwise.operators.tiering import tier_domains
 from tierwise.schemas import AUDIENCE, CAMPAIGN_RESPONSES, DOMAIN_TRAFFIC, require_columns
-from tierwise.session import checkpoint_root
+from tierwise.session import checkpoint_root, describe_jobs
 from tierwise.sources.datasets import StageStore, export_csv, scan_staged, write_month, write_month_counted
 from tierwise.sources.tables import Tables
 
@@ -139,16 +139,23 @@ def monthly_run_counted(
     campaign = require_columns(tables.table("campaign_responses"), CAMPAIGN_RESPONSES)
     traffic = require_columns(tables.table("domain_traffic"), DOMAIN_TRAFFIC)
 
+    spark = campaign.sparkSession
+    describe_jobs(spark, f"tierwise {month}: audience")
     audience = build_audience(sources, tables.table("segment_rules"), month, config.bounds)
     audience = write_month(audience, store.audience, month, store.fmt)
+    describe_jobs(spark, f"tierwise {month}: back-test")
     backtest = backtest_domains(audience, campaign, month, config.cohorts, config.campaign_filter)
     backtest = write_month(backtest, store.backtest, month, store.fmt)
+    describe_jobs(spark, f"tierwise {month}: sizing with traffic of {traffic_month}")
     sized = size_domains(backtest, traffic, month, traffic_month, config.limits)
     sized, sized_rows = write_month_counted(sized, store.sized, month, store.fmt)
+    describe_jobs(spark, f"tierwise {month}: tiers")
     tiers = tier_domains(sized, config.tier_rules, config.bounds, method, sized_rows)
     tiers, tier_rows = write_month_counted(tiers, store.tiers, month, store.fmt)
     if export:
+        describe_jobs(spark, f"tierwise {month}: tier export")
         export_csv(tiers, store.tiers_csv, single_file=True)
+    describe_jobs(spark, None)
     return tiers, tier_rows
 
 

@@ -74,3 +74,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{checkpoint_root(spark)}/tierwise/{purpose}/{uuid.uuid4().hex}"
+
+
+def describe_jobs(spark: SparkSession, text: str | None) -> None:
+    """Label the Spark jobs that follow (shown in event logs); ``None`` clears the label."""
+    try:
+        spark.sparkContext.setJobDescription(text)
+    except Exception:
+        # Sessions without a local SparkContext cannot label jobs; the work is unchanged.
+        return
