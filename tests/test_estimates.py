@@ -111,3 +111,18 @@ def test_coverage_keeps_segments_without_ids(spark):
     campaign = spark.createDataFrame([("a", "p", "broadcast", 1, 0, 0, "202505")], CAMPAIGN_RESPONSES)
     got = {r["segment"]: (r["audience_ids"], r["reached_ids"]) for r in audience_campaign_coverage(audience_rows, campaign, "202505").collect()}
     assert got == {"anon": (0, 0), "named": (2, 1)}
+
+
+def test_validation_report_values_match_its_parts(spark, data_root):
+    from tierwise.operators import report as rep
+
+    sf = f"{data_root}/sf0.01"
+    tiers_rows = tiers.tier_domains(spark, sf)
+    long = rep.report_long_form(rep.validation_report(tiers_rows))
+    got = {(r["section"], r["item"], r["statistic"]): r["value"] for r in long.collect()}
+    for r in rep.describe_metrics(tiers_rows).collect():
+        for stat in ("count", "mean", "std", "min", "q25", "q50", "q75", "max"):
+            want = None if r[stat] is None else float(r[stat])
+            assert got[("describe", r["metric"], stat)] == pytest.approx(want)
+    for r in rep.category_counts(tiers_rows, ["risk_group"]).collect():
+        assert got[("tier_counts", r["risk_group"], "domains")] == r["domains"]
