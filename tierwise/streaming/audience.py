@@ -19,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.config import Bounds
 from tierwise.functions.columns import contains_pattern, first_listed
 from tierwise.operators.audience import AUDIENCE_COLS, domain_rule_domains, keyword_rule_domains
+from tierwise.operators.bounded import broadcast_if_bounded
 from tierwise.operators.rules import prepare_rules
 from tierwise.schemas import AUDIENCE
+from tierwise.session import checkpoint_root
 from tierwise.sources.tables import TableSet
 
 
@@ -46,7 +48,9 @@ def rule_streams(
     """All rule kinds of ``month`` applied to the three visit streams, unioned.
 
     Rules (validated first) and the keyword-matched catalog are fixed tables
-    joined to the streams; the rules are broadcast after their size check.
+    joined to the streams; the rules are broadcast after their size check. The
+    website targets are computed once and checkpointed, so micro-batches read a
+    small stored table instead of re-matching the catalog each time.
     """
     ruleset = prepare_rules(tables.table("segment_rules"), month, bounds)
     labelled = tables.stream("labelled_visits", max_files_per_trigger).where(
@@ -60,12 +64,15 @@ def rule_streams(
         F.col("v.id"), F.col("r.segment"), F.col("v.domainname"), F.col("v.month")
     )
 
+    checkpoint_root(tables.spark)
     targets = (
         keyword_rule_domains(tables.table("domain_catalog"), ruleset.rules("kw"), [month], ruleset.broadcastable("kw", bounds))
         .unionByName(domain_rule_domains(ruleset.rules("ws")))
         .select("segment", "domainname", "month")
         .distinct()
+        .checkpoint(eager=True)
     )
+    targets, _ = broadcast_if_bounded(targets, bounds.max_broadcast_rows)
     visits = tables.stream("domain_visits", max_files_per_trigger).where(F.col("month") == month)
     websites = visits.select("id", "domainname", "month").join(targets, ["domainname", "month"]).select(*AUDIENCE_COLS)
 
