@@ -130,3 +130,17 @@ def test_tables_read_back_from_ingested_folders(spark, sf_small, workdir):
     got = build_audience(AudienceSources.from_tables(stored), stored.table("segment_rules"), "202505")
     want = build_audience(AudienceSources.from_tables(raw), raw.table("segment_rules"), "202505")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_month_read_opens_only_listed_months(spark, workdir):
+    path = f"{workdir}/audience"
+    write_month(_aud(spark, "202401", 3), path, "202401")
+    write_month(_aud(spark, "202402", 2), path, "202402")
+    # A made-up unreadable file in another month's folder: reading 202401 must not touch it.
+    with open(f"{path}/month=202402/part-broken.parquet", "w") as fh:
+        fh.write("not parquet")
+    assert scan_dataset_month(spark, path, ["202401"], AUDIENCE).count() == 3
+    assert scan_dataset_month(spark, path, ["202409"], AUDIENCE).count() == 0
+    assert scan_dataset_month(spark, f"{workdir}/never", ["202401"], AUDIENCE, missing_ok=True).count() == 0
+    with pytest.raises(Exception):
+        scan_dataset_month(spark, f"{workdir}/never", ["202401"], AUDIENCE).count()

@@ -37,15 +37,25 @@ def scan_dataset_month(
 ) -> DataFrame:
     """Read the given months of a month-partitioned dataset.
 
-    The declared schema keeps ``month`` a string (partition discovery would turn
-    ``202505`` into a number) and the month filter prunes partitions. With
-    ``missing_ok`` a dataset never written reads as empty.
+    Only the listed months' folders are opened (a glob under the dataset root),
+    so reading one month of a long history lists that month's files, not every
+    file of the dataset. The declared schema keeps ``month`` a string (partition
+    discovery would turn ``202505`` into a number). Months never written read as
+    no rows; with ``missing_ok`` so does a dataset never written at all.
     """
-    if missing_ok:
-        df = scan_staged(spark, [path], schema, fmt)
-    else:
-        df = spark.read.format(fmt).schema(schema).load(path)
-    return df.where(F.col("month").isin(_months(months))).select(*schema.fieldNames())
+    months = _months(months)
+    if not months:
+        return _empty(spark, schema)
+    folders = f"{path}/month={months[0]}" if len(months) == 1 else f"{path}/month={{{','.join(months)}}}"
+    try:
+        df = spark.read.format(fmt).schema(schema).option("basePath", path).load(folders)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        if not missing_ok:
+            spark.read.format(fmt).schema(schema).load(path)
+        return _empty(spark, schema)
+    return df.where(F.col("month").isin(months)).select(*schema.fieldNames())
 
 
 def write_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
