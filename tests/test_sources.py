@@ -144,3 +144,20 @@ def test_month_read_opens_only_listed_months(spark, workdir):
     assert scan_dataset_month(spark, f"{workdir}/never", ["202401"], AUDIENCE, missing_ok=True).count() == 0
     with pytest.raises(Exception):
         scan_dataset_month(spark, f"{workdir}/never", ["202401"], AUDIENCE).count()
+
+
+def test_scoped_tables_open_only_their_months(spark, sf_small, workdir):
+    from tierwise.sources.tables import TableSet
+
+    raw = TableSet(spark, sf_small)
+    ingest_table(spark, raw.path("domain_visits"), "domain_visits", f"{workdir}/tables/domain_visits")
+    ingest_table(spark, raw.path("segment_rules"), "segment_rules", f"{workdir}/tables/segment_rules")
+    # A made-up unreadable file in a month outside the scope.
+    with open(f"{workdir}/tables/domain_visits/month=202501/part-broken.parquet", "w") as fh:
+        fh.write("not parquet")
+    scoped = TableSet(spark, f"{workdir}/tables", suffix="").scoped(["202505", "202504"])
+    visits = scoped.table("domain_visits")
+    assert sorted(r["month"] for r in visits.select("month").distinct().collect()) == ["202504", "202505"]
+    assert visits.count() == raw.table("domain_visits").where(F.col("month").isin("202504", "202505")).count()
+    rules = TableSet(spark, f"{workdir}/tables", suffix="").scoped(["209901"]).table("segment_rules")
+    assert rules.count() == raw.table("segment_rules").count()

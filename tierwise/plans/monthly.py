@@ -135,6 +135,7 @@ def monthly_run_counted(
     exported as one CSV file with a header (unless ``export`` is false).
     """
     traffic_month = traffic_month or previous_month_key(month)
+    tables = tables.scoped([month, traffic_month])
     sources = AudienceSources.from_tables(tables)
     campaign = require_columns(tables.table("campaign_responses"), CAMPAIGN_RESPONSES)
     traffic = require_columns(tables.table("domain_traffic"), DOMAIN_TRAFFIC)
@@ -165,6 +166,7 @@ def backfill_audience(
     """Build every month of a range with its own rules in one plan and store each
     month's partition; months outside the range are untouched."""
     months = _months(months)
+    tables = tables.scoped(months)
     audience = build_audience(AudienceSources.from_tables(tables), tables.table("segment_rules"), months, bounds)
     return write_month(audience, store.audience, months, store.fmt)
 
@@ -173,6 +175,7 @@ def backtest_months(tables: Tables, months: Sequence[str], config: RunConfig = R
     """Back-test several months in one plan; each month uses only its own rules,
     audience and campaign rows (the month is a key of every join and group)."""
     months = _months(months)
+    tables = tables.scoped(months)
     sources = AudienceSources.from_tables(tables)
     audience = build_audience(sources, tables.table("segment_rules"), months, config.bounds)
     campaign = tables.table("campaign_responses")
@@ -188,6 +191,7 @@ def tier_months(tables: Tables, months: Sequence[str], config: RunConfig = RunCo
     upstream stages.
     """
     months = _months(months)
+    tables = tables.scoped([*months, *[previous_month_key(m) for m in months]])
     backtest = backtest_months(tables, months, config)
     traffic = require_columns(tables.table("domain_traffic"), DOMAIN_TRAFFIC)
     checkpoint_root(backtest.sparkSession)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,12 +42,36 @@ class TableSet:
         suffix: str = ".parquet",
         fmt: str = "parquet",
         partition_columns: tuple[str, ...] = ("month",),
+        months: tuple[str, ...] = (),
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
         self.fmt = fmt
         self.partition_columns = partition_columns
+        self.months = tuple(months)
+
+    def scoped(self, months: Sequence[str]) -> TableSet:
+        """The same tables, opening only the folders of ``months`` where a table is
+        stored as ``month=`` folders (other tables are read whole)."""
+        return TableSet(self.spark, self.root, self.suffix, self.fmt, self.partition_columns, tuple(sorted(set(months))))
+
+    def _reader(self, schema: StructType | None = None):
+        reader = self.spark.read.format(self.fmt)
+        return reader.schema(schema) if schema is not None else reader
+
+    def _load(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Open a table, limited to the scoped month folders when they exist."""
+        path = self.path(name)
+        # Only folder layouts (no file suffix) can hold month folders.
+        if self.months and not self.suffix and "month" in self.partition_columns:
+            folders = f"{path}/month={{{','.join(self.months)}}}"
+            try:
+                return self._reader(schema).option("basePath", path).load(folders)
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        return self._reader(schema).load(path)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
@@ -66,10 +91,9 @@ class TableSet:
         from the scan.
         """
         declared = self.schema(name)
-        typed = self.spark.read.format(self.fmt).schema(declared)
         if not validate:
-            return typed.load(self.path(name))
-        stored = self.spark.read.format(self.fmt).load(self.path(name))
+            return self._load(name, declared)
+        stored = self._load(name)
         have = {f.name: f.dataType for f in stored.schema.fields}
         retyped = [
             f.name
@@ -81,7 +105,7 @@ class TableSet:
             return stored.select(*declared.fieldNames())
         data_only = StructType([f for f in declared.fields if f.name not in retyped])
         check_schema(stored.schema, data_only, name)
-        return typed.load(self.path(name)).select(*declared.fieldNames())
+        return self._load(name, declared).select(*declared.fieldNames())
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read a raw table as an unbounded stream of files with its declared schema."""
@@ -101,6 +125,10 @@ class TableFrames:
     def schema(self, name: str) -> StructType:
         return RAW_TABLES[name]
 
+    def scoped(self, months: Sequence[str]) -> TableFrames:
+        """Frames are already in memory plans; the month scope changes nothing."""
+        return self
+
     def table(self, name: str, validate: bool = True) -> DataFrame:
         frame = self.frames[name]
         if validate:
