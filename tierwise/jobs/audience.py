@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import RULE_KINDS, Bounds
+from tierwise.functions.columns import next_month_key
 from tierwise.jobs.common import AUDIT_MONTHS, RUN_MONTH, store_for
 from tierwise.jobs.pipeline_sql import audience_ctes, backtest_ctes, with_ctes
 from tierwise.operators import audience as ops
@@ -182,6 +183,14 @@ def rule_yield(spark: SparkSession, data_dir: str, month: str = RUN_MONTH) -> Da
     return report.rule_yield(hits, rules.where(rules.month == month), backtest, month)
 
 
+def rule_drift(spark: SparkSession, data_dir: str, months: Sequence[str] = AUDIT_MONTHS) -> DataFrame:
+    """How much each rule's selected audience changes between consecutive months."""
+    tables = TableSet(spark, data_dir)
+    ruleset = prepare_rules(tables.table("segment_rules"), months)
+    hits = ops.rule_hits(ops.AudienceSources.from_tables(tables), ruleset, list(months), Bounds(), tagged=True)
+    return report.rule_drift(hits, months)
+
+
 def audience_preview(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, n: int = 5) -> DataFrame:
     """The first rows of the month's audience in (id, segment, domainname) order."""
     return report.preview(_build(TableSet(spark, data_dir), month), n, ["id", "segment", "domainname"])
@@ -343,3 +352,51 @@ LEFT JOIN (SELECT DISTINCT kind, text, segment, domainname FROM hits WHERE domai
 LEFT JOIN backtest b ON b.domainname = h.domainname AND b.segment = h.segment
 GROUP BY r.kind, r.text, r.segment"""
 )
+
+
+def _rule_drift_sql(months: tuple[str, ...]) -> str:
+    ms = "(" + ", ".join(f"'{m}'" for m in months) + ")"
+    pairs = ", ".join(
+        f"('{m}', '{n}')" for m, n in ((m, next_month_key(m)) for m in months) if n in months
+    )
+    return f"""
+WITH r AS (SELECT DISTINCT kind, text, segment, month FROM segment_rules WHERE month IN {ms}),
+hits AS (
+  SELECT r.kind, r.text, r.segment, v.month, v.id, v.domainname[1] AS domainname
+  FROM labelled_visits v JOIN r ON r.kind = 'gws' AND v.month = r.month AND v.label LIKE '%' || r.text || '%'
+  UNION
+  SELECT r.kind, r.text, r.segment, v.month, v.id, v.domainname
+  FROM domain_visits v JOIN domain_catalog c ON v.domainname = c.domainname AND v.month = c.month
+  JOIN r ON r.kind = 'kw' AND c.month = r.month AND contains(c.domainname, r.text)
+  UNION
+  SELECT r.kind, r.text, r.segment, v.month, v.id, v.domainname
+  FROM domain_visits v JOIN r ON r.kind = 'ws' AND v.month = r.month AND v.domainname = r.text
+  UNION
+  SELECT r.kind, r.text, r.segment, v.month, v.id, v.server_hostname
+  FROM host_visits v JOIN r ON r.kind = 'sh' AND v.month = r.month AND v.server_hostname = r.text
+),
+pairs AS (SELECT * FROM (VALUES {pairs}) AS p(month_from, month_to)),
+sizes AS (SELECT kind, text, segment, month, COUNT(*) AS n FROM hits GROUP BY ALL),
+shared AS (
+  SELECT a.kind, a.text, a.segment, p.month_from, p.month_to, COUNT(*) AS shared
+  FROM pairs p JOIN hits a ON a.month = p.month_from
+  JOIN hits b ON b.month = p.month_to AND b.kind = a.kind AND b.text = a.text AND b.segment = a.segment
+   AND b.id IS NOT DISTINCT FROM a.id AND b.domainname IS NOT DISTINCT FROM a.domainname
+  GROUP BY ALL
+),
+keys AS (
+  SELECT s.kind, s.text, s.segment, p.month_from, p.month_to FROM sizes s JOIN pairs p ON s.month = p.month_from
+  UNION
+  SELECT s.kind, s.text, s.segment, p.month_from, p.month_to FROM sizes s JOIN pairs p ON s.month = p.month_to
+)
+SELECT k.kind, k.text, k.segment, k.month_from, k.month_to,
+       COALESCE(f.n, 0) AS rows_from, COALESCE(t.n, 0) AS rows_to, COALESCE(sh.shared, 0) AS shared,
+       COALESCE(sh.shared, 0) / (COALESCE(f.n, 0) + COALESCE(t.n, 0) - COALESCE(sh.shared, 0)) AS overlap
+FROM keys k
+LEFT JOIN sizes f ON f.kind = k.kind AND f.text = k.text AND f.segment = k.segment AND f.month = k.month_from
+LEFT JOIN sizes t ON t.kind = k.kind AND t.text = k.text AND t.segment = k.segment AND t.month = k.month_to
+LEFT JOIN shared sh ON sh.kind = k.kind AND sh.text = k.text AND sh.segment = k.segment
+  AND sh.month_from = k.month_from AND sh.month_to = k.month_to"""
+
+
+RULE_DRIFT_SQL = _rule_drift_sql(AUDIT_MONTHS)

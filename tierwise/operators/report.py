@@ -204,6 +204,50 @@ def rule_overlap(hits: DataFrame) -> DataFrame:
     return shared.select("kind_a", "text_a", "kind_b", "text_b", "segment", "shared", "month")
 
 
+def rule_drift(hits: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Per rule and pair of consecutive listed months: rows it selects in each month,
+    rows selected in both (same visitor and website) and their Jaccard overlap.
+
+    A rule is its ``(kind, text, segment)``; rows are distinct ``(id, domainname)``
+    with nulls comparing equal. Pairs where the rule selects nothing in either
+    month are left out.
+    """
+    rule = ["kind", "text", "segment"]
+    listed = set(months)
+    pairs = [(m, next_month_key(m)) for m in sorted(listed) if next_month_key(m) in listed]
+    pair_table = hits.sparkSession.createDataFrame(pairs, "month_from string, month_to string")
+    rows = hits.select(*rule, "month", "id", "domainname").distinct()
+    sizes = rows.groupBy(*rule, "month").agg(F.count(F.lit(1)).alias("n"))
+    # One row per listed month pair: a proven bound.
+    pair_b = F.broadcast(pair_table)
+    before = rows.join(pair_b, F.col("month") == F.col("month_from")).drop("month").alias("a")
+    after = rows.withColumnRenamed("month", "month_to").alias("b")
+    keys = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*rule, "month_to")]
+    keys += [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("id", "domainname")]
+    cond = keys[0]
+    for k in keys[1:]:
+        cond = cond & k
+    shared = (
+        before.join(after, cond)
+        .groupBy(*[F.col(f"a.{c}").alias(c) for c in (*rule, "month_from", "month_to")])
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    sized = sizes.join(pair_b, F.col("month") == F.col("month_from")).select(*rule, "month_from", "month_to", F.col("n").alias("rows_from"))
+    sized_to = sizes.join(pair_b, F.col("month") == F.col("month_to")).select(*rule, "month_from", "month_to", F.col("n").alias("rows_to"))
+    keyed = [*rule, "month_from", "month_to"]
+    out = sized.join(sized_to, keyed, "full_outer").join(shared, keyed, "left")
+    rows_from = F.coalesce(F.col("rows_from"), F.lit(0))
+    rows_to = F.coalesce(F.col("rows_to"), F.lit(0))
+    common = F.coalesce(F.col("shared"), F.lit(0))
+    return out.select(
+        *keyed,
+        rows_from.alias("rows_from"),
+        rows_to.alias("rows_to"),
+        common.alias("shared"),
+        (common / (rows_from + rows_to - common)).alias("overlap"),
+    )
+
+
 def tier_audience_sizes(audience: DataFrame, tiers: DataFrame, month: str, bounds: Bounds = Bounds()) -> DataFrame:
     """Distinct targetable visitors and websites per tier and segment of ``month``."""
     tiered = tiers.where(F.col("month") == month).select("risk_group", "domainname", "segment").distinct()
