@@ -72,3 +72,14 @@ def test_campaign_cohort_flags(spark):
     rows = campaign_cohorts(campaign, "202501", product_cohorts()).collect()
     flags = sorted((r["product"] or "", r["in_all"], r["in_paid"], r["in_free"]) for r in rows)
     assert flags == [("", True, False, False), ("term_life", True, True, False), ("term_life_free", True, False, True)]
+
+
+def test_first_listed_reads_bracketed_text_lists(spark):
+    from pyspark.sql.types import StringType
+
+    from tierwise.functions.columns import first_listed
+
+    rows = [("[a.example, b.example]",), ("[a.example]",), ("[]",), ("[null, b.example]",), (None,)]
+    df = spark.createDataFrame(rows, "lst string")
+    got = [r["f"] for r in df.select(first_listed("lst", StringType()).alias("f")).collect()]
+    assert got == ["a.example", "a.example", None, None, None]
