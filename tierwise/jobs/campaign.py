@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwise.config import DEFAULT_FREE_PRODUCTS, RunConfig, product_cohorts
 from tierwise.functions.columns import next_month_key
-from tierwise.jobs.common import RUN_MONTH, store_for
+from tierwise.jobs.common import AUDIT_MONTHS, RUN_MONTH, store_for
 from tierwise.jobs.pipeline_sql import (
     FREE_SQL,
     audience_ctes,
@@ -67,6 +67,12 @@ def audience_campaign_coverage(spark: SparkSession, data_dir: str, month: str =
     return report.audience_campaign_coverage(_audience(tables, month), tables.table("campaign_responses"), month)
 
 
+def campaign_month_coverage(spark: SparkSession, data_dir: str, months: Sequence[str] = AUDIT_MONTHS) -> DataFrame:
+    """Per month, the share of kept campaign recipients that fall in any audience segment."""
+    tables = TableSet(spark, data_dir)
+    return report.campaign_month_coverage(_audience(tables, months), tables.table("campaign_responses"), months)
+
+
 def domain_segment_funnel(
     spark: SparkSession, data_dir: str, month: str = RUN_MONTH, free_products: Sequence[str] = DEFAULT_FREE_PRODUCTS
 ) -> DataFrame:
@@ -237,3 +243,10 @@ sums AS (
 SELECT segment, """ + ", ".join(
     f"sent_{c}_prod, clicked_{c}_prod, filledform_{c}_prod, {rate_columns(c)}" for c in ("all", "paid", "free")
 ) + ", month FROM sums"
+
+CAMPAIGN_MONTH_COVERAGE_SQL = with_ctes(audience_ctes(list(AUDIT_MONTHS)), kept_campaign_cte(list(AUDIT_MONTHS))) + """
+, recipients AS (SELECT DISTINCT month, id FROM kept WHERE id IS NOT NULL),
+members AS (SELECT DISTINCT month, id FROM audience WHERE id IS NOT NULL)
+SELECT r.month, COUNT(*) AS recipients, COUNT(m.id) AS in_audience, COUNT(m.id) / COUNT(*) AS share
+FROM recipients r LEFT JOIN members m ON m.month = r.month AND m.id = r.id
+GROUP BY r.month"""

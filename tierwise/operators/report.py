@@ -272,6 +272,23 @@ def audience_campaign_coverage(
     return out.select("segment", "audience_ids", "reached_ids", F.lit(month).alias("month"))
 
 
+def campaign_month_coverage(
+    audience: DataFrame, campaign: DataFrame, months: Sequence[str], cfilter: CampaignFilter = CampaignFilter()
+) -> DataFrame:
+    """Per month: distinct recipients of kept campaign rows, how many are in any audience
+    segment that month, and their share."""
+    recipients = kept_campaign(campaign, months, cfilter).where(F.col("id").isNotNull()).select("month", "id").distinct()
+    members = (
+        audience.where(F.col("month").isin(list(months)) & F.col("id").isNotNull())
+        .select("month", "id")
+        .distinct()
+        .withColumn("member", F.lit(1))
+    )
+    flagged = recipients.join(members, ["month", "id"], "left")
+    out = flagged.groupBy("month").agg(F.count(F.lit(1)).alias("recipients"), F.count("member").alias("in_audience"))
+    return out.select("month", "recipients", "in_audience", (F.col("in_audience") / F.col("recipients")).alias("share"))
+
+
 def rule_hit_counts(hits: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule ``(kind, text, segment)``: distinct audience rows, visitors and websites.
 
