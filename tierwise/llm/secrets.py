@@ -17,13 +17,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.text import present
+from tierwise.llm.text import SPACE_CLASS, present
 from tierwise.session import checkpoint_root
 
-_SPACE = r"\x20\x09-\x0D"
-_WORD = rf"[^{_SPACE}]"
-# A word of at least 12 characters with a digit, and up to two words before it.
-CANDIDATE = rf"(?<!{_WORD})(?:{_WORD}++[{_SPACE}]++){{0,2}}(?=[^0-9{_SPACE}]*+[0-9]){_WORD}{{12,}}+"
+# A candidate is a word of at least this many characters with a digit in it.
+MIN_LENGTH = 12
 _KEY = r"^[A-Za-z_.-]+[=:]"
 _EDGES = r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$"
 _CREDENTIAL_WORDS = r"(?i)passw|pwd|secret|token|api.?key|access.?key|auth|bearer|credential"
@@ -32,18 +30,22 @@ _TEST_PATHS = r"(?i)test|example|sample|fixture|mock|doc"
 DICTIONARY_USES = 20
 
 FEATURES = (
-    "length", "transitions", "digit_share", "capital_share", "mark_share", "dictionary_share", "credential_word", "assigned", "test_path",
+    "length", "transitions", "digit_share", "capital_share", "mark_share", "dictionary_share", "credential_before",
+    "credential_after", "assigned", "test_path",
 )
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every candidate of every text: ``doc_id``, ``path``, ``context`` (the words
-    before it and its own key) and ``value``. A null text has none."""
-    found = docs.select("doc_id", F.col(path).alias("path"), F.explode(F.regexp_extract_all(present("text"), F.lit(CANDIDATE), F.lit(0))).alias("hit"))
-    word = F.regexp_extract("hit", rf"{_WORD}+$", 0)
-    value = F.regexp_replace(F.regexp_replace(word, _KEY, ""), _EDGES, "")
-    context = F.concat_ws(" ", F.regexp_replace("hit", rf"{_WORD}+$", ""), F.regexp_extract(word, _KEY, 0))
-    return found.select("doc_id", "path", context.alias("context"), value.alias("value"))
+    """Every candidate of every text: ``doc_id``, ``path``, ``before`` (up to two words,
+    then the candidate's own key, as in ``password=``), ``value`` and ``after`` (the
+    next word). A null text has none."""
+    words = docs.select("doc_id", F.col(path).alias("path"), F.split(present("text"), SPACE_CLASS + "+").alias("words"))
+    each = words.select("doc_id", "path", "words", F.posexplode_outer("words").alias("at", "word"))
+    found = each.where((F.length("word") >= MIN_LENGTH) & F.col("word").rlike("[0-9]"))
+    two = F.slice("words", F.greatest(F.col("at") - 1, F.lit(1)), F.least(F.col("at"), F.lit(2)))
+    value = F.regexp_replace(F.regexp_replace("word", _KEY, ""), _EDGES, "")
+    before = F.concat_ws(" ", two, F.regexp_extract("word", _KEY, 0))
+    return found.select("doc_id", "path", before.alias("before"), value.alias("value"), F.get("words", F.col("at") + 1).alias("after"))
 
 
 def corpus_dictionary(docs: DataFrame, min_uses: int = DICTIONARY_USES) -> DataFrame:
@@ -59,7 +61,6 @@ def describe_candidates(candidates: DataFrame, dictionary: DataFrame) -> DataFra
     change = "|".join(f"(?<=[{a}])(?=[{b}])" for a in kinds for b in kinds if a != b)
     parts = candidates.select("value").distinct().select("value", F.explode(F.split(F.lower("value"), r"[^\p{L}]+")).alias("word"))
     covered = parts.join(dictionary, "word").groupBy("value").agg(F.sum(F.length("word")).alias("covered"))
-    named = (F.col("context").rlike(_CREDENTIAL_WORDS)).cast("double")
     return candidates.join(covered, "value", "left").select(
         *[F.col(f"`{c}`") for c in candidates.columns],
         F.length("value").cast("double").alias("length"),
@@ -68,8 +69,9 @@ def describe_candidates(candidates: DataFrame, dictionary: DataFrame) -> DataFra
         (F.regexp_count(value, F.lit("[A-Z]")) / size).alias("capital_share"),
         (F.regexp_count(value, F.lit("[^a-zA-Z0-9]")) / size).alias("mark_share"),
         (F.coalesce("covered", F.lit(0)) / size).alias("dictionary_share"),
-        named.alias("credential_word"),
-        F.col("context").rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"),
+        F.col("before").rlike(_CREDENTIAL_WORDS).cast("double").alias("credential_before"),
+        F.coalesce(F.col("after").rlike(_CREDENTIAL_WORDS), F.lit(False)).cast("double").alias("credential_after"),
+        F.col("before").rlike(r"[=:]\s*$").cast("double").alias("assigned"),
         F.coalesce(F.col("path").rlike(_TEST_PATHS), F.lit(False)).cast("double").alias("test_path"),
     )
 
@@ -80,7 +82,7 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     1 for values in a published key format or given to a credential's name, 0 for
     e-mail and network addresses and plain numbers; the rest is left out.
     """
-    value, named = F.col("value"), F.col("context").rlike(_CREDENTIAL_WORDS)
+    value, named = F.col("value"), F.col("before").rlike(_CREDENTIAL_WORDS)
     formats = (r"^AKIA[0-9A-Z]{16}$", r"^gh[pousr]_[A-Za-z0-9]{36}$", r"^xox[abprs]-[A-Za-z0-9-]{10,}$")
     secret = reduce(lambda a, b: a | b, [value.rlike(p) for p in formats]) | (named & value.rlike(r"^[0-9a-fA-F]{16,}$"))
     harmless = value.rlike(r"@[\w.-]+\.\w+$") | value.rlike(r"^[0-9]+(\.[0-9]+){3}$") | (~named & value.rlike(r"^[0-9-]+$"))
@@ -103,9 +105,9 @@ def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 5, seed: int =
 def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str = "source", threshold: float = 0.5) -> DataFrame:
     """Secrets in the documents, without the false positives.
 
-    ``findings`` are earlier candidates (``path``, ``context``, ``value``) with a
+    ``findings`` are earlier candidates (``path``, ``before``, ``value``, ``after``) with a
     reviewer's ``label``; without them the labels come from ``label_by_format``.
-    Returns ``doc_id``, ``path``, ``context``, ``value`` and ``probability`` of every
+    Returns ``doc_id``, ``path``, ``before``, ``value``, ``after`` and ``probability`` of every
     candidate that reaches ``threshold``. Without labels of both kinds nothing can
     be called false: all candidates come back with a null probability. Repeated
     documents each have their findings.
@@ -115,7 +117,7 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str =
     described = describe_candidates(find_candidates(docs, path), dictionary).checkpoint()
     labelled = label_by_format(described) if findings is None else describe_candidates(findings, dictionary)
     model = fit_forest(labelled)
-    columns = [F.col(c) for c in ("doc_id", "path", "context", "value")]
+    columns = [F.col(c) for c in ("doc_id", "path", "before", "value", "after")]
     if model is None:
         return described.select(*columns, F.lit(None).cast("double").alias("probability"))
     scored = model.transform(_assembler().transform(described))
