@@ -91,6 +91,8 @@ def _state_session(spark: SparkSession) -> SparkSession:
     for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
         session.conf.set(key, spark.conf.get(key))
     session.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
+    # Small stores in many partitions would each reserve megabytes of disk ahead.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     return session
 
 
