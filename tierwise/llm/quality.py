@@ -108,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     """
     sample = labelled_sample(docs, labels, "quality", max_labelled)
     rows = sample.select("doc_id", _statistics_column("text").alias("s"), "label").select("doc_id", "label", *[f"s.{c}" for c in FEATURES])
-    table = rows.toPandas().sort_values(["doc_id", "label", *FEATURES], ignore_index=True)
+    table = rows.toArrow().to_pandas().sort_values(["doc_id", "label", *FEATURES], ignore_index=True)
     return fit_trees(table[list(FEATURES)].to_numpy(np.float64), table["label"].to_numpy(np.float64), list(FEATURES.values()))
 
 

@@ -1,14 +1,14 @@
 """Toxicity by class-conditional Kneser-Ney language models over characters.
 
 Two models read a text, one of toxic and one of ordinary documents. Each predicts
-every character of a word from the four before it. Where a class has seen little,
+every character of a word from the seven before it. Where a class has seen little,
 it backs off to continuation counts that both classes share and that are taken
 from the words of every document, labelled or not. So a rare or invented word is
 scored alike by both unless its parts are typical of one class.
 
 A document's score rests on the difference of the two log-likelihoods, divided by
-the length: over the whole text and over its most toxic ten words, since a few
-words can make a long text toxic.
+the length: over the whole text, and over its five most toxic different words,
+since a few words can make a long text toxic.
 
 Counts live in tables of fixed size (hashed to ``2**TABLE_BITS`` places), so the
 model does not grow with the corpus.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -28,12 +29,16 @@ from tierwise.llm.quality import labelled_sample
 from tierwise.llm.text import present
 from tierwise.session import checkpoint_root
 
-ORDER = 5
-TABLE_BITS = 18
+# Characters that a class model looks at, and those of the shared models behind it.
+ORDER = 8
+SHARED_ORDERS = (1, 2, 4)
+TABLE_BITS = 20
 DISCOUNT = 0.75
-SPAN_WORDS = 10
+WORST_WORDS = 5
 # Labelled documents that the two weights of the final score are fitted on at most.
 MAX_LABELLED = 20_000
+# One labelled document in so many serves for the weights, the others for the counts.
+WEIGHT_SHARE = 5
 _START, _END = "\x02", "\x03"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _MEMORY_WORDS = 300_000
@@ -96,13 +101,14 @@ class ToxicityModel:
         """Toxic minus ordinary log-likelihood of each word."""
         pad = _START * (ORDER - 1)
         codes = _codes("".join([f"{pad}{w}{_END}" for w in words]))
-        places = [_places(codes, n) for n in range(ORDER + 1)]
-        before = [np.roll(p, 1) for p in places]
+        orders = (*SHARED_ORDERS, ORDER)
+        places = {n: _places(codes, n) for n in orders}
+        before = {n: np.roll(_places(codes, n - 1), 1) for n in orders}
         likely = np.full(len(codes), 1e-4)
-        for n, table in enumerate(self.shared, 1):
-            likely = table.probability(places[n], before[n - 1], likely)
-        toxic = self.toxic.probability(places[ORDER], before[ORDER - 1], likely)
-        ordinary = self.ordinary.probability(places[ORDER], before[ORDER - 1], likely)
+        for n, table in zip(SHARED_ORDERS, self.shared):
+            likely = table.probability(places[n], before[n], likely)
+        toxic = self.toxic.probability(places[ORDER], before[ORDER], likely)
+        ordinary = self.ordinary.probability(places[ORDER], before[ORDER], likely)
         lengths = np.array([len(w) + ORDER for w in words])
         starts = np.cumsum(lengths) - lengths
         gain = np.log(np.maximum(toxic, 1e-12)) - np.log(np.maximum(ordinary, 1e-12))
@@ -110,17 +116,16 @@ class ToxicityModel:
         return np.add.reduceat(gain, starts)
 
     def probability(self, differences: np.ndarray) -> np.ndarray:
-        bias, whole, span = self.weights
-        return 1 / (1 + np.exp(-np.clip(bias + differences @ np.array([whole, span]), -50, 50)))
+        bias, whole, worst = self.weights
+        return 1 / (1 + np.exp(-np.clip(bias + differences @ np.array([whole, worst]), -50, 50)))
 
 
-def _length_normalised(gains: np.ndarray) -> tuple[float, float]:
-    """Mean difference over the text and over its most toxic run of words."""
-    if not len(gains):
+def _length_normalised(words: list[str], known: dict[str, float]) -> tuple[float, float]:
+    """Mean difference over all words, and over the most toxic different words."""
+    if not words:
         return 0.0, 0.0
-    sums = np.concatenate([[0.0], np.cumsum(gains)])
-    width = min(SPAN_WORDS, len(gains))
-    return sums[-1] / len(gains), float((sums[width:] - sums[:-width]).max()) / SPAN_WORDS
+    worst = nlargest(WORST_WORDS, (known[w] for w in set(words)))
+    return sum([known[w] for w in words]) / len(words), sum(worst) / WORST_WORDS
 
 
 class _Reader:
@@ -140,7 +145,7 @@ class _Reader:
                 new = list(set(words))
             if new:
                 self.known.update(zip(new, self.model.word_differences(new).tolist()))
-            out[i] = _length_normalised(np.array([self.known[w] for w in words]))
+            out[i] = _length_normalised(words, self.known)
         return out
 
 
@@ -157,14 +162,15 @@ def _word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _table(strings: DataFrame, weight: str) -> NgramTable:
     """Tables of ``part`` (a string of characters) by ``weight``; ``strings`` has
     each part once. At most one row per table place reaches the driver."""
-    rows = strings.where(F.col(weight) > 0).withColumn("history", F.expr("left(part, length(part) - 1)"))
-    placed = rows.select(F.col(weight).alias("w"), place_column("part").alias("part"), place_column("history").alias("history"))
+    rows = strings.where(F.col(weight) > 0).select(F.col(weight).alias("w"), "part", F.expr("left(part, length(part) - 1)").alias("history"))
+    placed = rows.select("w", place_column("part").alias("part"), place_column("history").alias("history"))
     size = 1 << TABLE_BITS
     count, total, kinds = np.zeros(size, np.float32), np.zeros(size, np.float32), np.zeros(size, np.float32)
-    by_part = placed.groupBy("part").agg(F.sum("w").alias("w")).toPandas()
-    count[by_part["part"]] = by_part["w"]
-    by_history = placed.groupBy("history").agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("kinds")).toPandas()
-    total[by_history["history"]], kinds[by_history["history"]] = by_history["w"], by_history["kinds"]
+    by_part = placed.groupBy("part").agg(F.sum("w").alias("w")).toArrow()
+    count[by_part["part"].to_numpy()] = by_part["w"].to_numpy()
+    by_history = placed.groupBy("history").agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("kinds")).toArrow()
+    at = by_history["history"].to_numpy()
+    total[at], kinds[at] = by_history["w"].to_numpy(), by_history["kinds"].to_numpy()
     return NgramTable(count, total, kinds)
 
 
@@ -176,25 +182,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     ordinary labels every text gets the same even score.
     """
     checkpoint_root(docs.sparkSession)
+    # The weights are fitted on documents whose own words the models have not counted.
+    counted = F.pmod(F.xxhash64("doc_id"), F.lit(WEIGHT_SHARE)) > 0
     padded = F.concat(F.lit(_START * (ORDER - 1)), "word", F.lit(_END))
     parts = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
     strings = (
-        _word_counts(docs, labels)
+        _word_counts(docs, labels.where(counted))
         .select(F.explode(parts).alias("part"), "toxic", "ordinary")
         .groupBy("part")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         .checkpoint()
     )
     shared = []
-    for n in range(1, ORDER):
+    for n in SHARED_ORDERS:
         # A shorter string counts once for each different character in front of it.
         longer = strings.select(F.expr(f"right(part, {n + 1})").alias("longer")).distinct()
         shorter = longer.groupBy(F.expr(f"right(longer, {n})").alias("part")).agg(F.count(F.lit(1)).alias("w"))
         shared.append(_table(shorter, "w"))
-    model = ToxicityModel(tuple(shared), _table(strings, "toxic"), _table(strings, "ordinary"))
-    sample = labelled_sample(docs, labels, "toxic", max_labelled)
-    rows = sample.select("label", _differences_column(model).alias("d")).select("label", "d.*").toPandas()
-    return ToxicityModel(model.shared, model.toxic, model.ordinary, _fit_weights(rows[["whole", "span"]].to_numpy(), rows["label"].to_numpy()))
+    # Only after a history that toxic texts use can the two classes differ.
+    history = F.expr("left(part, length(part) - 1)")
+    used = strings.where("toxic > 0").select(history.alias("history")).distinct()
+    telling = strings.withColumn("history", history).join(used, "history", "left_semi").checkpoint()
+    model = ToxicityModel(tuple(shared), _table(telling, "toxic"), _table(telling, "ordinary"))
+    sample = labelled_sample(docs, labels.where(~counted), "toxic", max_labelled)
+    rows = sample.select("label", _differences_column(model).alias("d")).select("label", "d.*").toArrow().to_pandas()
+    return ToxicityModel(model.shared, model.toxic, model.ordinary, _fit_weights(rows[["whole", "worst"]].to_numpy(), rows["label"].to_numpy()))
 
 
 def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float, float]:
@@ -211,9 +223,9 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
 
 
 def _differences_column(model: ToxicityModel) -> Column:
-    @F.pandas_udf("whole double, span double")
+    @F.pandas_udf("whole double, worst double")
     def differences(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(_Reader(model).differences(texts), columns=["whole", "span"])
+        return pd.DataFrame(_Reader(model).differences(texts), columns=["whole", "worst"])
 
     return differences("text")
 
