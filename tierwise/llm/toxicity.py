@@ -84,6 +84,17 @@ class NgramTable:
     total: np.ndarray
     kinds: np.ndarray
 
+    def __getstate__(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Only the filled places travel to the tasks."""
+        filled = [(np.flatnonzero(t).astype(np.int32), t) for t in (self.count, self.total, self.kinds)]
+        return [(at, table[at]) for at, table in filled]
+
+    def __setstate__(self, state: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        for name, (at, values) in zip(("count", "total", "kinds"), state):
+            table = np.zeros(1 << TABLE_BITS, np.float32)
+            table[at] = values
+            object.__setattr__(self, name, table)
+
     def probability(self, string: np.ndarray, history: np.ndarray, backoff: np.ndarray) -> np.ndarray:
         total = self.total[history]
         seen = np.maximum(self.count[string] - DISCOUNT, 0) + DISCOUNT * self.kinds[history] * backoff
