@@ -25,8 +25,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.config import Bounds
 from tierwise.llm.quality import labelled_sample
 from tierwise.llm.text import present
+from tierwise.operators.bounded import broadcast_if_bounded
 from tierwise.session import checkpoint_root
 
 # Characters that a class model looks at, and those of the shared models behind it.
@@ -164,6 +166,8 @@ def _word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every different word of the corpus with its uses in toxic and ordinary
     labelled documents."""
     marks = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
+    # Up to a counted size the marks go to the texts; beyond it both are shuffled.
+    marks, _ = broadcast_if_bounded(marks, Bounds().max_broadcast_rows)
     marked = docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id"), "left")
     words = F.explode(F.split(F.lower(present("text")), r"[^\p{L}]+"))
     rows = marked.select(words.alias("word"), (F.col("toxic") == 1).cast("int").alias("t"), (F.col("toxic") == 0).cast("int").alias("o"))
