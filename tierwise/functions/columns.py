@@ -24,8 +24,14 @@ def first_listed(col: str | Column, dtype: DataType) -> Column:
 
 
 def contains_pattern(value: Column, pattern: Column) -> Column:
-    """SQL ``LIKE '%' || pattern || '%'``: ``%`` and ``_`` in the pattern are wildcards."""
-    return F.like(value, F.concat(F.lit("%"), pattern, F.lit("%")))
+    """Whether ``value`` contains ``pattern``, in which ``%`` and ``_`` are wildcards.
+
+    A backslash stands for itself. Patterns without wildcards are searched as plain
+    text, which is much faster than a ``LIKE`` with a different pattern per row.
+    """
+    literal = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
+    wildcard = F.contains(pattern, F.lit("%")) | F.contains(pattern, F.lit("_"))
+    return F.when(wildcard, F.like(value, F.concat(F.lit("%"), literal, F.lit("%")))).otherwise(F.contains(value, pattern))
 
 
 def ratio(numerator: Column, denominator: Column, scale: float | None = None) -> Column:

@@ -226,8 +226,10 @@ def exact_quantiles(
     :func:`global_rank`), then one aggregation picks the values around each
     wanted position. ``rows``, when known, bounds the input size.
     """
-    values = long.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    ranked = global_rank(values, group_cols, [value_col], "_rank", "_size", bounds, method, rows)
+    # Equal values may take any order, so a tie key lets ranges split a common value.
+    tie = F.xxhash64(F.monotonically_increasing_id()).alias("_tie")
+    values = long.where(F.col(value_col).isNotNull()).select(*group_cols, value_col, tie)
+    ranked = global_rank(values, group_cols, [value_col, "_tie"], "_rank", "_size", bounds, method, rows)
     aggs, finals = quantile_columns(value_col, probs)
     extra = extra_aggs or {}
     picked = ranked.groupBy(*group_cols).agg(*[agg.alias(name) for name, agg in extra.items()], *aggs)

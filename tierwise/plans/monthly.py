@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tierwise.config import RULE_KINDS, Bounds, RunConfig
@@ -24,7 +25,11 @@ from tierwise.session import checkpoint_root, describe_jobs
 from tierwise.sources.datasets import StageStore, export_csv, scan_staged, write_month, write_month_counted
 from tierwise.sources.tables import Tables
 
-_MARKER = StructType([StructField("kind", StringType()), StructField("month", StringType()), StructField("rows", LongType())])
+_MARKER = StructType(
+    [StructField("kind", StringType()), StructField("month", StringType()), StructField("rows", LongType()), StructField("inputs", StringType())]
+)
+# Source tables that each rule kind reads.
+_KIND_SOURCES = {"gws": ("labelled_visits",), "kw": ("domain_catalog", "domain_visits"), "ws": ("domain_visits",), "sh": ("host_visits",)}
 
 
 def _months(months: str | Sequence[str]) -> list[str]:
@@ -50,9 +55,16 @@ def _marker_path(store: StageStore, kind: str, month: str) -> str:
     return f"{store.staging}/committed/{kind}/month={month}"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    marker = scan_staged(spark, [path], _MARKER)
-    return marker.limit(1).count() == 1
+def _committed(spark: SparkSession, path: str, inputs: str) -> bool:
+    return not scan_staged(spark, [path], _MARKER).where(F.col("inputs") == inputs).isEmpty()
+
+
+def _inputs(sources: AudienceSources, rules: DataFrame, kind: str, month: str) -> str:
+    """Row counts and summed row hashes of what a kind is built from: its rules and
+    the month's rows of its source tables, in any order."""
+    frames = [rules, *(getattr(sources, name).where(F.col("month") == month) for name in _KIND_SOURCES[kind])]
+    marks = [f.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(f.columns)).cast("decimal(38,0)"))).first() for f in frames]
+    return " ".join(f"{rows}:{hashes or 0}" for rows, hashes in marks)
 
 
 def stage_audience_kinds(
@@ -66,20 +78,22 @@ def stage_audience_kinds(
 ) -> list[str]:
     """Write each rule kind's distinct audience rows of ``month`` to its staging folder.
 
-    A kind whose commit marker exists is reused; any other staged output
-    (missing, or left partial by a stopped run) is rewritten from scratch. The
-    marker is written only after the kind's rows are committed.
+    A kind is reused if its commit marker names the same inputs: rules and source
+    rows as they are now. Any other staged output (missing, left partial by a
+    stopped run, or built before late visits or changed rules) is rewritten from
+    scratch. The marker is written only after the kind's rows are committed.
     """
     ruleset = prepare_rules(rules, month, bounds)
     paths = []
     for kind in kinds:
         path = staged_kind_path(store, kind, month)
         marker = _marker_path(store, kind, month)
-        if not _committed(spark, marker):
+        inputs = _inputs(sources, ruleset.rules(kind), kind, month)
+        if not _committed(spark, marker, inputs):
             rows = kind_hits(sources, ruleset, kind, [month], bounds).select(*AUDIENCE_COLS).distinct()
             rows.write.format(store.fmt).mode("overwrite").save(path)
             count = spark.read.format(store.fmt).schema(AUDIENCE).load(path).count()
-            spark.createDataFrame([(kind, month, count)], _MARKER).coalesce(1).write.mode("overwrite").format(
+            spark.createDataFrame([(kind, month, count, inputs)], _MARKER).coalesce(1).write.mode("overwrite").format(
                 store.fmt
             ).save(marker)
         paths.append(path)

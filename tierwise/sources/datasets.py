@@ -90,9 +90,10 @@ def write_month_counted(
     Only the partitions of months present in ``df`` are replaced (dynamic
     partition overwrite); other months stay as they are. A row whose month is
     not one of ``months`` fails the job before its commit. With no rows, storage
-    is left unchanged and an empty frame is returned; otherwise the written
-    months are returned as read back from storage, with the number of rows
-    written (counted during the write, not by another pass).
+    is left unchanged and an empty frame is returned; otherwise the months that
+    had rows are returned as read back from storage, with the number of rows
+    written (both observed during the write, not by another pass). Several months
+    are first balanced by month, so a month gets a few files, not one per task.
     """
     months = _months(months)
     spark = df.sparkSession
@@ -102,9 +103,11 @@ def write_month_counted(
     checked = df.withColumn(
         "month", F.when(F.col("month").isin(months), F.col("month")).otherwise(F.raise_error(message))
     )
+    if len(months) > 1:
+        checked = checked.hint("rebalance", F.col("month"))
     written = Observation()
     (
-        checked.observe(written, F.count(F.lit(1)).alias("rows"))
+        checked.observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set("month").alias("months"))
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -114,7 +117,7 @@ def write_month_counted(
     rows = int(written.get["rows"])
     if rows == 0:
         return _empty(spark, df.schema), 0
-    return scan_dataset_month(spark, path, months, df.schema, fmt), rows
+    return scan_dataset_month(spark, path, sorted(written.get["months"]), df.schema, fmt), rows
 
 
 def scan_staged(
@@ -162,8 +165,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     The export writes a null as an empty field and an empty string as ``""``.
     A null marker that never occurs in text keeps the two apart on the way back.
+    Text may hold line breaks, so quoted cells are read across lines.
     """
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true").option("nullValue", "\u0000").csv(path)
 
 
 def ingest_table(
@@ -182,7 +186,7 @@ def ingest_table(
     """
     declared = RAW_TABLES[name]
     check_schema(spark.read.format(source_fmt).load(source_path).schema, declared, name)
-    rows = spark.read.format(source_fmt).schema(declared).load(source_path)
+    rows = spark.read.format(source_fmt).schema(declared).load(source_path).hint("rebalance", F.col("month"))
     seen = Observation()
     (
         rows.observe(seen, F.collect_set("month").alias("months"))
