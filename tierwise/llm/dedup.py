@@ -132,9 +132,12 @@ def exact_groups(docs: DataFrame, digest: Digest = text_digest) -> DataFrame:
     after all others. An empty table gives no rows. ``digest`` may be any hash
     of the text: wrong matches are found by comparing the texts.
     """
-    spark = docs.sparkSession
+    return _group(with_locator(docs), digest)
+
+
+def _group(located: DataFrame, digest: Digest) -> DataFrame:
+    spark = located.sparkSession
     checkpoint_root(spark)
-    located = with_locator(docs)
     texts = located.select("place", F.col("row.doc_id").alias("doc_id"), single_spaced("row.text").alias("norm"))
     texts = texts.withColumn("digest", digest(F.col("norm")))
     folder = run_folder(spark, "exact-dedup")
@@ -178,5 +181,6 @@ def exact_groups(docs: DataFrame, digest: Digest = text_digest) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, all columns as they were."""
-    kept = exact_groups(docs).where("kept").select("place")
-    return with_locator(docs).join(kept, "place", "left_semi").select("row.*")
+    located = with_locator(docs)
+    kept = _group(located, text_digest).where("kept").select("place")
+    return located.join(kept, "place", "left_semi").select("row.*")
