@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 # Below this character all Unicode versions in use agree on letters, digits and case.
 _SETTLED = "\u0530"
-_MEMORY_WORDS = 300_000
+_MEMORY_WORDS = 100_000
 # Documents per output batch; bounds the memory of long texts.
 _ROWS = 256
 
@@ -62,7 +62,6 @@ class PairIndexEncoder:
         self._added_pattern = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         split = data["pre_tokenizer"]["pretokenizers"][0]
         self._words = regex.compile(split["pattern"]["Regex"])
-        self.tokens = {i: t for t, i in vocab.items()} | {i: t for t, i in added.items()}
         self._known: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
@@ -143,17 +142,24 @@ class PairIndexEncoder:
             )
             yield np.frombuffer(raw, "<u4")
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens' strings joined by spaces, as the library joins them when the
-        vocabulary has no decoder."""
-        return " ".join([self.tokens[i] for i in ids.tolist()])
-
 
 @lru_cache(maxsize=2)
 def _encoder(spec: str) -> PairIndexEncoder:
     return PairIndexEncoder(spec)
 
 
+@lru_cache(maxsize=2)
+def _token_strings(spec: str) -> dict[int, str]:
+    data = json.loads(spec)
+    return {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data.get("added_tokens", [])}
+
+
+def decode(ids: np.ndarray, tokens: dict[int, str]) -> str:
+    """The tokens' strings joined by spaces, as the library joins them when the
+    vocabulary has no decoder."""
+    return " ".join([tokens[i] for i in ids.tolist()])
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The JSON of a vocabulary file, by default ``word_bpe_49k.json`` in the
     folder that ``TOKENIZER_DIR`` names. Read once, where the job is started."""
@@ -200,8 +206,8 @@ def decode_documents(encoded: DataFrame, vocabulary: str, tokens: str = "tokens"
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def convert(lists: pa.Array) -> pa.Array:
-        decode = _encoder(shared.value).decode
-        return pa.array([decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists], pa.string())
+        tokens = _token_strings(shared.value)
+        return pa.array([decode(x.values.to_numpy(zero_copy_only=False), tokens) if x.is_valid else "" for x in lists], pa.string())
 
     return _replace_column(encoded, tokens, StructField("text", StringType()), convert)
 
