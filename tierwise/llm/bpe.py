@@ -16,20 +16,22 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 # Below this character all Unicode versions in use agree on letters, digits and case.
 _SETTLED = "\u0530"
 _MEMORY_WORDS = 300_000
-# Documents per output batch; bounds the memory of long texts.
-_ROWS = 256
+# Bytes of text or tokens that are converted at a time, besides the last document's.
+_SLICE = 1 << 20
+_DIGESTS = (("n_tokens", LongType()), ("ids_sha256", StringType()), ("decoded_sha256", StringType()))
 
 
 def byte_characters() -> list[str]:
@@ -167,16 +169,27 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of bounded size: a new one begins where the texts or
+    token lists of ``column`` have filled another ``_SLICE`` bytes or tokens."""
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    filled = np.cumsum(length(values).fill_null(0).to_numpy(zero_copy_only=False)) // _SLICE
+    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def _replace_column(df: DataFrame, column: str, new: StructField, convert) -> DataFrame:
-    """``df`` with ``column`` replaced by ``new``, converted in batches of few rows."""
+    """``df`` with ``column`` replaced by ``new``, converted in slices of bounded size."""
     at = df.columns.index(column)
     schema = StructType([*df.schema.fields[:at], new, *df.schema.fields[at + 1 :]])
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(start, _ROWS)
+            for part in _slices(batch, column):
                 columns = [*part.columns]
                 columns[at] = convert(part.column(at))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -214,12 +227,24 @@ def decode_documents(encoded: DataFrame, vocabulary: str, tokens: str = "tokens"
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and SHA-256 digests of each document's tokens (as
-    little-endian unsigned 32-bit numbers) and of their decoded text."""
-    encoded = encode_documents(docs.select("doc_id", "text"), vocabulary)
+    little-endian unsigned 32-bit numbers) and of their decoded text.
 
-    @F.pandas_udf("binary")
-    def packed(tokens):
-        return tokens.map(lambda ids: np.asarray(ids, "<u4").tobytes())
+    Both directions run in one pass, so neither tokens nor decoded texts leave
+    the task's Python worker. A null text counts as empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    schema = StructType([docs.schema["doc_id"], *(StructField(n, t) for n, t in _DIGESTS)])
 
-    hashed = encoded.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(packed("tokens"), 256).alias("ids_sha256"))
-    return decode_documents(hashed, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = _encoder(shared.value), _token_strings(shared.value)
+        for batch in batches:
+            for part in _slices(batch, "text"):
+                counts, encoded, decoded = [], [], []
+                for ids in encoder.encode_batch(part.column("text").to_pylist()):
+                    counts.append(len(ids))
+                    encoded.append(sha256(ids).hexdigest())
+                    decoded.append(sha256(decode(ids, tokens).encode()).hexdigest())
+                columns = [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded), pa.array(decoded)]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
