@@ -15,7 +15,7 @@ import importlib
 
 from tierwise.session import build_session
 
-JOB_MODULES = ("audience", "campaign", "sizing", "tiers", "ingest", "streams")
+JOB_MODULES = ("audience", "campaign", "sizing", "tiers", "ingest", "planning", "streams")
 
 
 def find_job(name: str):

@@ -1,4 +1,8 @@
-"""Tiering, export and validation jobs; all start from the stored monthly run."""
+"""Tiering, export and validation jobs.
+
+Reports on tiers compute them for the month; only those that also need the audience
+store the stages, so that the visits are read once.
+"""
 
 from __future__ import annotations
 
@@ -21,8 +25,9 @@ def _stages(spark: SparkSession, data_dir: str, month: str, traffic_month: str |
     return staged_run(spark, data_dir, month, traffic_month, store_for(spark, purpose, None))
 
 
-def _tiers(spark: SparkSession, data_dir: str, month: str, traffic_month: str | None, purpose: str) -> DataFrame:
-    return _stages(spark, data_dir, month, traffic_month, purpose)["tiers"]
+def _tiers(spark: SparkSession, data_dir: str, month: str, traffic_month: str | None) -> DataFrame:
+    """Tier rows of the month, computed for one report; no stage is stored."""
+    return monthly.tier_month(TableSet(spark, data_dir), month, traffic_month)[1]
 
 
 def monthly_segmentation_run(
@@ -52,7 +57,7 @@ def tier_domains(
 
 def metric_deciles(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Global deciles of six back-test metrics over the month's sized websites."""
-    sized = _stages(spark, data_dir, month, traffic_month, "metric_deciles")["sized"]
+    sized, _ = monthly.tier_month(TableSet(spark, data_dir), month, traffic_month)
     deciles = ranking.metric_deciles(sized, ALL_DECILE_METRICS, RANK_TIE_KEYS)
     return deciles.select(*RANK_TIE_KEYS, *[f"{m}_ntile" for m in ALL_DECILE_METRICS])
 
@@ -62,7 +67,7 @@ def export_tiers_csv(
 ) -> DataFrame:
     """Export the month's tiers as one CSV file with a header, then read it back."""
     store = store_for(spark, "export_tiers_csv", store_root)
-    tiers = _tiers(spark, data_dir, month, traffic_month, "export_tiers_csv")
+    tiers = _tiers(spark, data_dir, month, traffic_month)
     path = f"{store.root}/tiers_csv"
     export_csv(tiers, path, single_file=True)
     return read_csv(spark, path, TIERS)
@@ -70,24 +75,24 @@ def export_tiers_csv(
 
 def tier_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Tier rows per tier."""
-    return report.category_counts(_tiers(spark, data_dir, month, traffic_month, "tier_counts"), ["risk_group"])
+    return report.category_counts(_tiers(spark, data_dir, month, traffic_month), ["risk_group"])
 
 
 def segment_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Tier rows per segment."""
-    return report.category_counts(_tiers(spark, data_dir, month, traffic_month, "segment_counts"), ["segment"])
+    return report.category_counts(_tiers(spark, data_dir, month, traffic_month), ["segment"])
 
 
 def tier_segment_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Tier rows per tier and segment."""
-    tiers = _tiers(spark, data_dir, month, traffic_month, "tier_segment_counts")
+    tiers = _tiers(spark, data_dir, month, traffic_month)
     return report.category_counts(tiers, ["risk_group", "segment"])
 
 
 def tier_changes(spark: SparkSession, data_dir: str, before: str = "202504", after: str = RUN_MONTH) -> DataFrame:
     """Each website's tier in two run months."""
-    a = _tiers(spark, data_dir, before, None, "tier_changes")
-    b = _tiers(spark, data_dir, after, None, "tier_changes")
+    a = _tiers(spark, data_dir, before, None)
+    b = _tiers(spark, data_dir, after, None)
     return report.tier_changes(a, b)
 
 
@@ -123,50 +128,47 @@ def tier_lift(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffi
 
 def describe_metrics(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Summary statistics of every numeric tier column."""
-    stages = _stages(spark, data_dir, month, traffic_month, "describe_metrics")
-    return report.describe_metrics(stages["tiers"], rows=stages["tier_rows"])
+    return report.describe_metrics(_tiers(spark, data_dir, month, traffic_month))
 
 
 def decile_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Range, mean and variance of each metric per decile."""
-    return report.decile_profile(_tiers(spark, data_dir, month, traffic_month, "decile_profile"))
+    return report.decile_profile(_tiers(spark, data_dir, month, traffic_month))
 
 
 def metric_moments(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Mean and variance of four metrics across tiered websites."""
-    return report.metric_moments(_tiers(spark, data_dir, month, traffic_month, "metric_moments"))
+    return report.metric_moments(_tiers(spark, data_dir, month, traffic_month))
 
 
 def group_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Per tier: websites and mean, minimum and maximum of five metrics."""
-    return report.group_profile(_tiers(spark, data_dir, month, traffic_month, "group_profile"), "risk_group")
+    return report.group_profile(_tiers(spark, data_dir, month, traffic_month), "risk_group")
 
 
 def segment_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Per segment: websites and mean, minimum and maximum of five metrics."""
-    return report.group_profile(_tiers(spark, data_dir, month, traffic_month, "segment_profile"), "segment")
+    return report.group_profile(_tiers(spark, data_dir, month, traffic_month), "segment")
 
 
 def box_stats(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Five-number summaries of four metrics per tier."""
-    stages = _stages(spark, data_dir, month, traffic_month, "box_stats")
-    return report.box_stats(stages["tiers"], rows=stages["tier_rows"])
+    return report.box_stats(_tiers(spark, data_dir, month, traffic_month))
 
 
 def metric_distribution(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Equal-width histograms of three rates per segment and tier."""
-    return report.metric_distribution(_tiers(spark, data_dir, month, traffic_month, "metric_distribution"))
+    return report.metric_distribution(_tiers(spark, data_dir, month, traffic_month))
 
 
 def approx_metric_quartiles(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """Approximate quartiles of five metrics, for very large months."""
-    return report.approx_metric_quartiles(_tiers(spark, data_dir, month, traffic_month, "approx_metric_quartiles"))
+    return report.approx_metric_quartiles(_tiers(spark, data_dir, month, traffic_month))
 
 
 def validation_report(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
     """The validation bundle of the month's tiers in long form."""
-    stages = _stages(spark, data_dir, month, traffic_month, "validation_report")
-    return report.report_long_form(report.validation_report(stages["tiers"], rows=stages["tier_rows"]))
+    return report.report_long_form(report.validation_report(_tiers(spark, data_dir, month, traffic_month)))
 
 
 # ---------------------------------------------------------------- reference SQL

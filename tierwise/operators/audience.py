@@ -33,6 +33,8 @@ from tierwise.operators.rules import RuleSet
 from tierwise.sources.tables import Tables, in_months
 
 AUDIENCE_COLS = ["id", "segment", "domainname", "month"]
+# Parts that a rule list too long to broadcast is dealt into.
+RULE_BUCKETS = 64
 HIT_COLS = ["kind", "text", "segment", "id", "domainname", "month"]
 
 
@@ -142,6 +144,20 @@ def audience_by_hostname(
 # ------------------------------------------------------------- rule-table joins
 
 
+def _match_in_buckets(values: DataFrame, rules: DataFrame, column: str, matches) -> DataFrame:
+    """Join distinct ``(column, month)`` values to a very long rule list.
+
+    A pattern gives no key to join on. The rules are dealt into buckets and every
+    value meets each bucket, so a month's comparisons spread over many tasks.
+    """
+    left = values.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(RULE_BUCKETS - 1)))).alias("l")
+    right = rules.withColumn("_bucket", F.pmod(F.xxhash64("text"), F.lit(RULE_BUCKETS)).cast("int")).alias("r")
+    same = (F.col("l.month") == F.col("r.month")) & (F.col("l._bucket") == F.col("r._bucket"))
+    return left.join(right, same & matches(F.col(f"l.{column}"), F.col("r.text"))).select(
+        F.col(f"l.{column}"), F.col("l.month"), "r.text", "r.segment"
+    )
+
+
 def label_hits(labelled_visits: DataFrame, rules: DataFrame, months: Sequence[str], broadcast: bool) -> DataFrame:
     """Labelled visits matched to label rules: ``kind, text, segment, id, domainname, month``.
 
@@ -161,11 +177,8 @@ def label_hits(labelled_visits: DataFrame, rules: DataFrame, months: Sequence[st
             F.broadcast(r), (F.col("v.month") == F.col("r.month")) & contains_pattern(F.col("v.label"), F.col("r.text"))
         )
     else:
-        labels = visits.select("label", "month").distinct().alias("l")
-        matched = labels.join(
-            r, (F.col("l.month") == F.col("r.month")) & contains_pattern(F.col("l.label"), F.col("r.text"))
-        ).select(F.col("l.label").alias("label"), F.col("l.month").alias("month"), "r.text", "r.segment")
-        joined = visits.join(matched.alias("r"), ["label", "month"])
+        matched = _match_in_buckets(visits.select("label", "month").distinct(), rules, "label", contains_pattern)
+        joined = visits.join(matched, ["label", "month"])
         return joined.select(F.lit("gws").alias("kind"), "text", "segment", "id", "domainname", "month")
     return joined.select(
         F.lit("gws").alias("kind"), F.col("r.text"), F.col("r.segment"), F.col("v.id"), F.col("v.domainname"), F.col("v.month")
@@ -179,7 +192,10 @@ def keyword_rule_domains(domain_catalog: DataFrame, rules: DataFrame, months: Se
     de-duplicated, so the shuffle carries matched names, not the catalog.
     """
     catalog = in_months(domain_catalog, months).select("domainname", "month").alias("c")
-    r = (F.broadcast(rules) if broadcast else rules).alias("r")
+    if not broadcast:
+        matched = _match_in_buckets(catalog.distinct(), rules, "domainname", F.contains)
+        return matched.select(F.lit("kw").alias("kind"), "text", "segment", "domainname", "month").distinct()
+    r = F.broadcast(rules).alias("r")
     joined = catalog.join(
         r, (F.col("c.month") == F.col("r.month")) & F.contains(F.col("c.domainname"), F.col("r.text"))
     )

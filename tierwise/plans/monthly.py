@@ -196,6 +196,21 @@ def backtest_months(tables: Tables, months: Sequence[str], config: RunConfig = R
     return backtest_domains(audience, campaign, months, config.cohorts, config.campaign_filter)
 
 
+def tier_month(tables: Tables, month: str, traffic_month: str | None = None, config: RunConfig = RunConfig()) -> tuple[DataFrame, DataFrame]:
+    """Sized and tier rows of ``month`` for a report, without storing the stages.
+
+    Only these two small results are checkpointed, so a report may read them
+    several times without visiting the raw tables again.
+    """
+    traffic_month = traffic_month or previous_month_key(month)
+    tables = tables.scoped([month, traffic_month])
+    backtest = backtest_months(tables, month, config)
+    traffic = require_columns(tables.table("domain_traffic"), DOMAIN_TRAFFIC)
+    checkpoint_root(backtest.sparkSession)
+    sized = size_domains(backtest, traffic, month, traffic_month, config.limits).checkpoint()
+    return sized, tier_domains(sized, config.tier_rules, config.bounds).checkpoint()
+
+
 def tier_months(tables: Tables, months: Sequence[str], config: RunConfig = RunConfig()) -> DataFrame:
     """Tier rows of several run months from one plan over the raw tables.
 
@@ -220,6 +235,7 @@ __all__ = [
     "monthly_segmentation_run",
     "resume_audience_build",
     "stage_audience_kinds",
+    "tier_month",
     "tier_months",
 ]
 

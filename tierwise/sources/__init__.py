@@ -9,9 +9,10 @@ from tierwise.sources.datasets import (
     write_month,
     write_read,
 )
-from tierwise.sources.tables import TableFrames, TableSet, in_months, scan_snapshot, scan_table_month
+from tierwise.sources.tables import CatalogTables, TableFrames, TableSet, in_months, scan_snapshot, scan_table_month
 
 __all__ = [
+    "CatalogTables",
     "StageStore",
     "TableFrames",
     "TableSet",

@@ -136,6 +136,31 @@ class TableFrames:
         return frame.select(*RAW_TABLES[name].fieldNames())
 
 
+class CatalogTables:
+    """Raw tables registered in the session's catalog and read by name.
+
+    ``names`` maps a raw table to its catalog name, plain or with a schema prefix,
+    of a table or a view; a table that it lacks goes by its own name.
+    """
+
+    def __init__(self, spark: SparkSession, names: dict[str, str] | None = None):
+        self.spark = spark
+        self.names = dict(names or {})
+
+    def schema(self, name: str) -> StructType:
+        return RAW_TABLES[name]
+
+    def scoped(self, months: Sequence[str]) -> CatalogTables:
+        """The catalog knows its partitions; the month filters of the plans prune them."""
+        return self
+
+    def table(self, name: str, validate: bool = True) -> DataFrame:
+        frame = self.spark.table(self.names.get(name, name))
+        if validate:
+            check_schema(frame.schema, RAW_TABLES[name], name)
+        return frame.select(*RAW_TABLES[name].fieldNames())
+
+
 def in_months(df: DataFrame, months: str | Sequence[str], month_col: str = "month") -> DataFrame:
     """Rows whose month equals one of ``months`` exactly."""
     months = [months] if isinstance(months, str) else list(months)
@@ -155,4 +180,4 @@ def scan_snapshot(snapshot: DataFrame, month: str) -> DataFrame:
 
 
 # Anything with ``table(name)`` returning a checked raw table.
-Tables = TableSet | TableFrames
+Tables = TableSet | TableFrames | CatalogTables
