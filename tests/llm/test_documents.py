@@ -166,6 +166,10 @@ def test_tokens_equal_the_library(spark, docs, none):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+    encoded = bpe.encode_documents(table, vocabulary)
+    assert all(r.tokens == library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids for r in encoded.collect())
+    for r in bpe.decode_documents(encoded, vocabulary).collect():
+        assert r.text == library.decode(library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, skip_special_tokens=False)
     assert bpe.encode_documents(none, vocabulary).count() == 0
 
 
