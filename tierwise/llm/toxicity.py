@@ -17,8 +17,10 @@ model does not grow with the corpus.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nlargest
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -44,6 +46,8 @@ WEIGHT_SHARE = 5
 _START, _END = "\x02", "\x03"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _MEMORY_WORDS = 300_000
+# Words of texts that are read before their new ones are scored together.
+_WAITING_WORDS = 50_000
 
 
 def _places(codes: np.ndarray, n: int) -> np.ndarray:
@@ -133,12 +137,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(bias + differences @ np.array([whole, worst]), -50, 50)))
 
 
-def _length_normalised(words: list[str], known: dict[str, float]) -> tuple[float, float]:
+def _length_normalised(words: Counter[str], known: dict[str, float]) -> tuple[float, float]:
     """Mean difference over all words, and over the most toxic different words."""
     if not words:
         return 0.0, 0.0
-    worst = nlargest(WORST_WORDS, (known[w] for w in set(words)))
-    return sum([known[w] for w in words]) / len(words), sum(worst) / WORST_WORDS
+    each = [known[w] for w in words]
+    return sum(map(mul, each, words.values())) / words.total(), sum(sorted(each)[-WORST_WORDS:]) / WORST_WORDS
 
 
 class _Reader:
@@ -149,17 +153,26 @@ class _Reader:
         self.known: dict[str, float] = {}
 
     def differences(self, texts: pd.Series) -> np.ndarray:
-        out = np.zeros((len(texts), 2))
-        for i, text in enumerate(texts):
-            words = _LETTERS.findall((text or "").lower())
-            new = list({w for w in words if w not in self.known})
-            if len(self.known) + len(new) > _MEMORY_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            if new:
-                self.known.update(zip(new, self.model.word_differences(new).tolist()))
-            out[i] = _length_normalised(words, self.known)
-        return out
+        out: list[tuple[float, float]] = []
+        waiting: list[Counter[str]] = []
+        held = 0
+        for text in texts:
+            words = Counter(_LETTERS.findall((text or "").lower()))
+            waiting.append(words)
+            held += len(words)
+            if held >= _WAITING_WORDS:
+                out += self._differences(waiting)
+                waiting, held = [], 0
+        out += self._differences(waiting)
+        return np.array(out).reshape(-1, 2)
+
+    def _differences(self, texts: list[Counter[str]]) -> list[tuple[float, float]]:
+        if len(self.known) > _MEMORY_WORDS:
+            self.known.clear()
+        new = list({w for words in texts for w in words if w not in self.known})
+        if new:
+            self.known.update(zip(new, self.model.word_differences(new).tolist()))
+        return [_length_normalised(words, self.known) for words in texts]
 
 
 def _word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -239,8 +252,10 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
 
 def _differences_column(model: ToxicityModel) -> Column:
     @F.pandas_udf("whole double, worst double")
-    def differences(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(_Reader(model).differences(texts), columns=["whole", "worst"])
+    def differences(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        reader = _Reader(model)
+        for texts in batches:
+            yield pd.DataFrame(reader.differences(texts), columns=["whole", "worst"])
 
     return differences("text")
 
@@ -251,7 +266,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     text that both models find equally likely."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.probability(_Reader(model).differences(texts)))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        reader = _Reader(model)
+        for texts in batches:
+            yield pd.Series(model.probability(reader.differences(texts)))
 
     return docs.select("doc_id", score("text").alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
