@@ -16,6 +16,7 @@ from tierwise.operators.backtest import backtest_domains
 from tierwise.operators.rules import load_rules, prepare_rules
 from tierwise.plans import monthly
 from tierwise.schemas import AUDIENCE
+from tierwise.session import checkpoint_root
 from tierwise.sources.datasets import scan_dataset_month, scan_staged, write_month, write_read
 from tierwise.sources.tables import TableSet
 
@@ -177,9 +178,10 @@ def rule_yield(spark: SparkSession, data_dir: str, month: str = RUN_MONTH) -> Da
     tables = TableSet(spark, data_dir)
     rules = tables.table("segment_rules")
     ruleset = prepare_rules(rules, month)
-    sources = ops.AudienceSources.from_tables(tables)
-    hits = ops.rule_hits(sources, ruleset, [month], Bounds(), tagged=True)
-    backtest = backtest_domains(_build(tables, month), tables.table("campaign_responses"), month)
+    checkpoint_root(spark)
+    # Stored once, so that the audience comes from the same scan of the visits.
+    hits = ops.rule_hits(ops.AudienceSources.from_tables(tables), ruleset, [month], Bounds(), tagged=True).distinct().checkpoint()
+    backtest = backtest_domains(ops.merge_audiences(hits), tables.table("campaign_responses"), month)
     return report.rule_yield(hits, rules.where(rules.month == month), backtest, month)
 
 

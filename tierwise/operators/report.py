@@ -19,6 +19,7 @@ from tierwise.operators.audience import keyword_domains
 from tierwise.operators.bounded import broadcast_if_bounded
 from tierwise.operators.campaign import counter_columns, kept_campaign, with_rates
 from tierwise.operators.ranking import exact_quantiles, unpivot_metrics
+from tierwise.session import checkpoint_root
 
 # The four back-test metrics summarised across tiered websites, with short names.
 MOMENT_METRICS = (
@@ -159,19 +160,23 @@ def segment_overlap(audience: DataFrame) -> DataFrame:
     """Distinct visitors shared by each pair of segments of the audience, per month.
 
     Each visitor's segments are gathered into one sorted set (bounded by the
-    number of segments), visitors are counted per set, and only those few set
-    counts are expanded into segment pairs, so no pair is emitted per visitor.
+    number of segments) and visitors are counted per set. Only those few counts
+    are stored and expanded into segment pairs, so the audience is read once and
+    no pair is emitted per visitor. Rows without a visitor only name segments.
     """
-    ids = audience.where(F.col("id").isNotNull()).select("month", "id", "segment").distinct()
-    per_visitor = ids.groupBy("month", "id").agg(F.array_sort(F.collect_set("segment")).alias("segments"))
-    per_set = per_visitor.groupBy("month", "segments").agg(F.count(F.lit(1)).alias("visitors"))
+    checkpoint_root(audience.sparkSession)
+    memberships = audience.select("month", "id", "segment").distinct()
+    per_visitor = memberships.groupBy("month", "id").agg(F.array_sort(F.collect_set("segment")).alias("segments"))
+    per_set = per_visitor.groupBy("month", "segments").agg(F.count("id").alias("visitors")).checkpoint()
     shared = (
         per_set.select("month", "visitors", F.explode(_ordered_pairs(F.col("segments"))).alias("p"))
         .groupBy("month", F.col("p.a").alias("segment_a"), F.col("p.b").alias("segment_b"))
         .agg(F.sum("visitors").alias("shared"))
     )
-    segments = audience.where(F.col("segment").isNotNull()).groupBy("month").agg(
-        F.array_sort(F.collect_set("segment")).alias("segments")
+    segments = (
+        per_set.select("month", F.explode("segments").alias("segment"))
+        .groupBy("month")
+        .agg(F.array_sort(F.collect_set("segment")).alias("segments"))
     )
     all_pairs = segments.select("month", F.explode(_ordered_pairs(F.col("segments"))).alias("p")).select(
         "month", F.col("p.a").alias("segment_a"), F.col("p.b").alias("segment_b")
@@ -186,7 +191,8 @@ def rule_overlap(hits: DataFrame) -> DataFrame:
 
     ``hits`` are tagged rule hits. Each distinct audience row gathers the sorted
     set of rules selecting it (bounded by the number of rules), rows are counted
-    per set, and only those set counts are expanded into rule pairs.
+    per set, and only those set counts are expanded into rule pairs. The result
+    grows with the square of the number of rules that select the same row.
     """
     rule = F.struct(F.col("kind"), F.col("text"))
     rows = hits.select("kind", "text", "segment", "id", "domainname", "month").distinct()
@@ -210,13 +216,15 @@ def rule_drift(hits: DataFrame, months: Sequence[str]) -> DataFrame:
 
     A rule is its ``(kind, text, segment)``; rows are distinct ``(id, domainname)``
     with nulls comparing equal. Pairs where the rule selects nothing in either
-    month are left out.
+    month are left out. The distinct rows are stored once, so the hits are
+    computed once.
     """
+    checkpoint_root(hits.sparkSession)
     rule = ["kind", "text", "segment"]
     listed = set(months)
     pairs = [(m, next_month_key(m)) for m in sorted(listed) if next_month_key(m) in listed]
     pair_table = hits.sparkSession.createDataFrame(pairs, "month_from string, month_to string")
-    rows = hits.select(*rule, "month", "id", "domainname").distinct()
+    rows = hits.select(*rule, "month", "id", "domainname").distinct().checkpoint()
     sizes = rows.groupBy(*rule, "month").agg(F.count(F.lit(1)).alias("n"))
     # One row per listed month pair: a proven bound.
     pair_b = F.broadcast(pair_table)
