@@ -27,6 +27,16 @@ def test_main_text(pages):
     assert html.extract_main_text(pages.where("false")).count() == 0
 
 
+def test_repeated_text_inside_articles_goes(spark):
+    page = "<body><article><h1>Title {i}</h1><p>Story {i}</p><p>Subscribe to our letter</p><div>Story {i} goes on</div></article>"
+    rows = [(i, f"http://three.example/{i}", page.format(i=i)) for i in range(12)]
+    # Twelve copies of one page are no template.
+    rows += [(20 + i, f"http://four.example/{i}", page.format(i=0)) for i in range(12)]
+    got = {r.page_id: r.text for r in html.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(12)] == [f"Title {i}\nStory {i}\nStory {i} goes on" for i in range(12)]
+    assert got[20] == "Title 0\nStory 0\nSubscribe to our letter\nStory 0 goes on"
+
+
 def test_url_rules_and_terms(spark):
     cases = [
         ("http://WWW.Example.NET/en/1?x#y", "www.example.net", "/en/1", "example.net/en/", "allow"),

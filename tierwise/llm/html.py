@@ -1,14 +1,13 @@
 """Main text of web pages by site style trees.
 
-Pages of one host share their templates. Their element trees are merged: per
+Pages of one host share their templates. Their element trees are merged, and per
 branch (the path of tags and class names from the root) the host's pages vote on
-how much its layout and its text differ from page to page. A branch that looks
-and reads the same everywhere has low entropy and carries no article text.
+every text that stands there and on how much its layout differs. A text that most
+pages with the branch repeat has low importance: it belongs to the template and
+goes, wherever it stands. Text that differs from page to page stays.
 
-Markup that names its own purpose is trusted first. Menus, footers, sidebars,
-adverts, forms, scripts, notices and comments are dropped by their tag or class,
-and plain headings and paragraphs inside an ``article`` or ``main`` element stay.
-The style tree decides on the branches in between.
+Menus, footers, sidebars, adverts, forms and comments are also dropped by their tag
+or class.
 """
 
 from __future__ import annotations
@@ -46,7 +45,9 @@ _INLINE = {
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "main", "section", "div", "nav", "aside", "body", "blockquote", "form", "footer", "header"}
 
-_BOILERPLATE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset", "audio", "video", "object", "canvas"}
+_BOILERPLATE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
+# Controls and media, whose inner text is never part of an article.
+_CONTROL_TAGS = {"button", "select", "audio", "video", "object", "canvas"}
 _BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "masthead",
@@ -61,12 +62,14 @@ _REGION_NAMES = {"articlebody", "main"}
 
 @dataclass(frozen=True)
 class StyleConfig:
-    """``threshold``: importance below which a branch is dropped. ``min_pages``:
-    uses of a branch on a host before its entropy is trusted. ``layout_share``:
-    weight of the layout's entropy beside the text's."""
+    """``threshold``: importance below which a text is dropped. ``min_pages``: pages
+    of a host with a branch before its texts are judged; ``min_named_pages``: the
+    same where a tag or class already names boilerplate. ``layout_share``: weight of
+    the layout's entropy beside the text's."""
 
     threshold: float = 0.2
     min_pages: int = 10
+    min_named_pages: int = 3
     layout_share: float = 0.1
 
 
@@ -75,34 +78,40 @@ class _Element:
     tag: str
     branch: str
     dropped: bool = False
-    region: int = 0
-    named: bool = False
+    region: bool = False
+    marks: frozenset[str] = frozenset()
+    linked: bool = False
     layout: list[str] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
 
 
 @dataclass
 class Page:
-    """Text blocks as ``(text, branch, region, open)`` and, per element that holds
-    text, ``(branch, layout, text)``. ``region`` is 2 inside an article, 1 inside a
-    main element. ``open`` blocks are left to the style tree."""
+    """Text blocks as ``(text, branch, region, named)`` and the same texts as
+    ``(branch, layout, text, named)``. ``region``: inside an article or main element.
+    ``named``: inside one, but a tag or class names boilerplate."""
 
-    blocks: list[tuple[str, str, int, bool]]
-    elements: list[tuple[str, str, str]]
+    blocks: list[tuple[str, str, bool, bool]]
+    elements: list[tuple[str, str, str, bool]]
 
 
 def _open_element(parent: _Element, tag: str, attributes: str) -> _Element:
     found = [(a.lower(), (b or c or d).lower()) for a, b, c, d in _NAMES.findall(attributes)]
     names = {w for _, value in found for w in re.split(r"[^a-z]+", value) if w}
     label = ".".join([tag, *sorted(names)])
-    element = _Element(tag, f"{parent.branch}/{label}", parent.dropped, parent.region, parent.named or bool(names))
+    element = _Element(tag, f"{parent.branch}/{label}", parent.dropped, parent.region, parent.marks, parent.linked or tag == "a")
     parent.layout.append(label)
-    if tag == "article" and not names & {"comment", "comments", "reply"}:
-        element.region, element.named = 2, False
-    elif parent.region < 2 and (tag == "main" or any(a in ("role", "itemprop") and value in _REGION_NAMES for a, value in found)):
-        element.region, element.named = max(1, parent.region), False
-    elif tag in _BOILERPLATE_TAGS or (tag == "header" and not parent.region) or (names & _BOILERPLATE_NAMES and not names & _CONTENT_NAMES):
+    marks = set() if names & _CONTENT_NAMES else names & _BOILERPLATE_NAMES
+    if tag in _BOILERPLATE_TAGS:
+        marks = marks | {tag}
+    if tag in _CONTROL_TAGS:
         element.dropped = True
+    elif tag == "article" and not names & {"comment", "comments", "reply"}:
+        element.region = True
+    elif tag == "main" or any(a in ("role", "itemprop") and value in _REGION_NAMES for a, value in found):
+        element.region = True
+    else:
+        element.dropped = parent.dropped or bool(marks) or (tag == "header" and not parent.region)
     return element
 
 
@@ -112,25 +121,32 @@ def read_page(html: str | None) -> Page:
     page = Page([], [])
     stack = [_Element("", "")]
     words: list[str] = []
+    unlinked = False
+
+    def add(piece: str) -> None:
+        nonlocal unlinked
+        words.append(piece)
+        unlinked = unlinked or not (stack[-1].linked or not piece or piece.isspace())
 
     def flush() -> None:
+        nonlocal unlinked
         text = " ".join(unescape("".join(words)).split())
+        only_links, unlinked = not unlinked, False
         words.clear()
         top = next((e for e in reversed(stack) if e.tag not in _INLINE), stack[0])
-        if text and not stack[-1].dropped:
-            page.blocks.append((text, top.branch, top.region, top.named or not top.region))
-            for element in stack:
-                element.text.append(text)
+        if text and not stack[-1].dropped and not (top.marks and only_links):
+            page.blocks.append((text, top.branch, top.region, bool(top.marks)))
+            top.text.append(text)
 
     def close(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
-            if element.text and element.tag not in _INLINE:
-                page.elements.append((element.branch, " ".join(dict.fromkeys(element.layout)), "\n".join(element.text)))
+            layout = " ".join(dict.fromkeys(element.layout))
+            page.elements.extend((element.branch, layout, text, bool(element.marks)) for text in element.text)
 
     at = 0
     for token in _TOKEN.finditer(html):
-        words.append(html[at : token.start()])
+        add(html[at : token.start()])
         at = token.end()
         ending, tag = token[2], (token[3] or "").lower()
         if not tag:
@@ -155,21 +171,27 @@ def read_page(html: str | None) -> Page:
                     break
         if not token[4].rstrip().endswith("/"):
             stack.append(_open_element(stack[-1], tag, token[4]))
-    words.append(html[at:])
+    add(html[at:])
     flush()
     close(0)
     return page
 
 
 def main_text(page: Page, noise: set[int], host: str) -> str:
-    """The blocks of the page's most specific region, less the noisy branches."""
-    region = max((r for _, _, r, _ in page.blocks), default=0)
-    kept = [(text, branch, is_open) for text, branch, r, is_open in page.blocks if r == region]
-    return "\n".join(text for text, branch, is_open in kept if not (is_open and noise and _branch_key(host, branch) in noise))
+    """The page's blocks less those that its host repeats.
+
+    If that leaves nothing of an article, the host has copies of the whole page, and
+    its article stays."""
+    kept = [b for b in page.blocks if not (noise and _text_key(host, b[1], b[0]) in noise)]
+    if not any(region for _, _, region, _ in kept):
+        copied = [b for b in page.blocks if b[2] and not b[3]]
+        kept = copied or kept
+    in_region = any(region for _, _, region, _ in page.blocks)
+    return "\n".join(text for text, _, region, _ in kept if region or not in_region)
 
 
-def _branch_key(host: str, branch: str) -> int:
-    return _hash(f"{host} {branch}")
+def _text_key(host: str, branch: str, text: str) -> int:
+    return _hash(f"{host} {branch} {text}")
 
 
 def _hash(text: str) -> int:
@@ -183,30 +205,42 @@ def _entropy(counts: DataFrame, value: str, out: str) -> DataFrame:
     uses = counts.groupBy("host", "branch", value).agg(F.sum("n").alias("n"))
     sums = uses.groupBy("host", "branch").agg(F.sum("n").alias("uses"), F.sum(F.col("n") * F.log("n")).alias("spread"))
     scaled = F.when(F.col("uses") > 1, 1 - F.col("spread") / F.col("uses") / F.log("uses")).otherwise(1.0)
-    return sums.select("host", "branch", "uses", scaled.alias(out))
+    return sums.select("host", "branch", scaled.alias(out))
+
 
+def noisy_texts(pages: DataFrame, config: StyleConfig = StyleConfig()) -> DataFrame:
+    """Merge the element trees of each host and list its unimportant texts as
+    ``(host, branch, text, importance)``, branches and texts as hashes.
 
-def noisy_branches(pages: DataFrame, config: StyleConfig = StyleConfig()) -> DataFrame:
-    """Merge the element trees of each host and list its unimportant branches as
-    ``(host, branch, importance)``, branches as hashes of host and path."""
+    A text on ``k`` of the ``m`` pages that have its branch has importance
+    ``1 - log(k) / log(m)``: 1 on a single page, 0 on all."""
 
-    @F.pandas_udf("array<struct<branch:bigint, layout:bigint, text:bigint>>")
+    @F.pandas_udf("array<struct<branch:bigint, layout:bigint, text:bigint, named:boolean, first:int>>")
     def elements(hosts: pd.Series, html: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                [{"branch": _branch_key(host, b), "layout": _hash(layout), "text": _hash(text)} for b, layout, text in read_page(page).elements]
-                for host, page in zip(hosts, html)
-            ]
-        )
+        return pd.Series([_page_rows(host, read_page(page)) for host, page in zip(hosts, html)])
 
     rows = pages.select(url_host("url").alias("host"), "html")
     rows = rows.select("host", F.explode(elements("host", "html")).alias("e")).select("host", "e.*")
-    counts = rows.groupBy("host", "branch", "layout", "text").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    both = _entropy(counts, "layout", "layout").join(_entropy(counts, "text", "text").drop("uses"), ["host", "branch"])
-    importance = config.layout_share * F.col("layout") + (1 - config.layout_share) * F.col("text")
-    return both.select("host", "branch", "uses", importance.alias("importance")).where(
-        (F.col("uses") >= config.min_pages) & (F.col("importance") < config.threshold)
-    )
+    counts = rows.groupBy("host", "branch", "layout", "text", "named").agg(F.count(F.lit(1)).alias("n"), F.sum("first").alias("first")).checkpoint()
+    branches = counts.groupBy("host", "branch").agg(F.sum("first").alias("pages"), F.max("named").alias("named"))
+    branches = branches.where(F.col("pages") >= F.when(F.col("named"), config.min_named_pages).otherwise(config.min_pages))
+    branches = branches.join(_entropy(counts, "layout", "layout"), ["host", "branch"])
+    texts = counts.groupBy("host", "branch", "text").agg(F.sum("n").alias("n")).where("n > 1")
+    repeated = F.log("n") / F.log("pages")
+    importance = config.layout_share * F.col("layout") + (1 - config.layout_share) * (1 - repeated)
+    judged = texts.join(branches, ["host", "branch"]).select("host", "branch", "text", importance.alias("importance"))
+    return judged.where(F.col("importance") < config.threshold)
+
+
+def _page_rows(host: str, page: Page) -> list[dict]:
+    """Every different text of a page once; ``first`` is 1 once for each branch."""
+    rows, branches = {}, set()
+    for branch, layout, text, named in page.elements:
+        key = _text_key(host, branch, text)
+        if key not in rows:
+            rows[key] = {"branch": _hash(branch), "layout": _hash(layout), "text": key, "named": named, "first": int(branch not in branches)}
+            branches.add(branch)
+    return [*rows.values()]
 
 
 def _text_column(host: str | Column, html: str | Column, noise: str | Column) -> Column:
@@ -226,7 +260,7 @@ def extract_main_text(pages: DataFrame, config: StyleConfig = StyleConfig()) ->
     extracted. Pages without a host share one style tree.
     """
     checkpoint_root(pages.sparkSession)
-    noise = noisy_branches(pages, config).groupBy(F.col("host").alias("_host")).agg(F.collect_set("branch").alias("_noise")).checkpoint()
+    noise = noisy_texts(pages, config).groupBy(F.col("host").alias("_host")).agg(F.collect_set("text").alias("_noise")).checkpoint()
     noise, _ = broadcast_if_bounded(noise, Bounds().max_broadcast_rows)
     rows = pages.select("page_id", "url", "html").withColumn("_of", url_host("url"))
     joined = rows.join(noise, F.col("_of") == F.col("_host"), "left")
