@@ -37,6 +37,19 @@ def test_repeated_text_inside_articles_goes(spark):
     assert got[20] == "Title 0\nStory 0\nSubscribe to our letter\nStory 0 goes on"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<main><h1>Head</h1><p>Story</p><article>Card</article></main>", "Head\nStory\nCard"),
+        ("<div><p>Story</p></div><article>Card</article><div class=ad>Buy</div>", "Story\nCard"),
+        ('<article><p>One</p><section id="search-algorithms"><p>Two</p></section><aside>Three</aside></article>', "One\nTwo\nThree"),
+        ('<article><p>One</p><div class="related"><a href="/">Other</a></div><div id="comments"><p class="comment">Nice</p></div></article>', "One"),
+    ],
+)
+def test_varying_text_stays_in_every_region(page, text):
+    assert html.main_text(html.read_page(page), set(), "") == text
+
+
 def test_url_rules_and_terms(spark):
     cases = [
         ("http://WWW.Example.NET/en/1?x#y", "www.example.net", "/en/1", "example.net/en/", "allow"),

@@ -4,10 +4,14 @@ Pages of one host share their templates. Their element trees are merged, and per
 branch (the path of tags and class names from the root) the host's pages vote on
 every text that stands there and on how much its layout differs. A text that most
 pages with the branch repeat has low importance: it belongs to the template and
-goes, wherever it stands. Text that differs from page to page stays.
-
-Menus, footers, sidebars, adverts, forms and comments are also dropped by their tag
-or class.
+goes, wherever it stands. Text that differs from page to page stays, whether it is
+inside an ``article`` or ``main`` element or not.
+
+Markup that names its own purpose is a second sign. Outside those elements menus,
+footers, sidebars, adverts, forms and comments are dropped by their tag or class.
+Inside them one such name may be the topic of the text (``id="search-trees"``), so
+it needs a confirmation: the host's pages repeat the text, it is all links, or a
+nested element carries another such name.
 """
 
 from __future__ import annotations
@@ -110,8 +114,11 @@ def _open_element(parent: _Element, tag: str, attributes: str) -> _Element:
         element.region = True
     elif tag == "main" or any(a in ("role", "itemprop") and value in _REGION_NAMES for a, value in found):
         element.region = True
-    else:
-        element.dropped = parent.dropped or bool(marks) or (tag == "header" and not parent.region)
+    elif not parent.region:
+        element.dropped = parent.dropped or bool(marks) or tag == "header"
+    elif marks - parent.marks:
+        element.dropped = parent.dropped or bool(parent.marks)
+        element.marks = parent.marks | marks
     return element
 
 
@@ -186,8 +193,7 @@ def main_text(page: Page, noise: set[int], host: str) -> str:
     if not any(region for _, _, region, _ in kept):
         copied = [b for b in page.blocks if b[2] and not b[3]]
         kept = copied or kept
-    in_region = any(region for _, _, region, _ in page.blocks)
-    return "\n".join(text for text, _, region, _ in kept if region or not in_region)
+    return "\n".join(text for text, *_ in kept)
 
 
 def _text_key(host: str, branch: str, text: str) -> int:
