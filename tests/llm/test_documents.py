@@ -184,6 +184,17 @@ def test_licenses_in_other_spellings(spark, none):
     assert licenses.scan_licenses(none, licenses.known_licenses(spark)).count() == 0
 
 
+def test_full_license_texts_in_any_line_width(spark):
+    texts = dict(reversed(licenses.LICENSE_TEXTS[:-14]))
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "MIT", "ISC"} <= set(texts)
+    mit = texts["MIT"].replace("sublicense", "sublicence")
+    # Paragraphs as one line each, but for lines that name a copyright holder.
+    wide = {name: re.sub(r"(?<=[a-z,]) *\n *(?=[a-z(])", " ", text) for name, text in texts.items()}
+    rows = [(name, "Copyright 2020 Someone\n" + text) for name, text in [*texts.items(), *wide.items()]] + [("MIT", mit)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), licenses.known_licenses(spark))
+    assert sorted((r.doc_id, r.license) for r in found.where("line = 0").collect()) == sorted((name, name) for name, _ in rows)
+
+
 def test_secrets_are_told_from_addresses(spark, none):
     # Credentials and addresses are made up for this test.
     rows = []

@@ -1,9 +1,15 @@
 """Public licence texts and notices whose digests the licence scan looks up.
 
 The wording is what a licensee copies; the scan normalises it, so case,
-punctuation, line breaks and the copyright line do not matter here.
+punctuation, line breaks and the copyright line do not matter here. The long
+licences lie in ``license_files``, one file each, named by the licence.
 """
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 _PERMISSION_NOTICE = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
@@ -46,6 +52,57 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
+_BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{third}
+THIS SOFTWARE IS PROVIDED BY THE {holders} AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE {holder} OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_BSD_THIRD = """
+3. Neither the name of the {owner} nor the names of its contributors may be used
+   to endorse or promote products derived from this software without specific
+   prior written permission.
+"""
+
+
+def _bsd_texts() -> list[tuple[str, str]]:
+    """Both licences with each usual name of the holder, numbered or with bullets,
+    with and without a title."""
+    texts = []
+    for holders, holder in (("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"), ("COPYRIGHT HOLDERS", "COPYRIGHT OWNER"), ("REGENTS", "REGENTS")):
+        texts.append(("BSD-2-Clause", "2", _BSD.format(third="", holders=holders, holder=holder)))
+        for owner in ("copyright holder", "University"):
+            third = _BSD_THIRD.format(owner=owner)
+            texts.append(("BSD-3-Clause", "3", _BSD.format(third=third, holders=holders, holder=holder)))
+    marked = [(name, n, t) for name, n, text in texts for t in (text, re.sub(r"(?m)^\d\.", "*", text))]
+    return [(name, title + text) for name, n, text in marked for title in ("", f"BSD {n}-Clause License\n", f"The BSD {n}-Clause License\n")]
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The licences of ``license_files``, each also without what follows its terms."""
+    texts = []
+    for file in sorted(files(__package__).joinpath("license_files").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8")
+        terms = re.split(r"(END OF TERMS AND CONDITIONS)", text)
+        texts += [(file.name.removesuffix(".txt"), t) for t in dict.fromkeys((text, "".join(terms[:2]), terms[0]))]
+    return texts
+
+
 # (licence, text): whole texts first, then one-line notices.
 LICENSE_TEXTS = (
     ("MIT", _PERMISSION_NOTICE),
@@ -54,6 +111,8 @@ LICENSE_TEXTS = (
     ("ISC", _ISC),
     ("ISC", "ISC License\n" + _ISC),
     ("Apache-2.0", _APACHE_NOTICE),
+    *_bsd_texts(),
+    *_long_texts(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),

@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 from tierwise.llm.license_texts import LICENSE_TEXTS
 from tierwise.llm.text import present
 
-# Spellings that mean the same in a licence, as (pattern, replacement).
+# Spellings that mean the same in a licence, as (pattern, replacement). Compounds become
+# two words, as a line break may part them.
 EQUIVALENT_SPELLINGS = (
     (r"\blicen[cs]e", "license"),
-    (r"\bsub[- ]licen[cs]e", "sublicense"),
+    (r"\bsub[- ]?licen[cs]e", "sub license"),
     (r"\bv(?:er(?:sion|\.)?|\.)? ?(?=\d)", "version "),
-    (r"\bnon[- ]?infringement\b", "noninfringement"),
-    (r"\bnon[- ]?commercial\b", "noncommercial"),
+    (r"\bnon[- ]?infringement\b", "non infringement"),
+    (r"\bnon[- ]?commercial\b", "non commercial"),
     (r"\bmerchantibility\b", "merchantability"),
     (r"\bhttps\b", "http"),
     (r"&", " and "),
 )
-_COPYRIGHT_LINE = r"^\s*(?:copyright\b|\(c\)|©).*$|^\s*all rights reserved\.?\s*$"
+# A line of the terms can begin with the same word or with an item "(c)", depending on where it is broken.
+_TERMS = r"(?!\s+(?:notices?|holders?|owners?|licen[cs]es?|laws?|statements?|interests?|disclaimers?|and|or|on|in|to|under|the|you|representations)\b)"
+_COPYRIGHT_LINE = rf"^\s*(?:copyright\b|\(c\)|©){_TERMS}.*$|^\s*all rights reserved\.?\s*$"
 
 
 def canonical_line(line: Column) -> Column:
