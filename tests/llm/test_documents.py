@@ -208,5 +208,19 @@ def test_secrets_are_told_from_addresses(spark, none):
     assert secrets.scan_secrets(none).count() == 0
 
 
+def test_short_and_digitless_values_of_credentials_are_found(spark):
+    # Credentials are made up for this test.
+    texts = {
+        "password = hunter2": "hunter2", "password: correct-horse-battery": "correct-horse-battery", "the pwd is swordfish": "swordfish",
+        '{"api_key":"abc"}': "abc", "DB_PASSWORD=tiger": "tiger", "plain words = nothing": None,
+    }
+    table = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.value for r in secrets.find_candidates(table).collect()} == {i: v for i, v in enumerate(texts.values()) if v}
+    prose = [(100 + i, f"a secret garden of token words, mail user.{i:02}@mail.example.com", "src") for i in range(40)]
+    more = [(200 + i, f"login password = hunter{i} today", "src") for i in range(40)]
+    found = secrets.scan_secrets(table.union(spark.createDataFrame(prose + more, table.schema))).collect()
+    assert {0, 1, *range(200, 240)} <= {r.doc_id for r in found} and not any(100 <= r.doc_id < 200 for r in found)
+
+
 def test_vocabulary_folder_is_named_by_the_environment():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])

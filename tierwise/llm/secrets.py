@@ -1,7 +1,8 @@
 """Secret scan: candidate strings, then a random forest that removes false positives.
 
-Long words with a digit are candidates: keys and passwords, but also addresses,
-numbers and identifiers. The forest learns from labelled findings to tell them
+Candidates are long words with a digit, and every value that follows a credential's
+name or is assigned to one, of any length: keys and passwords, but also addresses,
+numbers, identifiers and plain prose. The forest learns from labelled findings to tell them
 apart by length, changes between kinds of characters, how much of a candidate is
 made of dictionary words, where the document comes from and the words around.
 Only DataFrame operations and Spark's own forest are used.
@@ -20,11 +21,18 @@ from pyspark.sql import functions as F
 from tierwise.llm.text import SPACE_CLASS, present
 from tierwise.session import checkpoint_root
 
-# A candidate is a word of at least this many characters with a digit in it.
+# Without a credential's name before it, a candidate is a word of at least this many
+# characters with a digit in it.
 MIN_LENGTH = 12
-_KEY = r"^[A-Za-z_.-]+[=:]"
 _EDGES = r"^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$"
 _CREDENTIAL_WORDS = r"(?i)passw|pwd|secret|token|api.?key|access.?key|auth|bearer|credential"
+# A credential's name with its value in the same word, as in {"password":"x"}.
+_NAMED_KEY = rf"""^[^A-Za-z0-9]*[\w.-]*(?:{_CREDENTIAL_WORDS})[\w.-]*["']?[=:]+>?"""
+_KEY = rf"^[A-Za-z_.-]+[=:]|{_NAMED_KEY}"
+# A word that ends with a credential's name, and words that may link it to its value.
+_NAME = rf"""(?:{_CREDENTIAL_WORDS})[\w.-]*["'`]?[=:]*>?$"""
+_ASSIGNED = rf"""(?:{_CREDENTIAL_WORDS})[\w.-]*["'`]?\s*(?:[=:]+>?|\sis|\swas)\s*$"""
+_LINK = r"(?i)^(?:[=:]+>?|is|was|are)$"
 _TEST_PATHS = r"(?i)test|example|sample|fixture|mock|doc"
 # A dictionary word is used at least this often in the corpus.
 DICTIONARY_USES = 20
@@ -41,11 +49,15 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     next word). A null text has none."""
     words = docs.select("doc_id", F.col(path).alias("path"), F.split(present("text"), SPACE_CLASS + "+").alias("words"))
     each = words.select("doc_id", "path", "words", F.posexplode_outer("words").alias("at", "word"))
-    found = each.where((F.length("word") >= MIN_LENGTH) & F.col("word").rlike("[0-9]"))
+    last, before_last = (F.coalesce(F.get("words", F.col("at") - n), F.lit("")) for n in (1, 2))
+    named = last.rlike(_NAME) | (last.rlike(_LINK) & before_last.rlike(_NAME)) | F.col("word").rlike(_NAMED_KEY)
+    long = (F.length("word") >= MIN_LENGTH) & F.col("word").rlike("[0-9]")
+    found = each.where(long | (named & ~F.col("word").rlike(_LINK)))
     two = F.slice("words", F.greatest(F.col("at") - 1, F.lit(1)), F.least(F.col("at"), F.lit(2)))
     value = F.regexp_replace(F.regexp_replace("word", _KEY, ""), _EDGES, "")
     before = F.concat_ws(" ", two, F.regexp_extract("word", _KEY, 0))
-    return found.select("doc_id", "path", before.alias("before"), value.alias("value"), F.get("words", F.col("at") + 1).alias("after"))
+    found = found.select("doc_id", "path", before.alias("before"), value.alias("value"), F.get("words", F.col("at") + 1).alias("after"))
+    return found.where("value <> ''")
 
 
 def corpus_dictionary(docs: DataFrame, min_uses: int = DICTIONARY_USES) -> DataFrame:
@@ -77,16 +89,20 @@ def describe_candidates(candidates: DataFrame, dictionary: DataFrame) -> DataFra
 
 
 def label_by_format(candidates: DataFrame) -> DataFrame:
-    """Labelled findings for a corpus that no one has reviewed yet.
+    """Labelled findings for a corpus that no one has reviewed yet; ``candidates`` are
+    described.
 
-    1 for values in a published key format or given to a credential's name, 0 for
-    e-mail and network addresses and plain numbers; the rest is left out.
+    1 for values in a published key format or assigned to a credential's name, 0 for
+    e-mail and network addresses, plain numbers, and dictionary words that only
+    follow such a name; the rest is left out.
     """
     value, named = F.col("value"), F.col("before").rlike(_CREDENTIAL_WORDS)
     formats = (r"^AKIA[0-9A-Z]{16}$", r"^gh[pousr]_[A-Za-z0-9]{36}$", r"^xox[abprs]-[A-Za-z0-9-]{10,}$")
     secret = reduce(lambda a, b: a | b, [value.rlike(p) for p in formats]) | (named & value.rlike(r"^[0-9a-fA-F]{16,}$"))
+    assigned = F.col("before").rlike(_ASSIGNED)
     harmless = value.rlike(r"@[\w.-]+\.\w+$") | value.rlike(r"^[0-9]+(\.[0-9]+){3}$") | (~named & value.rlike(r"^[0-9-]+$"))
-    return candidates.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+    harmless = harmless | (~assigned & value.rlike(r"^\p{L}+$") & (F.col("dictionary_share") == 1))
+    return candidates.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0).when(assigned, 1.0)).where("label is not null")
 
 
 def _assembler() -> VectorAssembler:
