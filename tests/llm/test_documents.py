@@ -117,6 +117,15 @@ def test_mix_meets_its_targets(spark, docs, none):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_small_source_of_short_documents_meets_its_target(spark):
+    big = spark.range(200).select("id", F.repeat(F.lit("w "), 20_000).alias("text"), F.lit("big").alias("source"))
+    small = spark.range(1000, 1100).select("id", F.lit("w").alias("text"), F.lit("small").alias("source"))
+    docs = big.union(small).withColumnRenamed("id", "doc_id")
+    weights = spark.createDataFrame([("big", 1.0), ("small", 1000.0)], "source string, weight double")
+    assert mixing.plan_mix(docs, weights)[0].where("source = 'small'").agg(F.sum("taken")).first()[0] == 300
+    assert mixing.mix_documents(docs, weights).where("source = 'small'").count() == 300
+
+
 def test_text_statistics_by_hand():
     text = "a b c d e\na b c d e\n\n# |"
     assert quality.text_statistics(text)[:5] == (12, 12, 2, 1, 10)

@@ -7,13 +7,12 @@ source's documents lie end to end in a seeded order, and its quota is filled
 from the start of that order, beginning again when it is used up. Reruns with
 the same seed take the same words. Only DataFrame operations are used.
 
-A shard holds a bounded piece of even the largest source, so no task sorts a
-whole source.
+Each source has shards by its own size: a small one stays whole, so its pieces are
+never smaller than a block, and no task sorts the whole of a large one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -92,18 +91,23 @@ def _order(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id"))
 
 
-def _shard(seed: int, shards: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id")), F.lit(shards))
+def _place(rows: DataFrame, shards: DataFrame, seed: int) -> DataFrame:
+    """Add ``shard`` and ``order`` to rows with ``doc_id`` and ``source``; ``shards`` has the
+    number of shards of each source."""
+    counts, _ = broadcast_if_bounded(shards.select(F.col("source").alias("_source"), F.col("shards").alias("_shards")), Bounds().max_broadcast_rows)
+    joined = rows.join(counts, rows["source"].eqNullSafe(counts["_source"]))
+    shard = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("doc_id")), F.col("_shards"))
+    return joined.withColumns({"shard": shard, "order": _order(seed)}).drop("_source", "_shards")
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame | None = None, config: MixConfig = MixConfig()) -> tuple[DataFrame, int]:
+def plan_mix(docs: DataFrame, weights: DataFrame | None = None, config: MixConfig = MixConfig()) -> tuple[DataFrame, DataFrame]:
     """Decide how many words of every document the mix takes.
 
     ``weights`` has ``source`` and ``weight``; without it the weights are 1, 2, 3,
     repeating by source name. Returns one row per document with ``doc_id``,
     ``source``, ``size``, ``source_size``, ``target`` (its source's), ``taken``
     (repeats counted, at most ``max_repeats`` times ``size``), ``shard`` and
-    ``order``, and the number of shards. A null text has size 0 and nothing is
+    ``order``, and a table of each ``source`` with its number of ``shards``. A null text has size 0 and nothing is
     taken; a null source is a source of its own; a source that ``weights`` lacks
     has weight 0. Rows that repeat an id are taken one after the other.
     """
@@ -116,13 +120,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, config: MixConfi
         given = weights.select(F.col("source").alias("_source"), F.col("weight").cast("double").alias("weight"))
         sources = sources.join(given, sources["source"].eqNullSafe(given["_source"]), "left").drop("_source").fillna(0.0, ["weight"])
     total = sources.agg(F.sum("source_size")).first()[0] or 0
-    # Shards grow in number and in size with the root of the corpus.
-    shards = max(1, math.ceil(math.sqrt(total / 10_000)))
+    # Shards grow in number and in size with the root of their source.
+    sources = sources.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("source_size") / 10_000))).cast("long"))
 
     targets = source_targets(sources, config.max_repeats).withColumn("_blocks", F.lit(round(total / config.block_words)))
     quotas = apportion(targets, [], "source", "target", "_blocks", "blocks").drop("_blocks").checkpoint()
 
-    placed = sizes.withColumns({"shard": _shard(config.seed, shards), "order": _order(config.seed)})
+    shards = quotas.select("source", "shards")
+    placed = _place(sizes, shards, config.seed)
     cells = placed.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
     q = quotas.withColumnRenamed("source", "_source")
     small, _ = broadcast_if_bounded(q, Bounds().max_broadcast_rows)
@@ -161,9 +166,9 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None, config: Mix
     )
     small, _ = broadcast_if_bounded(cuts.checkpoint(), Bounds().max_broadcast_rows)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "source", "doc_id", present("text").rlike(WORD).alias("_any"))
-    rows = rows.withColumns({"_in": _shard(config.seed, shards), "_order": _order(config.seed)})
-    on = rows["source"].eqNullSafe(small["_source"]) & (rows["_in"] == small["_shard"])
-    more = (F.col("_most.times") > F.col("_least")) & (F.col("_order") <= F.col("_most.order"))
+    rows = _place(rows, shards, config.seed)
+    on = rows["source"].eqNullSafe(small["_source"]) & (rows["shard"] == small["_shard"])
+    more = (F.col("_most.times") > F.col("_least")) & (F.col("order") <= F.col("_most.order"))
     n = F.when(more, F.col("_most.times")).otherwise(F.col("_least"))
     chosen = rows.where("_any").join(small, on).withColumn("_n", n.cast("int")).where("_n > 0")
     return chosen.select("row", F.explode(F.array_repeat(F.lit(0), F.col("_n")))).select("row.*")
