@@ -182,6 +182,13 @@ def test_tokens_equal_the_library(spark, docs, none):
     assert bpe.encode_documents(none, vocabulary).count() == 0
 
 
+def test_encoded_documents_carry_the_digest_of_their_decoded_text(spark, docs):
+    import corpus_pipeline
+
+    expected = sorted((r.doc_id, r.n_tokens, r.decoded_sha256) for r in bpe.token_digests(docs, bpe.read_vocabulary()).collect())
+    assert sorted((r.doc_id, r.n_tokens, r.decoded_sha256) for r in corpus_pipeline.encode(spark, docs, "").collect()) == expected
+
+
 def test_licenses_in_other_spellings(spark, none):
     rows = [
         (1, "Copyright (c) 2020 Someone\n\n" + licenses.LICENSE_TEXTS[0][1].upper().replace(",", "")),
