@@ -1,7 +1,7 @@
 """The text operators applied to whole tables: ``job(spark, data_dir)``.
 
-``data_dir`` holds ``documents.parquet``, ``pages.parquet`` and ``labels.parquet``,
-each a file or a folder, on any storage that Spark can read.
+``data_dir`` holds ``documents.parquet``, ``pages.parquet``, ``labels.parquet`` and
+``benchmark.parquet``, each a file or a folder, on any storage that Spark can read.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import bpe, dedup, html, licenses, mixing, quality, secrets, simhash, toxicity, urls
+from tierwise.llm import bpe, dedup, html, licenses, mixing, quality, search, secrets, simhash, toxicity, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of every document and whether its row stays."""
     groups = dedup.exact_groups(_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def rank_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
