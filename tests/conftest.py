@@ -8,7 +8,7 @@ from tierwise.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4"})
+    session = build_session("local[4]", **{"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tierwise-tables-"), "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine, so a local checkpoint folder is shared by every task.
     if not session.sparkContext.getCheckpointDir():

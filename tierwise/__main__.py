@@ -3,9 +3,11 @@
     python -m tierwise run --tables DIR --store DIR --month 202505
     python -m tierwise backfill --tables DIR --store DIR --months 202501 202502
     python -m tierwise job tier_counts --tables DIR --out DIR
+    python -m tierwise job tier_counts --tables DIR --stored DIR --out DIR
 
 ``--tables`` holds the raw tables (``{name}.parquet`` files, or folders with
-``--suffix ''``). ``job`` writes the job's rows to ``--out`` as parquet.
+``--suffix ''``). ``job`` writes the job's rows to ``--out`` as parquet; with ``--stored``
+a tier report reads what earlier runs stored in that folder instead of the raw tables.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import importlib
 
 from tierwise.session import build_session
 
-JOB_MODULES = ("audience", "campaign", "sizing", "tiers", "ingest", "planning", "streams")
+JOB_MODULES = ("audience", "campaign", "sizing", "tiers", "ingest", "planning", "stored", "streams")
 
 
 def find_job(name: str):
@@ -44,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     backfill.add_argument("--months", nargs="+", required=True)
     job.add_argument("name")
     job.add_argument("--out", required=True)
+    job.add_argument("--stored", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -59,7 +62,8 @@ def main(argv: list[str] | None = None) -> None:
         rows = backfill_audience(tables, args.months, StageStore(args.store))
         print(f"stored audience of {len(args.months)} months: {rows.count()} rows")
     else:
-        find_job(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        stored = {"stored": StageStore(args.stored)} if args.stored else {}
+        find_job(args.name)(spark, args.tables, **stored).write.mode("overwrite").parquet(args.out)
         print(f"wrote {args.name} to {args.out}")
 
 

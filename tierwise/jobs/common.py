@@ -9,6 +9,7 @@ from tierwise.functions.columns import previous_month_key
 from tierwise.plans.monthly import monthly_run_counted
 from tierwise.session import run_folder
 from tierwise.sources.datasets import StageStore, scan_dataset_month
+from tierwise.sources.stage_tables import StageTables
 from tierwise.sources.tables import TableSet
 from tierwise.schemas import AUDIENCE, BACKTEST, SIZED
 
@@ -17,6 +18,9 @@ RUN_MONTH = "202505"
 # Months of the audit jobs that look across the whole loaded range.
 AUDIT_MONTHS = ("202501", "202502", "202503", "202504", "202505", "202506")
 
+# A run whose stages are stored in a folder or in catalog tables.
+Stored = StageStore | StageTables
+
 
 def traffic_month_of(month: str, traffic_month: str | None) -> str:
     return traffic_month or previous_month_key(month)

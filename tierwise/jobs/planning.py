@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.config import TIER_METRICS
 from tierwise.jobs.common import AUDIT_MONTHS, RUN_MONTH, staged_run, store_for
 from tierwise.jobs.pipeline_sql import audience_ctes, rate_columns, tier_ctes, visitor_totals_cte, with_ctes
 from tierwise.operators import planning as ops
+from tierwise.operators import summaries
 from tierwise.operators.audience import AudienceSources
 from tierwise.plans import monthly
+from tierwise.sources.datasets import write_month
 from tierwise.sources.tables import TableSet
 
 
@@ -48,6 +53,32 @@ def segment_reach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.segment_reach_trend(audience, rules, months)
 
 
+def segment_lookalikes(spark: SparkSession, data_dir: str, month: str = RUN_MONTH) -> DataFrame:
+    """Which segment each website without a rule would suit, by its visitors."""
+    tables = TableSet(spark, data_dir)
+    audience = monthly.build_audience(AudienceSources.from_tables(tables), tables.table("segment_rules"), month)
+    return ops.segment_lookalikes(audience, tables.table("domain_visits"), month)
+
+
+def segment_reach_ranges(
+    spark: SparkSession, data_dir: str, months: Sequence[str] = AUDIT_MONTHS, store_root: str | None = None
+) -> DataFrame:
+    """Estimated visitors of each segment over every range of months, from one stored summary a month."""
+    tables = TableSet(spark, data_dir)
+    audience = monthly.build_audience(AudienceSources.from_tables(tables), tables.table("segment_rules"), months)
+    folder = f"{store_for(spark, 'segment_reach_ranges', store_root).root}/reach_summaries"
+    return summaries.reach_of_ranges(write_month(summaries.reach_summaries(audience), folder, months), summaries.month_ranges(months))
+
+
+def tier_metric_ranges(
+    spark: SparkSession, data_dir: str, months: Sequence[str] = AUDIT_MONTHS[1:], store_root: str | None = None
+) -> DataFrame:
+    """Estimated quartiles of the tier metrics over every range of run months, from one stored summary a month."""
+    tiers = monthly.tier_months(TableSet(spark, data_dir), months)
+    folder = f"{store_for(spark, 'tier_metric_ranges', store_root).root}/metric_summaries"
+    return summaries.quartiles_of_ranges(write_month(summaries.metric_summaries(tiers, TIER_METRICS), folder, months), summaries.month_ranges(months))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return for their default arguments.
 
@@ -125,3 +156,14 @@ SELECT segment, month, rules, visitors, previous_visitors, visitors - previous_v
        (visitors - previous_visitors) / NULLIF(previous_visitors, 0) AS change_rate,
        COALESCE(rules > 0 AND previous_visitors > 0 AND visitors = 0, FALSE) AS stopped
 FROM compared"""
+
+SEGMENT_LOOKALIKES_SQL = with_ctes(audience_ctes([_M])) + f"""
+, visits AS (SELECT DISTINCT id, domainname FROM domain_visits WHERE month = '{_M}' AND id IS NOT NULL AND domainname IS NOT NULL),
+member_ids AS (SELECT DISTINCT segment, id FROM audience WHERE id IN (SELECT id FROM visits)),
+members AS (SELECT segment, COUNT(*) AS members FROM member_ids GROUP BY segment),
+candidates AS (SELECT * FROM visits WHERE domainname NOT IN (SELECT domainname FROM audience WHERE domainname IS NOT NULL)),
+sizes AS (SELECT domainname, COUNT(*) AS visitors FROM candidates GROUP BY domainname),
+overlap AS (SELECT domainname, segment, COUNT(*) AS shared FROM candidates JOIN member_ids USING (id) GROUP BY domainname, segment)
+SELECT domainname, segment, visitors, members, shared,
+       (shared / visitors) / (members / (SELECT COUNT(DISTINCT id) FROM visits)) AS lift, '{_M}' AS month
+FROM overlap JOIN sizes USING (domainname) JOIN members USING (segment)"""

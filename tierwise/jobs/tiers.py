@@ -1,7 +1,8 @@
 """Tiering, export and validation jobs.
 
-Reports on tiers compute them for the month; only those that also need the audience
-store the stages, so that the visits are read once.
+Every report takes ``stored``, a run that is already in a folder or in catalog tables,
+and then reads only its stored rows. Without it the month is tiered for the report; only
+reports that also need the audience store the stages, so that the visits are read once.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.config import ALL_DECILE_METRICS, RANK_TIE_KEYS, RunConfig, product_cohorts
-from tierwise.jobs.common import RUN_MONTH, staged_run, store_for, traffic_month_of
+from tierwise.jobs.common import RUN_MONTH, Stored, staged_run, store_for, traffic_month_of
 from tierwise.operators import ranking, report
 from tierwise.operators.campaign import campaign_cohort_totals, visitor_totals
 from tierwise.plans import monthly
@@ -21,12 +22,18 @@ from tierwise.functions.columns import next_month_key, previous_month_key
 from tierwise.jobs.pipeline_sql import audience_ctes, sized_ctes, tier_ctes, visitor_totals_cte, with_ctes
 
 
-def _stages(spark: SparkSession, data_dir: str, month: str, traffic_month: str | None, purpose: str) -> dict[str, DataFrame]:
+def _stages(
+    spark: SparkSession, data_dir: str, month: str, traffic_month: str | None, purpose: str, stored: Stored | None
+) -> dict[str, DataFrame]:
+    if stored is not None:
+        return {stage: stored.read(spark, stage, month) for stage in ("audience", "tiers")}
     return staged_run(spark, data_dir, month, traffic_month, store_for(spark, purpose, None))
 
 
-def _tiers(spark: SparkSession, data_dir: str, month: str, traffic_month: str | None) -> DataFrame:
-    """Tier rows of the month, computed for one report; no stage is stored."""
+def _tiers(spark: SparkSession, data_dir: str, month: str, traffic_month: str | None, stored: Stored | None) -> DataFrame:
+    """Tier rows of the month: stored ones, or else computed for one report."""
+    if stored is not None:
+        return stored.read(spark, "tiers", month)
     return monthly.tier_month(TableSet(spark, data_dir), month, traffic_month)[1]
 
 
@@ -63,62 +70,65 @@ def metric_deciles(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, t
 
 
 def export_tiers_csv(
-    spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, store_root: str | None = None
+    spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, store_root: str | None = None, stored: Stored | None = None
 ) -> DataFrame:
     """Export the month's tiers as one CSV file with a header, then read it back."""
     store = store_for(spark, "export_tiers_csv", store_root)
-    tiers = _tiers(spark, data_dir, month, traffic_month)
+    tiers = _tiers(spark, data_dir, month, traffic_month, stored)
     path = f"{store.root}/tiers_csv"
     export_csv(tiers, path, single_file=True)
     return read_csv(spark, path, TIERS)
 
 
-def tier_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def tier_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Tier rows per tier."""
-    return report.category_counts(_tiers(spark, data_dir, month, traffic_month), ["risk_group"])
+    return report.category_counts(_tiers(spark, data_dir, month, traffic_month, stored), ["risk_group"])
 
 
-def segment_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def segment_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Tier rows per segment."""
-    return report.category_counts(_tiers(spark, data_dir, month, traffic_month), ["segment"])
+    return report.category_counts(_tiers(spark, data_dir, month, traffic_month, stored), ["segment"])
 
 
-def tier_segment_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def tier_segment_counts(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Tier rows per tier and segment."""
-    tiers = _tiers(spark, data_dir, month, traffic_month)
+    tiers = _tiers(spark, data_dir, month, traffic_month, stored)
     return report.category_counts(tiers, ["risk_group", "segment"])
 
 
-def tier_changes(spark: SparkSession, data_dir: str, before: str = "202504", after: str = RUN_MONTH) -> DataFrame:
+def tier_changes(spark: SparkSession, data_dir: str, before: str = "202504", after: str = RUN_MONTH, stored: Stored | None = None) -> DataFrame:
     """Each website's tier in two run months."""
-    a = _tiers(spark, data_dir, before, None)
-    b = _tiers(spark, data_dir, after, None)
+    a = _tiers(spark, data_dir, before, None, stored)
+    b = _tiers(spark, data_dir, after, None, stored)
     return report.tier_changes(a, b)
 
 
-def high_tier_audience(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def high_tier_audience(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Audience visitors of the month's high-tier websites."""
-    stages = _stages(spark, data_dir, month, traffic_month, "high_tier_audience")
+    stages = _stages(spark, data_dir, month, traffic_month, "high_tier_audience", stored)
     return report.high_tier_audience(stages["audience"], stages["tiers"], month)
 
 
-def tier_audience_sizes(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def tier_audience_sizes(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Distinct targetable visitors and websites per tier and segment of the month."""
-    stages = _stages(spark, data_dir, month, traffic_month, "tier_audience_sizes")
+    stages = _stages(spark, data_dir, month, traffic_month, "tier_audience_sizes", stored)
     return report.tier_audience_sizes(stages["audience"], stages["tiers"], month)
 
 
 def tier_stability(
-    spark: SparkSession, data_dir: str, months: tuple[str, ...] = ("202502", "202503", "202504", "202505", "202506")
+    spark: SparkSession,
+    data_dir: str,
+    months: tuple[str, ...] = ("202502", "202503", "202504", "202505", "202506"),
+    stored: Stored | None = None,
 ) -> DataFrame:
     """Share of each tier's websites that keep their tier the next run month."""
-    tiered = monthly.tier_months(TableSet(spark, data_dir), months, RunConfig())
+    tiered = stored.read(spark, "tiers", months) if stored else monthly.tier_months(TableSet(spark, data_dir), months, RunConfig())
     return report.tier_stability(tiered, months)
 
 
-def tier_lift(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def tier_lift(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Each tier's funnel rates over its distinct visitors against the month's campaign baseline."""
-    stages = _stages(spark, data_dir, month, traffic_month, "tier_lift")
+    stages = _stages(spark, data_dir, month, traffic_month, "tier_lift", stored)
     campaign = TableSet(spark, data_dir).table("campaign_responses")
     cohorts = product_cohorts()
     baseline = campaign_cohort_totals(campaign.where(F.col("month") == month), cohorts).where(F.col("cohort") == "all")
@@ -126,49 +136,49 @@ def tier_lift(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffi
     return report.tier_lift(stages["audience"], stages["tiers"], totals, baseline, month)
 
 
-def describe_metrics(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def describe_metrics(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Summary statistics of every numeric tier column."""
-    return report.describe_metrics(_tiers(spark, data_dir, month, traffic_month))
+    return report.describe_metrics(_tiers(spark, data_dir, month, traffic_month, stored))
 
 
-def decile_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def decile_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Range, mean and variance of each metric per decile."""
-    return report.decile_profile(_tiers(spark, data_dir, month, traffic_month))
+    return report.decile_profile(_tiers(spark, data_dir, month, traffic_month, stored))
 
 
-def metric_moments(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def metric_moments(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Mean and variance of four metrics across tiered websites."""
-    return report.metric_moments(_tiers(spark, data_dir, month, traffic_month))
+    return report.metric_moments(_tiers(spark, data_dir, month, traffic_month, stored))
 
 
-def group_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def group_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Per tier: websites and mean, minimum and maximum of five metrics."""
-    return report.group_profile(_tiers(spark, data_dir, month, traffic_month), "risk_group")
+    return report.group_profile(_tiers(spark, data_dir, month, traffic_month, stored), "risk_group")
 
 
-def segment_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def segment_profile(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Per segment: websites and mean, minimum and maximum of five metrics."""
-    return report.group_profile(_tiers(spark, data_dir, month, traffic_month), "segment")
+    return report.group_profile(_tiers(spark, data_dir, month, traffic_month, stored), "segment")
 
 
-def box_stats(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def box_stats(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Five-number summaries of four metrics per tier."""
-    return report.box_stats(_tiers(spark, data_dir, month, traffic_month))
+    return report.box_stats(_tiers(spark, data_dir, month, traffic_month, stored))
 
 
-def metric_distribution(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def metric_distribution(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Equal-width histograms of three rates per segment and tier."""
-    return report.metric_distribution(_tiers(spark, data_dir, month, traffic_month))
+    return report.metric_distribution(_tiers(spark, data_dir, month, traffic_month, stored))
 
 
-def approx_metric_quartiles(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def approx_metric_quartiles(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """Approximate quartiles of five metrics, for very large months."""
-    return report.approx_metric_quartiles(_tiers(spark, data_dir, month, traffic_month))
+    return report.approx_metric_quartiles(_tiers(spark, data_dir, month, traffic_month, stored))
 
 
-def validation_report(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None) -> DataFrame:
+def validation_report(spark: SparkSession, data_dir: str, month: str = RUN_MONTH, traffic_month: str | None = None, stored: Stored | None = None) -> DataFrame:
     """The validation bundle of the month's tiers in long form."""
-    return report.report_long_form(report.validation_report(_tiers(spark, data_dir, month, traffic_month)))
+    return report.report_long_form(report.validation_report(_tiers(spark, data_dir, month, traffic_month, stored)))
 
 
 # ---------------------------------------------------------------- reference SQL

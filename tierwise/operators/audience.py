@@ -23,18 +23,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.config import Bounds
 from tierwise.functions.columns import contains_pattern, first_listed
 from tierwise.operators.bounded import broadcast_if_bounded
 from tierwise.operators.rules import RuleSet
+from tierwise.session import checkpoint_root
 from tierwise.sources.tables import Tables, in_months
 
 AUDIENCE_COLS = ["id", "segment", "domainname", "month"]
-# Parts that a rule list too long to broadcast is dealt into.
-RULE_BUCKETS = 64
+# Characters in a row by which the rules of a very long list are looked up.
+GRAM = 3
 HIT_COLS = ["kind", "text", "segment", "id", "domainname", "month"]
 
 
@@ -144,18 +145,40 @@ def audience_by_hostname(
 # ------------------------------------------------------------- rule-table joins
 
 
-def _match_in_buckets(values: DataFrame, rules: DataFrame, column: str, matches) -> DataFrame:
-    """Join distinct ``(column, month)`` values to a very long rule list.
+def _substrings(text: Column, size: Column | int) -> Column:
+    """All substrings of ``size`` characters; none if the text is shorter."""
+    size = F.lit(size)
+    last = F.length(text) - size + 1
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda at: F.substring(text, at, size))).otherwise(F.array())
 
-    A pattern gives no key to join on. The rules are dealt into buckets and every
-    value meets each bucket, so a month's comparisons spread over many tasks.
+
+def match_by_trigram(values: DataFrame, rules: DataFrame, column: str, matches, wildcards: bool) -> DataFrame:
+    """Join ``(column, month)`` values to a very long rule list by a trigram index.
+
+    A text that contains a pattern contains every trigram of it. So each rule is
+    looked up by the one that fewest of its month's values have, and only those
+    values are compared with the whole pattern. Patterns without three characters in
+    a row are looked up by what they have; an empty one meets every value. With
+    ``wildcards``, ``%`` and ``_`` stand for other text and are no part of a trigram.
+    Returns ``(column, month, text, segment)``.
     """
-    left = values.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(RULE_BUCKETS - 1)))).alias("l")
-    right = rules.withColumn("_bucket", F.pmod(F.xxhash64("text"), F.lit(RULE_BUCKETS)).cast("int")).alias("r")
-    same = (F.col("l.month") == F.col("r.month")) & (F.col("l._bucket") == F.col("r._bucket"))
-    return left.join(right, same & matches(F.col(f"l.{column}"), F.col("r.text"))).select(
-        F.col(f"l.{column}"), F.col("l.month"), "r.text", "r.segment"
-    )
+    checkpoint_root(values.sparkSession)
+    pieces = F.split("text", "[%_]") if wildcards else F.array("text")
+    size = F.least(F.lit(GRAM), F.array_max(F.transform(pieces, F.length)))
+    keyed = rules.select("text", "segment", "month", pieces.alias("pieces"), size.alias("size"))
+    grams = F.when(F.col("size") == 0, F.array(F.lit(""))).otherwise(F.flatten(F.transform("pieces", lambda p: _substrings(p, F.col("size")))))
+    keyed = keyed.select("text", "segment", "month", "size", F.explode(F.array_distinct(grams)).alias("gram"))
+    # At most four sizes: those that the rules need.
+    sizes = [r["size"] for r in keyed.select("size").distinct().collect()]
+    parts = [F.array(F.lit("")) if n == 0 else _substrings(F.col(column), n) for n in sizes] or [F.array().cast("array<string>")]
+    index = values.where(F.col(column).isNotNull()).distinct()
+    index = index.select(column, "month", F.explode(F.array_distinct(F.concat(*parts))).alias("gram")).checkpoint()
+    counts = index.groupBy("month", "gram").agg(F.count(F.lit(1)).alias("uses"))
+    # A rule with a trigram that no value has drops out: it matches nothing.
+    rarest = keyed.join(counts, ["month", "gram"], "left").groupBy("text", "segment", "month")
+    rarest = rarest.agg(F.min_by("gram", F.struct(F.coalesce("uses", F.lit(0)), "gram")).alias("gram"))
+    joined = index.join(rarest, ["month", "gram"]).where(matches(F.col(column), F.col("text")))
+    return joined.select(column, "month", "text", "segment")
 
 
 def label_hits(labelled_visits: DataFrame, rules: DataFrame, months: Sequence[str], broadcast: bool) -> DataFrame:
@@ -177,7 +200,7 @@ def label_hits(labelled_visits: DataFrame, rules: DataFrame, months: Sequence[st
             F.broadcast(r), (F.col("v.month") == F.col("r.month")) & contains_pattern(F.col("v.label"), F.col("r.text"))
         )
     else:
-        matched = _match_in_buckets(visits.select("label", "month").distinct(), rules, "label", contains_pattern)
+        matched = match_by_trigram(visits.select("label", "month"), rules, "label", contains_pattern, wildcards=True)
         joined = visits.join(matched, ["label", "month"])
         return joined.select(F.lit("gws").alias("kind"), "text", "segment", "id", "domainname", "month")
     return joined.select(
@@ -193,7 +216,7 @@ def keyword_rule_domains(domain_catalog: DataFrame, rules: DataFrame, months: Se
     """
     catalog = in_months(domain_catalog, months).select("domainname", "month").alias("c")
     if not broadcast:
-        matched = _match_in_buckets(catalog.distinct(), rules, "domainname", F.contains)
+        matched = match_by_trigram(catalog, rules, "domainname", F.contains, wildcards=False)
         return matched.select(F.lit("kw").alias("kind"), "text", "segment", "domainname", "month").distinct()
     r = F.broadcast(rules).alias("r")
     joined = catalog.join(

@@ -172,3 +172,28 @@ def segment_reach_trend(audience: DataFrame, rules: DataFrame, months: Sequence[
         F.try_divide(change, F.col("previous_visitors")).alias("change_rate"),
         F.coalesce(stopped, F.lit(False)).alias("stopped"),
     )
+
+
+def segment_lookalikes(audience: DataFrame, domain_visits: DataFrame, month: str) -> DataFrame:
+    """For each visited website outside the month's audience, how much more often its
+    visitors belong to a segment than all visitors do (``lift``).
+
+    Visitors are counted per set of segments first, so a visitor of many websites and
+    segments never stands for each pair of them.
+    """
+    checkpoint_root(audience.sparkSession)
+    of_month = audience.where(F.col("month") == month)
+    visits = domain_visits.where((F.col("month") == month) & F.col("id").isNotNull() & F.col("domainname").isNotNull())
+    segments = of_month.where(F.col("id").isNotNull()).groupBy("id").agg(F.array_sort(F.collect_set("segment")).alias("segments"))
+    tagged = visits.select("id", "domainname").distinct().join(segments, "id", "left").checkpoint()
+    # One row per set of segments that some visitor has.
+    sets = tagged.groupBy("id").agg(F.any_value("segments").alias("segments")).groupBy("segments").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    everyone = sets.agg(F.sum("n")).first()[0]
+    members = sets.select(F.explode("segments").alias("segment"), "n").groupBy("segment").agg(F.sum("n").alias("members"))
+    covered = of_month.where(F.col("domainname").isNotNull()).select("domainname").distinct()
+    per_set = tagged.join(covered, "domainname", "left_anti").groupBy("domainname", "segments").agg(F.count(F.lit(1)).alias("n"))
+    per_website = per_set.withColumn("visitors", F.sum("n").over(Window.partitionBy("domainname")))
+    shared = per_website.select("domainname", "visitors", F.explode("segments").alias("segment"), "n")
+    shared = shared.groupBy("domainname", "visitors", "segment").agg(F.sum("n").alias("shared")).join(F.broadcast(members), "segment")
+    lift = (F.col("shared") / F.col("visitors")) / (F.col("members") / F.lit(everyone))
+    return shared.select("domainname", "segment", "visitors", "members", "shared", lift.alias("lift"), F.lit(month).alias("month"))

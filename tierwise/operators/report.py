@@ -376,6 +376,31 @@ def decile_profile(tiers: DataFrame, metrics: Sequence[str] = DECILE_METRICS) ->
     )
 
 
+def metric_statistics(
+    tiers: DataFrame, metrics: Sequence[str] = DECILE_METRICS, bounds: Bounds = Bounds(), method: str = "auto", rows: int | None = None
+) -> DataFrame:
+    """Statistics of each metric per month: over all rows and by its decile, tier and segment.
+
+    ``count`` covers every tier row of the group; the other statistics cover the metric's
+    values. One pass turns each row into its groups, so the tiers are read once.
+    """
+    checkpoint_root(tiers.sparkSession)
+    groups = {"all": lambda m: F.lit("all"), "decile": lambda m: F.col(f"{m}_ntile").cast("string")}
+    groups |= {"tier": lambda m: F.col("risk_group"), "segment": lambda m: F.col("segment")}
+    entries = [
+        F.struct(F.lit(m).alias("metric"), F.lit(name).alias("grouping"), of(m).alias("group_value"), F.col(m).cast("double").alias("value"))
+        for m in metrics
+        for name, of in groups.items()
+    ]
+    keys = ["month", "metric", "grouping", "group_value"]
+    long = tiers.select("month", F.explode(F.array(*entries)).alias("e")).select("month", "e.*").checkpoint()
+    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    moments = {"avg": F.avg("value"), "var": F.var_samp("value"), "min": F.min("value"), "max": F.max("value")}
+    known = None if rows is None else rows * len(entries)
+    summary = exact_quantiles(long, keys, "value", QUARTILES, bounds, method, known, moments)
+    return counts.join(summary, keys, "left").select(*keys, "count", "avg", "var", "min", "q25", "q50", "q75", "max")
+
+
 def metric_moments(tiers: DataFrame) -> DataFrame:
     """One row: mean and sample variance of the four back-test metrics."""
     aggs = []

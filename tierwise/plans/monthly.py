@@ -8,6 +8,7 @@ its dataset and handing the stored rows (not the lineage) to the next stage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tierwise.operators.sizing import size_domains, size_domains_by_previous_mon
 from tierwise.operators.tiering import tier_domains
 from tierwise.schemas import AUDIENCE, CAMPAIGN_RESPONSES, DOMAIN_TRAFFIC, require_columns
 from tierwise.session import checkpoint_root, describe_jobs
+from tierwise.sources.changes import stored_files
 from tierwise.sources.datasets import StageStore, export_csv, scan_staged, write_month, write_month_counted
 from tierwise.sources.tables import Tables
 
@@ -29,7 +31,7 @@ _MARKER = StructType(
     [StructField("kind", StringType()), StructField("month", StringType()), StructField("rows", LongType()), StructField("inputs", StringType())]
 )
 # Source tables that each rule kind reads.
-_KIND_SOURCES = {"gws": ("labelled_visits",), "kw": ("domain_catalog", "domain_visits"), "ws": ("domain_visits",), "sh": ("host_visits",)}
+KIND_SOURCES = {"gws": ("labelled_visits",), "kw": ("domain_catalog", "domain_visits"), "ws": ("domain_visits",), "sh": ("host_visits",)}
 
 
 def _months(months: str | Sequence[str]) -> list[str]:
@@ -60,11 +62,20 @@ def _committed(spark: SparkSession, path: str, inputs: str) -> bool:
 
 
 def _inputs(sources: AudienceSources, rules: DataFrame, kind: str, month: str) -> str:
-    """Row counts and summed row hashes of what a kind is built from: its rules and
-    the month's rows of its source tables, in any order."""
-    frames = [rules, *(getattr(sources, name).where(F.col("month") == month) for name in _KIND_SOURCES[kind])]
-    marks = [f.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(f.columns)).cast("decimal(38,0)"))).first() for f in frames]
-    return " ".join(f"{rows}:{hashes or 0}" for rows, hashes in marks)
+    """A mark of what a kind is built from: its rules and the files of the month's
+    source rows. Only sources that aren't read from files are hashed row by row."""
+    marks = [_row_mark(rules)]
+    for name in KIND_SOURCES[kind]:
+        rows = getattr(sources, name).where(F.col("month") == month)
+        files = stored_files(rows)
+        marks.append(_row_mark(rows) if files is None else sha256("\n".join(sorted(files)).encode()).hexdigest())
+    return " ".join(marks)
+
+
+def _row_mark(rows: DataFrame) -> str:
+    """Row count and summed row hashes, in any order."""
+    count, hashes = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)"))).first()
+    return f"{count}:{hashes or 0}"
 
 
 def stage_audience_kinds(
@@ -79,7 +90,7 @@ def stage_audience_kinds(
     """Write each rule kind's distinct audience rows of ``month`` to its staging folder.
 
     A kind is reused if its commit marker names the same inputs: rules and source
-    rows as they are now. Any other staged output (missing, left partial by a
+    files as they are now. Any other staged output (missing, left partial by a
     stopped run, or built before late visits or changed rules) is rewritten from
     scratch. The marker is written only after the kind's rows are committed.
     """

@@ -96,6 +96,9 @@ TIERS = _schema(
     ("month", S),
 )
 
+# What each stage of the monthly run stores.
+STAGES: dict[str, StructType] = {"audience": AUDIENCE, "backtest": BACKTEST, "sized": SIZED, "tiers": TIERS}
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a required column or stores it with another type."""

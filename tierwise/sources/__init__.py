@@ -9,11 +9,13 @@ from tierwise.sources.datasets import (
     write_month,
     write_read,
 )
+from tierwise.sources.stage_tables import StageTables
 from tierwise.sources.tables import CatalogTables, TableFrames, TableSet, in_months, scan_snapshot, scan_table_month
 
 __all__ = [
     "CatalogTables",
     "StageStore",
+    "StageTables",
     "TableFrames",
     "TableSet",
     "export_csv",

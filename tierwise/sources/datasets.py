@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierwise.schemas import RAW_TABLES, check_schema
+from tierwise.schemas import RAW_TABLES, STAGES, check_schema
 
 
 def _months(months: str | Sequence[str]) -> list[str]:
@@ -68,6 +68,15 @@ def write_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path).select(*df.columns)
 
 
+def only_months(df: DataFrame, months: str | Sequence[str], target: str) -> DataFrame:
+    """``df``, which fails when it is computed if a row is not of ``months``."""
+    months = _months(months)
+    message = F.concat(
+        F.lit("row of month "), F.coalesce(F.col("month"), F.lit("NULL")), F.lit(f" written as month {months} to {target}")
+    )
+    return df.withColumn("month", F.when(F.col("month").isin(months), F.col("month")).otherwise(F.raise_error(message)))
+
+
 def write_month(
     df: DataFrame,
     path: str,
@@ -97,12 +106,7 @@ def write_month_counted(
     """
     months = _months(months)
     spark = df.sparkSession
-    message = F.concat(
-        F.lit("row of month "), F.coalesce(F.col("month"), F.lit("NULL")), F.lit(f" written as month {months} to {path}")
-    )
-    checked = df.withColumn(
-        "month", F.when(F.col("month").isin(months), F.col("month")).otherwise(F.raise_error(message))
-    )
+    checked = only_months(df, months, path)
     if len(months) > 1:
         checked = checked.hint("rebalance", F.col("month"))
     written = Observation()
@@ -209,6 +213,10 @@ class StageStore:
     root: str
     fmt: str = "parquet"
 
+    def read(self, spark: SparkSession, stage: str, months: str | Sequence[str]) -> DataFrame:
+        """Stored rows of the given months of a stage (``audience``, ``backtest``, ``sized``, ``tiers``)."""
+        return scan_dataset_month(spark, getattr(self, stage), months, STAGES[stage], self.fmt)
+
     @property
     def audience(self) -> str:
         return f"{self.root}/audience"
@@ -225,6 +233,16 @@ class StageStore:
     def tiers(self) -> str:
         return f"{self.root}/tiers"
 
+    @property
+    def support(self) -> str:
+        """Which rule selects which audience row."""
+        return f"{self.root}/support"
+
+    @property
+    def support_inputs(self) -> str:
+        """The rules and source files behind :attr:`support`."""
+        return f"{self.root}/support_inputs"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
