@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tierwise.config import Bounds
 from tierwise.llm import bpe, dedup, licenses, mixing, quality, secrets, simhash, toxicity
 from tierwise.llm.boosting import fit_trees
 from tierwise.llm.components import connected_components
+from tierwise.operators.ranking import global_rank
 
 # Made-up documents: a null and an empty text, white-space variants, a repeated row,
 # a null source, a very long text, and extra columns named like the operators' own.
@@ -126,6 +128,23 @@ def test_small_source_of_short_documents_meets_its_target(spark):
     assert mixing.mix_documents(docs, weights).where("source = 'small'").count() == 300
 
 
+def test_many_tiny_sources_get_their_share(spark):
+    rows = [(i, "w " * 10, f"s{i // 2:03}") for i in range(400)] + [(i, "w", None) for i in range(400, 403)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))[0].toPandas()
+    by = plan.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"))
+    assert len(by) == 201 and (abs(by.taken - by.target) <= 1).all()
+    few = spark.createDataFrame([(1, "a b c d e f g", "x"), (2, "a b c d e", "y")], "doc_id long, text string, source string")
+    assert {r.source: r.taken for r in mixing.plan_mix(few)[0].collect()} == {"x": 4, "y": 8}
+
+
+def test_apportionment_of_many_parties_is_ranked_in_ranges(spark, monkeypatch):
+    # Ties at every quotient, and a limit that makes the ranking use several tasks.
+    monkeypatch.setattr(mixing, "global_rank", lambda *a: global_rank(*a, method="distributed", bounds=Bounds(rows_per_range=50)))
+    votes = {f"p{i:03}": float(1 + i % 3) for i in range(300)}
+    table = spark.createDataFrame([(k, v, 500) for k, v in votes.items()], "k string, v double, seats long")
+    assert {r.k: r.won for r in mixing.apportion(table, [], "k", "v", "seats", "won").collect()} == _highest_quotients(votes, 500)
+
+
 def test_text_statistics_by_hand():
     text = "a b c d e\na b c d e\n\n# |"
     assert quality.text_statistics(text)[:5] == (12, 12, 2, 1, 10)
@@ -183,12 +202,34 @@ def test_tokens_equal_the_library(spark, docs, none):
 
 
 def test_encoded_documents_carry_the_digest_of_their_decoded_text(spark, docs):
-    import corpus_pipeline
-
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
     expected = sorted((r.doc_id, r.n_tokens, r.decoded_sha256) for r in bpe.token_digests(docs, bpe.read_vocabulary()).collect())
     assert sorted((r.doc_id, r.n_tokens, r.decoded_sha256) for r in corpus_pipeline.encode(spark, docs, "").collect()) == expected
 
 
+def test_pipeline_on_odd_rows_and_on_none(spark, docs, none, workdir):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    words = [" ".join(WORDS[(i * j * j + j) % 400] for j in range(60)) for i in range(1, 60)]
+    long = " ".join(f"{w}{i % 7}" for i, w in enumerate(WORDS * 5))
+    good = spark.createDataFrame([(100 + i, t, "yxz"[i % 3]) for i, t in enumerate([*words, *words[:9], long, long + " end"])], "doc_id long, text string, source string")
+    table = docs.select("doc_id", "text", "source").union(good).withColumn("lang", F.lit(None).cast("string")).withColumn("n_chars", F.length("text"))
+    spark.createDataFrame([(i, 1) for i in range(100, 120)], "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+    for name, rows in (("some", table), ("no", table.where("false"))):
+        stages = []
+        for _, stage in corpus_pipeline.STAGES:
+            stage(spark, rows, workdir).write.parquet(f"{workdir}/{name}{len(stages)}")
+            rows = spark.read.parquet(f"{workdir}/{name}{len(stages)}")
+            stages.append(rows)
+        if name == "no":
+            assert not any(s.count() for s in stages)
+            continue
+        assert all(s.columns == table.columns for s in stages[:-1])
+        kept = [sorted(r.doc_id for r in s.select("doc_id").collect()) for s in stages]
+        assert set(range(100, 159)) <= set(kept[0]) and not {4, 5, 6, 9} & set(kept[0])
+        assert [i for i in kept[1] if i >= 100] == [*range(100, 159), 168, 169]
+        assert 168 in kept[2] and 169 not in kept[2] and kept[3] == kept[4] and stages[4].where("n_tokens = 0").isEmpty()
+
+
 def test_licenses_in_other_spellings(spark, none):
     rows = [
         (1, "Copyright (c) 2020 Someone\n\n" + licenses.LICENSE_TEXTS[0][1].upper().replace(",", "")),

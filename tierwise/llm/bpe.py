@@ -31,6 +31,7 @@ _SETTLED = "\u0530"
 _MEMORY_WORDS = 300_000
 # Bytes of text or tokens that are converted at a time, besides the last document's.
 _SLICE = 1 << 20
+_TOKENS = StructField("tokens", ArrayType(IntegerType(), True))
 _DIGESTS = (("n_tokens", LongType()), ("ids_sha256", StringType()), ("decoded_sha256", StringType()))
 
 
@@ -181,22 +182,27 @@ def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def _replace_column(df: DataFrame, column: str, new: StructField, convert) -> DataFrame:
-    """``df`` with ``column`` replaced by ``new``, converted in slices of bounded size."""
+def _replace_column(df: DataFrame, column: str, new: list[StructField], convert) -> DataFrame:
+    """``df`` with ``column`` replaced by the columns ``new``, converted in slices of bounded size."""
     at = df.columns.index(column)
-    schema = StructType([*df.schema.fields[:at], new, *df.schema.fields[at + 1 :]])
+    schema = StructType([*df.schema.fields[:at], *new, *df.schema.fields[at + 1 :]])
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, column):
                 columns = [*part.columns]
-                columns[at] = convert(part.column(at))
+                columns[at : at + 1] = convert(part.column(at))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return df.mapInArrow(run, schema)
 
 
+def _token_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``tokens array<int>``; other columns stay.
 
@@ -205,12 +211,20 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def convert(texts: pa.Array) -> pa.Array:
+    return _replace_column(docs, text, [_TOKENS], lambda texts: [_token_lists(list(_encoder(shared.value).encode_batch(texts.to_pylist())))])
+
+
+def encode_round_trip(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """Replace ``text`` by ``tokens`` and ``decoded_sha256``, the digest of the text that
+    they decode to; other columns stay. One Python worker does both for a task."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        tokens = _token_strings(shared.value)
         ids = list(_encoder(shared.value).encode_batch(texts.to_pylist()))
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
+        return [_token_lists(ids), pa.array([sha256(decode(x, tokens).encode()).hexdigest() for x in ids], pa.string())]
 
-    return _replace_column(docs, text, StructField("tokens", ArrayType(IntegerType(), True)), convert)
+    return _replace_column(docs, text, [_TOKENS, StructField("decoded_sha256", StringType())], convert)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, tokens: str = "tokens") -> DataFrame:
@@ -218,11 +232,11 @@ def decode_documents(encoded: DataFrame, vocabulary: str, tokens: str = "tokens"
     decodes to an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def convert(lists: pa.Array) -> pa.Array:
+    def convert(lists: pa.Array) -> list[pa.Array]:
         tokens = _token_strings(shared.value)
-        return pa.array([decode(x.values.to_numpy(zero_copy_only=False), tokens) if x.is_valid else "" for x in lists], pa.string())
+        return [pa.array([decode(x.values.to_numpy(zero_copy_only=False), tokens) if x.is_valid else "" for x in lists], pa.string())]
 
-    return _replace_column(encoded, tokens, StructField("text", StringType()), convert)
+    return _replace_column(encoded, tokens, [StructField("text", StringType())], convert)
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -29,6 +29,8 @@ STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # this fixes its size: 2**25 bits are 4 MB however many documents there are.
 FILTER_BITS = 2**25
 _BITS_PER_ROW = 32768
+# Memory of an executor for the open state, beside what it holds on disk.
+STATE_MEMORY_MB = 256
 
 Digest = Callable[[Column], Column]
 
@@ -93,6 +95,9 @@ def _state_session(spark: SparkSession) -> SparkSession:
     session.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
     # Small stores in many partitions would each reserve megabytes of disk ahead.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # All stores of an executor share this much memory, however many partitions it has.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", str(STATE_MEMORY_MB))
     return session
 
 

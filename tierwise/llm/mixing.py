@@ -29,7 +29,8 @@ from tierwise.session import checkpoint_root
 @dataclass(frozen=True)
 class MixConfig:
     """``max_repeats``: how often a document may be used at most.
-    ``block_words``: words per block, the unit of the quotas."""
+    ``block_words``: most words per block, the unit of the quotas; blocks are smaller
+    where a source's target is not many times that."""
 
     max_repeats: int = 3
     block_words: int = 64
@@ -67,18 +68,28 @@ def apportion(parties: DataFrame, within: Sequence[str], key: str, votes: str, s
     Every group of ``within`` shares out the number in its column ``seats`` among
     its parties by ``votes``; ties go to the smaller ``key``. A party's seats lie
     within a known distance of its exact share, so only the quotients in that
-    range are ranked: about two for each party, however many seats there are.
+    range are ranked: about two for each party, however many seats there are. Without
+    ``within``, totals and ranks are found without gathering the parties in one task.
     """
-    group = Window.partitionBy(*(within or [F.lit(0)]))
+    group = Window.partitionBy(*within)
+
+    def total(df: DataFrame, column: str | Column) -> Column:
+        return F.sum(column).over(group) if within else F.lit(df.agg(F.sum(column)).first()[0])
+
     share = F.when(F.col("_votes") > 0, F.col(votes) / F.col("_votes")).otherwise(0.0)
-    sized = parties.withColumns({"_votes": F.sum(votes).over(group), "_half": F.count(F.lit(1)).over(group) / 2})
+    sized = parties.withColumns({"_votes": total(parties, votes), "_half": total(parties, F.lit(1)) / 2})
     low = F.greatest(F.lit(0), F.floor(share * (F.col(seats) - F.col("_half")) - 0.5))
     high = F.floor(share * (F.col(seats) + F.col("_half")) + 0.5) + 1
     sized = sized.withColumns({"_low": low.cast("long"), "_high": high.cast("long")})
-    sized = sized.withColumn("_open", F.col(seats) - F.sum("_low").over(group))
+    sized = sized.withColumn("_open", F.col(seats) - total(sized, "_low"))
     quotients = sized.withColumn("_k", F.explode(F.sequence(F.col("_low") + 1, F.greatest("_high", F.col("_low") + 1))))
-    by_quotient = group.orderBy((F.col(votes) / (2 * F.col("_k") - 1)).desc(), F.col(key).asc_nulls_last(), "_k")
-    won = (F.row_number().over(by_quotient) <= F.col("_open")) & (F.col(votes) > 0)
+    quotients = quotients.withColumns({"_less": -F.col(votes) / (2 * F.col("_k") - 1), "_unnamed": F.col(key).isNull()})
+    order = ["_less", "_unnamed", key, "_k"]
+    if within:
+        quotients = quotients.withColumn("_rank", F.row_number().over(group.orderBy(*order)))
+    else:
+        quotients = global_rank(quotients, [], order, "_rank", "_of")
+    won = (F.col("_rank") <= F.col("_open")) & (F.col(votes) > 0)
     names = [F.col(f"`{c}`") for c in parties.columns]
     return (
         quotients.withColumn("_won", won.cast("long"))
@@ -123,7 +134,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, config: MixConfi
     # Shards grow in number and in size with the root of their source.
     sources = sources.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("source_size") / 10_000))).cast("long"))
 
-    targets = source_targets(sources, config.max_repeats).withColumn("_blocks", F.lit(round(total / config.block_words)))
+    targets = source_targets(sources, config.max_repeats)
+    least = targets.where("target > 0").agg(F.min("target")).first()[0] or 0
+    block_words = max(1, min(config.block_words, int(least / 100)))
+    targets = targets.withColumn("_blocks", F.lit(round(total / block_words)))
     quotas = apportion(targets, [], "source", "target", "_blocks", "blocks").drop("_blocks").checkpoint()
 
     shards = quotas.select("source", "shards")
@@ -133,7 +147,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, config: MixConfi
     small, _ = broadcast_if_bounded(q, Bounds().max_broadcast_rows)
     cells = cells.join(small, cells["source"].eqNullSafe(q["_source"])).drop("_source")
     cells = apportion(cells, ["source"], "shard", "cell_size", "blocks", "cell_blocks")
-    words = F.least(F.col("cell_blocks") * config.block_words, F.col("cell_size") * config.max_repeats)
+    words = F.least(F.col("cell_blocks") * block_words, F.col("cell_size") * config.max_repeats)
     cells = cells.select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "source_size", "target", "cell_size", words.alias("_words")
     )
