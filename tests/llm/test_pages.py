@@ -1,5 +1,7 @@
 """Page extraction and URL rules on small invented pages."""
 
+import time
+
 import pytest
 
 from tierwise.llm import html, urls
@@ -44,12 +46,45 @@ def test_repeated_text_inside_articles_goes(spark):
         ("<div><p>Story</p></div><article>Card</article><div class=ad>Buy</div>", "Story\nCard"),
         ('<article><p>One</p><section id="search-algorithms"><p>Two</p></section><aside>Three</aside></article>', "One\nTwo\nThree"),
         ('<article><p>One</p><div class="related"><a href="/">Other</a></div><div id="comments"><p class="comment">Nice</p></div></article>', "One"),
+        ('<form id="aspnetForm"><div class="menu">Home</div><article><p>Story</p></article></form>', "Story"),
+        ('<form id="aspnetForm"><h1>Head</h1><p>Story</p></form>', "Head\nStory"),
+        ('<body class="cookies-not-set"><article>Story</article>', "Story"),
+        ('<body class="cookies-not-set"><p>Story</p>', "Story"),
+        ('<div class="widget"><article>Story</article></div><div class="widget">Weather</div>', "Story"),
+        ('<div class="content-with-sidebar"><p>Story</p><div class="sidebar-right">More</div></div>', "Story"),
+        ('<main><p>Story</p><section class="comments"><p>Nice one</p></section><form>Mail</form><footer>End</footer></main>', "Story"),
+        ('<main><h1>A</h1><div class="cookie-notice">We use some</div><div class="ad">Buy</div><nav>Up</nav><p>Story</p></main>', "A\nStory"),
+        ("<article>A long story</article><div class=comments><article>Me too</article><article>No</article></div>", "A long story"),
+        ("a < b <p>c <3 d</p><!-- x --><p>e<!-- never closed <p>f", "a < b\nc <3 d\ne"),
+        ('<p title="a > b">One</p><p title="open>Two</p>', "One\nTwo"),
     ],
 )
 def test_varying_text_stays_in_every_region(page, text):
     assert html.main_text(html.read_page(page), set(), "") == text
 
 
+def test_headings_that_every_page_repeats_stay(spark):
+    page = "<article><h1>Cake {i}</h1><h2>Ingredients</h2><p>Flour {i}</p><h2>Steps</h2><p>Bake {i}</p><h2>Read on</h2><p>Our book is out</p></article><div><p>House rules</p></div>"
+    rows = [(i, "http://five.example/", page.format(i=i)) for i in range(20)]
+    got = {r.page_id: r.text for r in html.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(20)] == [f"Cake {i}\nIngredients\nFlour {i}\nSteps\nBake {i}" for i in range(20)]
+
+
+def test_unimportant_branches_go_whole(spark):
+    # All pages but one have the same line in one place; the odd one goes with the branch.
+    page = "<div class=x><p>{line}</p></div><div class=y><p>Text {i}</p></div>"
+    rows = [(i, "http://six.example/", page.format(i=i, line="Guest" if i else "Guest Ann")) for i in range(40)]
+    got = {r.page_id: r.text for r in html.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(40)] == [f"Text {i}" for i in range(40)]
+
+
+@pytest.mark.parametrize("piece", ["<b ", "<b>", "<p>", "<div>", '<a href="', "<b '>", "<!--", "</b", "<", "<ul><li>", "<script>", "&amp", "<h1 x='\">"])
+def test_time_grows_with_the_length_only(piece):
+    start = time.perf_counter()
+    html.main_text(html.read_page(piece * (1_000_000 // len(piece))), set(), "")
+    assert time.perf_counter() - start < 20
+
+
 def test_url_rules_and_terms(spark):
     cases = [
         ("http://WWW.Example.NET/en/1?x#y", "www.example.net", "/en/1", "example.net/en/", "allow"),
