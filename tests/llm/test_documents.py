@@ -151,6 +151,15 @@ def test_text_statistics_by_hand():
     assert quality.text_statistics(None)[:5] == (0, 0, 0, 0, 0)
 
 
+def test_long_texts_are_counted_like_short_ones(monkeypatch):
+    draw = np.random.default_rng(1)
+    texts = [" ".join(f"w{i}" for i in draw.integers(0, k, n)) + end for k, n, end in [(3, 90, "\n"), (50, 3000, ""), (5, 4, " "), (9000, 4000, "\n\n#")]]
+    texts += ["", " \n", "a", "é " * 40, "x" * 300]
+    expected = [quality.text_statistics(t) for t in texts]
+    monkeypatch.setattr(quality, "LONG_BYTES", 64)
+    assert [quality.text_statistics(t) for t in texts] == expected
+
+
 def test_trees_keep_their_constraints():
     rng = np.random.default_rng(0)
     x = rng.random((2000, 2))
@@ -270,13 +279,15 @@ def test_short_and_digitless_values_of_credentials_are_found(spark):
     texts = {
         "password = hunter2": "hunter2", "password: correct-horse-battery": "correct-horse-battery", "the pwd is swordfish": "swordfish",
         '{"api_key":"abc"}': "abc", "DB_PASSWORD=tiger": "tiger", "plain words = nothing": None,
+        "postgres://admin:hunter@db.example/x": "hunter", "DB_URL=amqp://me:p%40ss!@mq.example": "p%40ss!", "see http://host.example/a": None,
+        "use kJhGfDsAqWeRtYuIoPzXcVbNmLkJhGfDsAqWeRtY here": "kJhGfDsAqWeRtYuIoPzXcVbNmLkJhGfDsAqWeRtY", "Donaudampfschifffahrtsgesellschaft": None,
     }
     table = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     assert {r.doc_id: r.value for r in secrets.find_candidates(table).collect()} == {i: v for i, v in enumerate(texts.values()) if v}
     prose = [(100 + i, f"a secret garden of token words, mail user.{i:02}@mail.example.com", "src") for i in range(40)]
     more = [(200 + i, f"login password = hunter{i} today", "src") for i in range(40)]
     found = secrets.scan_secrets(table.union(spark.createDataFrame(prose + more, table.schema))).collect()
-    assert {0, 1, *range(200, 240)} <= {r.doc_id for r in found} and not any(100 <= r.doc_id < 200 for r in found)
+    assert {0, 1, 6, 7, 9, *range(200, 240)} <= {r.doc_id for r in found} and not any(100 <= r.doc_id < 200 for r in found)
 
 
 def test_vocabulary_folder_is_named_by_the_environment():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,6 +16,9 @@ from tierwise.llm.boosting import TreeModel, fit_trees
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 WINDOW = 5
+# Texts longer than this are counted in slices of this size.
+LONG_BYTES = 1 << 20
+_SPACE = re.compile(rb"[ \t\n\x0b\x0c\r]")
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 # Labelled documents that the trees are fitted on at most.
@@ -49,23 +54,57 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
+def _slices(raw: bytes) -> Iterator[bytes]:
+    """The text in parts of bounded size that end between words."""
+    start = 0
+    while start < len(raw):
+        space = _SPACE.search(raw, start + LONG_BYTES)
+        end = space.end() if space else len(raw)
+        yield raw[start:end]
+        start = end
+
+
+def _renumbered(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One number for each different pair."""
+    return np.unique(left * (int(right.max()) + 1) + right, return_inverse=True)[1]
+
+
+def long_word_counts(raw: bytes) -> tuple[int, int, int]:
+    """Words, different words and ``repeated_words`` of a long text, in little more memory
+    than one number for each word."""
+    numbers: dict[bytes, int] = {}
+    words = np.concatenate([np.array([numbers.setdefault(w, len(numbers)) for w in part.split()], np.int64) for part in _slices(raw)])
+    if len(words) < WINDOW:
+        return len(words), len(numbers), 0
+    runs = words[: len(words) - WINDOW + 1]
+    for i in range(1, WINDOW):
+        runs = _renumbered(runs, words[i : len(words) - WINDOW + 1 + i])
+    steps = np.zeros(len(words) + 1, np.int64)
+    again = np.flatnonzero(np.bincount(runs)[runs] > 1)
+    steps[again] += 1
+    steps[again + WINDOW] -= 1
+    return len(words), len(numbers), int((np.cumsum(steps) > 0).sum())
+
+
 def text_statistics(text: str | None) -> tuple[float, ...]:
     """The five counts of a text, then the features of the trees."""
     text = text or ""
     raw = text.encode()
-    words = raw.split()
-    of = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
+    if len(raw) > LONG_BYTES:
+        n, different, repeats = long_word_counts(raw)
+    else:
+        words = raw.split()
+        n, different, repeats = len(words), len(set(words)), repeated_words(words)
+    of = sum(np.bincount(np.frombuffer(raw, np.uint8, min(LONG_BYTES, len(raw) - i), i), minlength=256) for i in range(0, len(raw) or 1, LONG_BYTES))
     lines = [line for line in raw.split(b"\n") if line.strip(SPACES)]
-    n = len(words)
     chars = len(text) - int(of[list(SPACES)].sum())
     symbols = int(of[list(SYMBOLS)].sum())
     dup_lines = len(lines) - len(set(lines))
-    repeats = repeated_words(words)
     some, letters = max(n, 1), max(chars, 1)
     return (
         n, chars, symbols, dup_lines, repeats,
         np.log1p(n), chars / some, symbols / some, dup_lines / max(len(lines), 1), repeats / some,
-        of[65:91].sum() / letters, of[33] / some, len(set(words)) / some, of[48:58].sum() / letters,
+        of[65:91].sum() / letters, of[33] / some, different / some, of[48:58].sum() / letters,
     )
 
 
