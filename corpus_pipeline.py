@@ -38,11 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with its id and source, and the digest of the text
     that they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    tokens = bpe.encode_documents(docs.select("doc_id", "source", "text"), vocabulary)
-    tokens = tokens.withColumn("n_tokens", F.size("tokens").cast("long"))
-    decoded = bpe.decode_documents(tokens.withColumn("ids", F.col("tokens")), vocabulary, "ids")
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    encoded = bpe.encode_round_trip(docs.select("doc_id", "source", "text"), bpe.read_vocabulary())
+    return encoded.withColumn("n_tokens", F.size("tokens").cast("long"))
 
 
 STAGES = [
