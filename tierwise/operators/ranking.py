@@ -26,6 +26,8 @@ from tierwise.config import Bounds
 from tierwise.operators.bounded import broadcast_if_bounded
 from tierwise.session import checkpoint_root
 
+# Points of the quantile summary that narrows down the borders of tiles.
+GRID = 1000
 _PART, _POS, _LOCAL = "_range_part", "_range_pos", "_range_local"
 
 
@@ -160,8 +162,8 @@ def metric_deciles(
     (within each ``by`` group, such as a month).
 
     Rows are ordered by the metric (nulls first), ties by ``tie_keys``, which must
-    identify a row. Small inputs use Spark's ``ntile`` window; larger ones rank
-    all metrics at once in long form with the range-partitioned plan. Pass
+    identify a row. Small inputs use Spark's ``ntile`` window; larger ones are cut at
+    selected borders (see :func:`tile_borders`), so no task sorts a group. Pass
     ``rows`` when the row count is known to skip counting.
     """
     if rows is None:
@@ -174,14 +176,60 @@ def metric_deciles(
                 for m in metrics
             ],
         )
-    keys = [*by, *tie_keys]
-    long = unpivot_metrics(df, keys, metrics)
-    ranked = rank_by_ranges(long, [*by, "metric"], ["value", *tie_keys], "_rank", "_size", rows * len(metrics), bounds)
-    bucket = ntile_of_rank(F.col("_rank"), F.col("_size"), n)
-    wide = ranked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("metric") == m, bucket)).alias(f"{m}_ntile") for m in metrics]
-    )
-    return df.join(wide, keys)
+    borders = tile_borders(df, metrics, tie_keys, n, bounds, by)
+    # One row for each group: its list of borders per metric.
+    joined = df.join(F.broadcast(borders), list(by)) if by else df.join(F.broadcast(borders), F.lit(True))
+    return joined.select(*[df[c] for c in df.columns], *[_tile(m, tie_keys).alias(f"{m}_ntile") for m in metrics])
+
+
+def _tile(metric: str, tie_keys: Sequence[str]) -> Column:
+    """One more than the borders before the row, which is ordered by the metric and then
+    the tie keys; nulls come first."""
+    position = F.struct(F.col(metric).cast("double").alias("value"), *tie_keys)
+    return (F.size(F.filter(f"_{metric}_borders", lambda last: last < position)) + 1).cast("int")
+
+
+def tile_borders(df: DataFrame, metrics: Sequence[str], tie_keys: Sequence[str], n: int, bounds: Bounds, by: Sequence[str] = ()) -> DataFrame:
+    """The last row of each of the first ``n - 1`` tiles of every metric, exactly.
+
+    A quantile summary gives a narrow range of values around each border. Rows below
+    the range are counted, and only rows inside it are ranked to find the border's own.
+    ``df`` is read once for each of these steps and never stored; keep its plan short.
+    Returns ``*by`` and for each metric a list ``_{metric}_borders`` of positions.
+    """
+    checkpoint_root(df.sparkSession)
+    group = [*by, "metric"]
+    long = unpivot_metrics(df, [*by, *tie_keys], metrics)
+    grid = F.percentile_approx("value", [i / GRID for i in range(GRID + 1)], 20 * GRID)
+    stats = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("value").isNull()).alias("_nulls"), grid.alias("_grid"))
+
+    def border(b: Column) -> Column:
+        """Rank of the border's row, and the range that its value lies in (open ends are null)."""
+        rank = b * F.floor(F.col("_n") / n) + F.least(b, F.col("_n") % n)
+        at = (rank - F.col("_nulls")) / (F.col("_n") - F.col("_nulls")) * GRID
+        low, high = (F.try_element_at("_grid", F.greatest(i, F.lit(1)).cast("int")) for i in (F.floor(at), F.ceil(at) + 2))
+        return F.struct(
+            b.alias("b"), rank.alias("rank"), F.when(F.floor(at) >= 1, low).alias("low"), F.when(F.ceil(at) + 2 <= GRID + 1, high).alias("high"), (rank <= F.col("_nulls")).alias("null")
+        )
+
+    ranges = stats.select(*group, "_nulls", F.transform(F.sequence(F.lit(1), F.lit(n - 1)), border).alias("_borders")).checkpoint()
+    ranged = long.join(F.broadcast(ranges), group)
+    value, null = F.col("value"), F.col("value").isNull()
+
+    def inside(r: Column) -> Column:
+        above = r["low"].isNull() | (value >= r["low"])
+        return F.when(r["null"] | null, r["null"] & null).otherwise(above & (r["high"].isNull() | (value <= r["high"])))
+
+    below = [F.count_if(~null & (value < F.col("_borders")[i]["low"])).alias(f"_{i}") for i in range(n - 1)]
+    counts = ranged.groupBy(*group).agg(*below).select(*group, F.posexplode(F.array(*[f"_{i}" for i in range(n - 1)])).alias("_at", "_below"))
+    near = ranged.select(*group, "_nulls", F.struct("value", *tie_keys).alias("_row"), F.explode(F.filter("_borders", inside)).alias("_border"))
+    near = near.select(*group, "_nulls", "_row", (F.col("_border.b") - 1).alias("_at"), "_border.rank", "_border.null")
+    ranked = global_rank(near, [*group, "_at"], ["_row"], "_place", "_size", bounds)
+    skipped = F.when(F.col("null"), 0).otherwise(F.col("_nulls") + F.col("_below"))
+    found = ranked.join(F.broadcast(counts), [*group, "_at"]).where(F.col("_place") + skipped == F.col("rank"))
+    lists = [F.collect_list(F.when(F.col("metric") == m, F.col("_row"))).alias(f"_{m}_borders") for m in metrics]
+    # Stored, as it is a few rows that every task needs.
+    return found.groupBy(*by).agg(*lists).checkpoint()
 
 
 def quantile_columns(value_col: str, probs: dict[str, float], rank_col: str = "_rank", size_col: str = "_size") -> tuple[list[Column], list[Column]]:
