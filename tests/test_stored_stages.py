@@ -10,7 +10,7 @@ from tierwise.jobs import tiers as jobs
 from tierwise.jobs.stored import staged_table_run, stored_tier_report
 from tierwise.operators.report import metric_statistics
 from tierwise.plans.monthly import monthly_run_counted
-from tierwise.plans.staged import store_backtest, store_tiers
+from tierwise.plans.staged import backtest_stored, store_audience, store_backtest, store_tiers, store_totals
 from tierwise.schemas import STAGES, TIERS
 from tierwise.sources import StageStore, StageTables, TableSet
 from tierwise.testing import diff, spark_rows
@@ -41,7 +41,7 @@ def test_stages_in_tables_equal_the_run_in_folders(spark, odd, stored, workdir):
     store = StageStore(workdir)
     rows, count = monthly_run_counted(TableSet(spark, odd), M, store, export=False)
     assert count > 5
-    for stage in STAGES:
+    for stage in ("audience", "backtest", "sized", "tiers"):
         assert diff(spark_rows(stored.read(spark, stage, M)), spark_rows(store.read(spark, stage, M))) is None
 
 
@@ -53,6 +53,24 @@ def test_running_a_month_again_changes_nothing(spark, odd, stored):
     assert diff(spark_rows(stored.read(spark, "tiers")), before) is None
 
 
+def test_backtest_of_bucketed_tables_joins_without_a_shuffle(spark, odd, stored):
+    stages = _tables()
+    stages.buckets = 4
+    store_audience(TableSet(spark, odd), stages, M)
+    store_totals(TableSet(spark, odd), stages, M)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        backtest = backtest_stored(spark, stages, M)
+        plan = backtest._jdf.queryExecution().executedPlan().toString()
+        rows = spark_rows(backtest)
+    finally:
+        spark.conf.set(key, before)
+    assert "Join" in plan and "Exchange" not in plan[plan.index("Join") :]
+    assert diff(rows, spark_rows(stored.read(spark, "backtest", M))) is None
+
+
 def test_missing_stage_table_fails_and_stores_nothing(spark, odd):
     stages = _tables()
     with pytest.raises(AnalysisException):

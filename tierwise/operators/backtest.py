@@ -33,11 +33,12 @@ def audience_responses(
     totals: DataFrame,
     cohorts: Sequence[Cohort],
     all_pairs: bool,
+    keys: Sequence[str] = ("month", "id"),
 ) -> DataFrame:
     """Audience rows of named pairs with their visitor's per-cohort counters.
 
     One join on ``(month, id)`` with per-visitor totals (:func:`visitor_totals`)
-    serves every cohort. With ``all_pairs`` visitors without kept campaign rows
+    serves every cohort; where both sides are of one month, ``keys`` may be ``id`` alone. With ``all_pairs`` visitors without kept campaign rows
     stay with null counters; otherwise only matched visitors remain. Audience
     rows without an id never take part in the join (a null key would pile onto
     one task); with ``all_pairs`` they still contribute their pair.
@@ -45,7 +46,7 @@ def audience_responses(
     counters = counter_columns(cohorts)
     pairs = audience.where(F.col("domainname").isNotNull() & F.col("segment").isNotNull())
     known = pairs.where(F.col("id").isNotNull()).select("month", "id", "domainname", "segment")
-    joined = known.join(totals, ["month", "id"], "left" if all_pairs else "inner").select(*PAIR_KEYS, *counters)
+    joined = known.join(totals.select(*keys, *counters), [*keys], "left" if all_pairs else "inner").select(*PAIR_KEYS, *counters)
     if all_pairs:
         anonymous = pairs.where(F.col("id").isNull()).select(
             *PAIR_KEYS, *[F.lit(None).cast("bigint").alias(c) for c in counters]
@@ -59,6 +60,7 @@ def funnel_totals(
     totals: DataFrame,
     cohorts: Sequence[Cohort],
     all_pairs: bool,
+    keys: Sequence[str] = ("month", "id"),
 ) -> DataFrame:
     """Counters per ``(month, domainname, segment)`` summed over the pair's visitors.
 
@@ -67,7 +69,7 @@ def funnel_totals(
     needed; a cohort with nothing to sum keeps null totals.
     """
     counters = counter_columns(cohorts)
-    joined = audience_responses(audience, totals, cohorts, all_pairs)
+    joined = audience_responses(audience, totals, cohorts, all_pairs, keys)
     return joined.groupBy(*PAIR_KEYS).agg(*[F.sum(c).alias(c) for c in counters])
 
 
@@ -139,6 +141,13 @@ def backtest_domains(
     """
     months = _months(months)
     audience = audience.where(F.col("month").isin(months))
-    sums = funnel_totals(audience, visitor_totals(campaign, months, cohorts, cfilter), cohorts, all_pairs=False)
+    return backtest_totals(audience, visitor_totals(campaign, months, cohorts, cfilter), cohorts)
+
+
+def backtest_totals(
+    audience: DataFrame, totals: DataFrame, cohorts: Sequence[Cohort] = product_cohorts(), keys: Sequence[str] = ("month", "id")
+) -> DataFrame:
+    """:func:`backtest_domains` from campaign totals that are already summed per visitor."""
+    sums = funnel_totals(audience, totals, cohorts, all_pairs=False, keys=keys)
     chosen = one_segment_per_domain(converting_domains(sums))
     return _ordered(with_rates(chosen, [c.name for c in cohorts]), cohorts)

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tierwise.config import RunConfig
 from tierwise.functions.columns import previous_month_key
 from tierwise.operators.audience import AudienceSources
-from tierwise.operators.backtest import backtest_domains
+from tierwise.operators.backtest import backtest_domains, backtest_totals
+from tierwise.operators.campaign import visitor_totals
 from tierwise.operators.sizing import size_domains
 from tierwise.operators.tiering import tier_domains
 from tierwise.plans.monthly import build_audience
@@ -26,6 +29,19 @@ def store_audience(tables: Tables, stages: StageTables, month: str, config: RunC
     return stages.write("audience", audience, month)
 
 
+def store_totals(tables: Tables, stages: StageTables, month: str, config: RunConfig = RunConfig()) -> int:
+    """Sum the month's campaign per visitor and store it, for any number of back-tests."""
+    campaign = tables.scoped([month]).table("campaign_responses")
+    return stages.write("totals", visitor_totals(campaign, month, config.cohorts, config.campaign_filter), month)
+
+
+def backtest_stored(spark: SparkSession, stages: StageTables, month: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Back-test the stored audience against the stored campaign totals. Where both lie in
+    buckets by visitor, their join needs no shuffle."""
+    audience, totals = (stages.read(spark, stage, month) for stage in ("audience", "totals"))
+    return backtest_totals(audience, totals, config.cohorts, keys=("id",))
+
+
 def store_backtest(tables: Tables, stages: StageTables, month: str, config: RunConfig = RunConfig()) -> int:
     """Back-test the stored audience against the month's campaign and store the result."""
     campaign = tables.scoped([month]).table("campaign_responses")
@@ -41,7 +57,7 @@ def store_sized(tables: Tables, stages: StageTables, month: str, config: RunConf
     return stages.write("sized", size_domains(backtest, traffic, month, traffic_month, config.limits), month)
 
 
-def store_tiers(spark, stages: StageTables, month: str, config: RunConfig = RunConfig()) -> int:
+def store_tiers(spark: SparkSession, stages: StageTables, month: str, config: RunConfig = RunConfig()) -> int:
     """Tier the stored sized websites; no raw table is needed."""
     return stages.write("tiers", tier_domains(stages.read(spark, "sized", month), config.tier_rules, config.bounds), month)
 

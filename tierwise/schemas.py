@@ -96,8 +96,11 @@ TIERS = _schema(
     ("month", S),
 )
 
+# Campaign counters of each visitor and month.
+VISITOR_TOTALS = _schema(("id", S), *[(f"{x}_{c}_prod", L) for c in ("all", "paid", "free") for x in ("sent", "clicked", "filledform")], ("month", S))
+
 # What each stage of the monthly run stores.
-STAGES: dict[str, StructType] = {"audience": AUDIENCE, "backtest": BACKTEST, "sized": SIZED, "tiers": TIERS}
+STAGES: dict[str, StructType] = {"audience": AUDIENCE, "totals": VISITOR_TOTALS, "backtest": BACKTEST, "sized": SIZED, "tiers": TIERS}
 
 
 class SchemaMismatch(ValueError):

@@ -221,6 +221,10 @@ class StageStore:
     def audience(self) -> str:
         return f"{self.root}/audience"
 
+    @property
+    def totals(self) -> str:
+        return f"{self.root}/totals"
+
     @property
     def backtest(self) -> str:
         return f"{self.root}/backtest"

@@ -31,13 +31,15 @@ def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
 
 
 class StageTables:
-    """Catalog tables of the stages ``audience``, ``backtest``, ``sized`` and ``tiers``.
+    """Catalog tables of the stages ``audience``, ``totals``, ``backtest``, ``sized`` and ``tiers``.
 
     ``names`` maps a stage to its table's name, plain or with a schema prefix; a stage
-    that it lacks is stored as ``tierwise_{stage}``.
+    that it lacks is stored as ``tierwise_{stage}``. With ``buckets`` the stages that have
+    visitors are stored in that many buckets by visitor, so they join without a shuffle.
     """
 
-    def __init__(self, names: dict[str, str] | None = None, fmt: str = "parquet"):
+    def __init__(self, names: dict[str, str] | None = None, fmt: str = "parquet", buckets: int = 0):
+        self.buckets = buckets
         self.names = {stage: f"tierwise_{stage}" for stage in STAGES} | dict(names or {})
         self.fmt = fmt
 
@@ -55,9 +57,13 @@ class StageTables:
         """
         spark, name, schema = rows.sparkSession, self.names[stage], STAGES[stage]
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {self.fmt} PARTITIONED BY (month)")
+        bucketed = self.buckets and "id" in schema.fieldNames()
+        layout = f"CLUSTERED BY (id) SORTED BY (id) INTO {self.buckets} BUCKETS" if bucketed else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {self.fmt} PARTITIONED BY (month) {layout}")
         written = Observation()
         checked = only_months(require_columns(rows, schema, stage), months, name).observe(written, F.count(F.lit(1)).alias("rows"))
+        if bucketed:
+            checked = checked.repartition(self.buckets, "id")  # one file for each bucket
         with _dynamic_overwrite(spark):
             checked.write.mode("overwrite").insertInto(name)
         return int(written.get["rows"])
