@@ -12,6 +12,7 @@ from tierwise.jobs.pipeline_sql import audience_ctes, rate_columns, tier_ctes, v
 from tierwise.operators import planning as ops
 from tierwise.operators import summaries
 from tierwise.operators.audience import AudienceSources
+from tierwise.operators.response_model import score_visitors
 from tierwise.plans import monthly
 from tierwise.sources.datasets import write_month
 from tierwise.sources.tables import TableSet
@@ -79,6 +80,12 @@ def tier_metric_ranges(
     return summaries.quartiles_of_ranges(write_month(summaries.metric_summaries(tiers, TIER_METRICS), folder, months), summaries.month_ranges(months))
 
 
+def train_response_model(spark: SparkSession, data_dir: str, month: str = RUN_MONTH) -> DataFrame:
+    """Learn from past visits and campaigns who answers, and score every known visitor for the month."""
+    tables = TableSet(spark, data_dir)
+    return score_visitors(tables.table("domain_visits"), tables.table("campaign_responses"), month)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of what the jobs above return for their default arguments.
 
