@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tierwise.config import Bounds
@@ -151,6 +152,23 @@ def test_text_statistics_by_hand():
     assert quality.text_statistics(None)[:5] == (0, 0, 0, 0, 0)
 
 
+def test_counts_and_fingerprints_equal_plain_versions():
+    draw = np.random.default_rng(7)
+    for size in (0, 1, 2, 3, 5, 6, 40, 300):
+        words = [f"W{i}é" for i in draw.integers(0, 12, size)]
+        text = "\n".join([" ".join(words), "", "# a", "# a"])
+        every = text.split()
+        windows = [tuple(every[i : i + 5]) for i in range(len(every) - 4)]
+        repeated = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(i, i + 5)}
+        assert quality.text_statistics(text)[:5] == (len(every), sum(map(len, every)), 2, 1, len(repeated))
+
+        lower = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in every]
+        shingles = [" ".join(lower[i : i + 3]) for i in range(len(lower) - 2)] or [" ".join(lower)]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, 3) == bits
+
+
 def test_long_texts_are_counted_like_short_ones(monkeypatch):
     draw = np.random.default_rng(1)
     texts = [" ".join(f"w{i}" for i in draw.integers(0, k, n)) + end for k, n, end in [(3, 90, "\n"), (50, 3000, ""), (5, 4, " "), (9000, 4000, "\n\n#")]]

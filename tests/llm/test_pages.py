@@ -1,5 +1,6 @@
 """Page extraction and URL rules on small invented pages."""
 
+import random
 import time
 
 import pytest
@@ -102,3 +103,20 @@ def test_url_rules_and_terms(spark):
     for r in urls.judge_urls(table).collect():
         assert (r.host, r.path, r.rule, r.verdict) == cases[r.page_id][1:]
     assert urls.judge_urls(table.where("false")).count() == 0
+
+
+def test_term_weights_equal_a_plain_search(spark):
+    terms = spark.createDataFrame([("win", False), ("WIN ", True), ("wine", None), ("é-bay", False), ("", True), (None, True)], "term string, strict boolean")
+    weights = urls.read_terms(terms)
+    assert weights == {"win": 2, "wine": 1, "é-bay": 1}
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(["win", "wine", "WIN", "é-bay", "-", ".", "e", "1", "/"], k=8)) for _ in range(300)]
+
+    def plain(text):
+        """Look for every term at every place."""
+        text = f" {text.lower()} "
+        ends = [(t, i, i + len(t)) for t in weights for i in range(len(text)) if text.startswith(t, i)]
+        return sum(weights[t] for t in {t for t, i, j in ends if not text[i - 1].isalnum() and not text[j].isalnum()})
+
+    table = spark.createDataFrame([(t,) for t in texts], "url string")
+    assert [r.w for r in table.select(urls.term_weight("url", weights).alias("w")).collect()] == [plain(t) for t in texts]

@@ -27,9 +27,11 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(_table(spark, data_dir, "documents"), licenses.known_licenses(spark))
 
 
-def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return urls.judge_urls(_table(spark, data_dir, "pages"))
+def filter_urls(spark: SparkSession, data_dir: str, terms: str | None = None) -> DataFrame:
+    """Allow or block every page by its URL. ``terms`` names a Parquet table of unwanted
+    terms (``term``, ``strict``); without it a short example list is used."""
+    weights = urls.read_terms(spark.read.parquet(terms)) if terms else urls.TERM_WEIGHTS
+    return urls.judge_urls(_table(spark, data_dir, "pages"), weights=weights)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,13 +33,15 @@ SITE_RULES = (
     SiteRule(ALLOW, "org", "/fr/"),
 )
 
-# One strict term is enough to block a URL; soft terms only count together.
+# Example vocabulary, used where the caller has no table of terms. One strict term is
+# enough to block a URL; soft terms only count together.
 STRICT_TERMS = ("adult", "casino", "escort", "hentai", "milf", "nude", "porn", "porno", "sex", "viagra", "warez", "xxx")
 SOFT_TERMS = (
     "ads", "bet", "bets", "betting", "bingo", "bonus", "cam", "cheap", "click", "crack", "dating", "farm", "free", "gambling",
     "keygen", "loan", "loans", "lottery", "meds", "payday", "pharmacy", "pills", "poker", "slots", "spam", "track", "tracker", "win",
 )
 LIMIT = 2
+MAX_TERMS = 100_000
 TERM_WEIGHTS = dict.fromkeys(STRICT_TERMS, LIMIT) | dict.fromkeys(SOFT_TERMS, 1)
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -61,6 +63,19 @@ def url_path(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def read_terms(terms: DataFrame, limit: int = LIMIT) -> dict[str, int]:
+    """Weights from a table of ``term`` and ``strict``; a term that is listed as both is strict.
+
+    The vocabulary is kept by hand and goes to every task: more than ``MAX_TERMS`` terms
+    are refused. Null and empty terms are left out.
+    """
+    named = terms.select(F.lower(F.trim("term")).alias("term"), "strict").where("term <> ''")
+    rows = named.groupBy("term").agg(F.bool_or(F.coalesce("strict", F.lit(False))).alias("strict")).limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"more than {MAX_TERMS} URL terms")
+    return {r["term"]: limit if r["strict"] else 1 for r in rows}
+
+
 def term_weight(url: str | Column, weights: Mapping[str, int] = TERM_WEIGHTS) -> Column:
     """Summed weight of the different terms in a URL.
 
