@@ -6,7 +6,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tierwise.jobs.common import RUN_MONTH, store_for
 from tierwise.jobs.pipeline_sql import audience_ctes, with_ctes
@@ -19,10 +18,6 @@ from tierwise.streaming import audience as stream_audience
 from tierwise.streaming import campaign as stream_campaign
 from tierwise.streaming import reach as stream_reach
 
-REACH = StructType(
-    [StructField("domainname", StringType()), StructField("month", StringType()), StructField("visitors", LongType())]
-)
-
 
 def stream_audience_by_domain(
     spark: SparkSession,
@@ -84,7 +79,7 @@ def stream_domain_reach(spark: SparkSession, data_dir: str, store_root: str | No
     out = f"{store.root}/reach"
     query = stream_reach.start_domain_reach(TableSet(spark, data_dir).stream("domain_visits"), out, f"{store.root}/checkpoint")
     stream_audience.run_to_end(query)
-    return spark.read.schema(REACH).parquet(out)
+    return stream_reach.read_domain_reach(spark, out)
 
 
 # ---------------------------------------------------------------- reference SQL
