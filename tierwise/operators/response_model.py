@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,5 +75,7 @@ def score_visitors(visits: DataFrame, campaign: DataFrame, month: str, cfilter:
         return visitors.select("id", F.least(F.exp("clicks"), F.lit(1.0)).alias("score"), F.lit(month).alias("month"))
     vectors = VectorAssembler(inputCols=[*FEATURES], outputCol="_features")
     model = LogisticRegression(featuresCol="_features", weightCol="weight", regParam=1e-5).fit(vectors.transform(learnt))
-    scored = model.transform(vectors.transform(visitors))
-    return scored.select("id", vector_to_array("probability")[1].alias("score"), F.lit(month).alias("month"))
+    # The fitted formula as a plain expression, so scoring needs no model in the tasks.
+    terms = [F.lit(float(w)) * F.col(name) for w, name in zip(model.coefficients, FEATURES)]
+    score = 1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept)))))
+    return visitors.select("id", score.alias("score"), F.lit(month).alias("month"))
