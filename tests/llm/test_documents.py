@@ -1,6 +1,7 @@
 """The document operators on small tables with odd rows, against plain Python."""
 
 import hashlib
+import math
 import os
 import re
 from collections import defaultdict
@@ -209,6 +210,57 @@ def test_toxicity_on_held_out_texts(spark, docs, none):
     assert toxicity.score_toxicity(none, model).count() == 0
 
 
+def _plain_gains(counts):
+    """Gain of each word from counts of all its beginnings, one at a time."""
+    beginnings = defaultdict(lambda: [0, 0, 0])
+    after = defaultdict(set)
+    steps = {}
+    for word, toxic, ordinary in counts:
+        ended = word + "\x03"
+        sizes = range(min(toxicity.HEAD_LETTERS, len(ended)), len(ended) + 1)
+        steps[word] = [("" if n == sizes[0] else ended[: n - 1], ended[:n]) for n in sizes]
+        for before, part in steps[word]:
+            after[before].add(part)
+            for k, n in enumerate((1, toxic, ordinary)):
+                beginnings[part][k] += n
+
+    def chance(before, part, k):
+        shared = beginnings[part][0] / sum(beginnings[p][0] for p in after[before])
+        total = sum(beginnings[p][k] for p in after[before])
+        kinds = sum(beginnings[p][k] > 0 for p in after[before])
+        return (max(beginnings[part][k] - 0.75, 0) + 0.75 * kinds * shared) / total if total else shared
+
+    return {w: sum(math.log(chance(*s, 1) / chance(*s, 2)) for s in steps[w]) for w in steps}
+
+
+def test_word_gains_equal_plain_counting(spark):
+    rng = np.random.default_rng(3)
+    words = sorted({"".join(rng.choice(list("abé"), rng.integers(1, 10))) for _ in range(300)})
+    counts = [(w, int(t), int(o)) for w, t, o in zip(words, rng.poisson(0.5, len(words)), rng.poisson(1.0, len(words)))]
+    for rows in (counts, [(w, 0, o) for w, _, o in counts]):
+        table = spark.createDataFrame([(w, t + o + 1, t, o) for w, t, o in rows], "word string, uses long, toxic long, ordinary long")
+        expected = _plain_gains(rows)
+        found = {r.word: r.gain for r in toxicity.word_gains(table).collect()}
+        assert found.keys() == expected.keys()
+        assert all(abs(found[w] - expected[w]) < 1e-5 for w in found)
+
+
+def test_measures_equal_a_plain_pass_over_the_texts(spark, docs):
+    """Common words come by broadcast, rare ones by a join, unknown ones gain nothing."""
+    gains = {w: (i % 13) - 6.0 for i, w in enumerate("abcdefgh")}
+    words = spark.createDataFrame(list(gains.items()), "word string, gain double")
+    model = toxicity.ToxicityModel(words, words.where("word < 'd'"))
+
+    def plain(text):
+        own = [gains.get(w, 0.0) for w in {w for w in re.split(r"[^a-zé]+", (text or "").lower()) if w}]
+        return (round(sum(own) / len(own), 4), round(math.log(sum(map(math.exp, own)) / len(own)), 4)) if own else (0.0, 0.0)
+
+    # An id whose rows differ in their text, beside one that is repeated whole.
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame([(9, "a e zz"), (9, None)], "doc_id long, text string"))
+    found = sorted((r.doc_id, round(r["mean"], 4), round(r.ratio, 4)) for r in toxicity.measure_texts(rows, model, "doc_id").collect())
+    assert found == sorted((r.doc_id, *plain(r.text)) for r in rows.collect())
+
+
 def test_tokens_equal_the_library(spark, docs, none):
     from tokenizers import Tokenizer
 

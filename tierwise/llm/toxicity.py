@@ -1,205 +1,123 @@
-"""Toxicity by class-conditional Kneser-Ney language models over characters.
-
-Two models read a text, one of toxic and one of ordinary documents. Each predicts
-every character of a word from the seven before it. Where a class has seen little,
-it backs off to continuation counts that both classes share and that are taken
-from the words of every document, labelled or not. So a rare or invented word is
-scored alike by both unless its parts are typical of one class.
-
-A document's score rests on the difference of the two log-likelihoods, divided by
-the length: over the whole text, and over its five most toxic different words,
-since a few words can make a long text toxic.
-
-Counts live in tables of fixed size (hashed to ``2**TABLE_BITS`` places), so the
-model does not grow with the corpus.
+"""Toxicity by class-conditional Kneser-Ney language models over the letters of words.
+
+Two models spell out each word, one of toxic and one of ordinary documents. They
+first predict the word's head (its first letters), then each further letter from
+everything before it. Where a class has seen little, it backs off to counts that
+both classes share: how many different words of the whole corpus, labelled or not,
+go on that way. So a rare or invented word is scored alike by both, unless words
+that begin like it are typical of one class.
+
+The difference of the two log-likelihoods is a word's gain. A document's score rests
+on the gains of its different words, divided by their number: the mean gain, and the
+logarithm of the mean likelihood ratio, which a few toxic words in a long text raise.
+
+All counts are exact and stay in tables that grow with the corpus. Words are dealt out
+by their heads, so every count that a word needs lies in its own partition. Documents
+read the gains of common words from a broadcast table, whose size has a fixed bound,
+and join the others by a shuffle.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import mul
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.config import Bounds
 from tierwise.llm.quality import labelled_sample
 from tierwise.llm.text import present
 from tierwise.operators.bounded import broadcast_if_bounded
-from tierwise.session import checkpoint_root
+from tierwise.session import run_folder
 
-# Characters that a class model looks at, and those of the shared models behind it.
-ORDER = 8
-SHARED_ORDERS = (1, 2, 4)
-TABLE_BITS = 20
 DISCOUNT = 0.75
-WORST_WORDS = 5
+# Letters that are predicted at once; words are dealt out by them.
+HEAD_LETTERS = 5
+# A common word makes up one of so many uses at least, so there are no more common words than that.
+MAX_COMMON_WORDS = 2_000_000
+MAX_COMMON_LETTERS = 40
+# Gains above this count as this much in the mean likelihood ratio.
+MAX_GAIN = 20.0
 # Labelled documents that the two weights of the final score are fitted on at most.
 MAX_LABELLED = 20_000
 # One labelled document in so many serves for the weights, the others for the counts.
 WEIGHT_SHARE = 5
-_START, _END = "\x02", "\x03"
-_LETTERS = re.compile(r"[^\W\d_]+")
-_MEMORY_WORDS = 300_000
-# Words of texts that are read before their new ones are scored together.
-_WAITING_WORDS = 50_000
-
-
-def _places(codes: np.ndarray, n: int) -> np.ndarray:
-    """Table place of the ``n`` characters that end at each position of ``codes``."""
-    mixed = np.full(len(codes), n, np.uint64)
-    for back in range(n - 1, -1, -1):
-        shifted = np.zeros(len(codes), np.uint64)
-        shifted[back:] = codes[: len(codes) - back]
-        mixed = (mixed ^ shifted) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return (mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-
-
-def place_column(parts: str | Column) -> Column:
-    """Table place of each string of characters."""
-
-    @F.pandas_udf("int")
-    def place(strings: pd.Series) -> pd.Series:
-        lengths = strings.str.len().to_numpy()
-        ends = lengths.cumsum() - 1
-        codes = _codes("".join(strings))
-        out = np.zeros(len(strings), np.int64)
-        for n in np.unique(lengths[lengths > 0]):
-            out[lengths == n] = _places(codes, int(n))[ends[lengths == n]]
-        return pd.Series(out)
-
-    return place(parts)
+_END = "\x03"
 
 
 @dataclass(frozen=True)
-class NgramTable:
-    """Discounted counts: of each string, of the strings that continue each history,
-    and how many different ones those are."""
-
-    count: np.ndarray
-    total: np.ndarray
-    kinds: np.ndarray
+class ToxicityModel:
+    """``words`` has the ``gain`` of every known ``word``; ``common`` those of the most
+    used ones. ``weights`` are the bias and the weights of a document's two measures."""
 
-    def __getstate__(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Only the filled places travel to the tasks."""
-        filled = [(np.flatnonzero(t).astype(np.int32), t) for t in (self.count, self.total, self.kinds)]
-        return [(at, table[at]) for at, table in filled]
+    words: DataFrame
+    common: DataFrame
+    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
-    def __setstate__(self, state: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        for name, (at, values) in zip(("count", "total", "kinds"), state):
-            table = np.zeros(1 << TABLE_BITS, np.float32)
-            table[at] = values
-            object.__setattr__(self, name, table)
 
-    def probability(self, string: np.ndarray, history: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        total = self.total[history]
-        seen = np.maximum(self.count[string] - DISCOUNT, 0) + DISCOUNT * self.kinds[history] * backoff
-        return np.where(total > 0, seen / np.maximum(total, 1), backoff)
+def _different_words(text: str) -> Column:
+    return F.array_distinct(F.split(F.lower(present(text)), r"[^\p{L}]+"))
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    shared: tuple[NgramTable, ...]
-    toxic: NgramTable
-    ordinary: NgramTable
-    weights: tuple[float, float, float] = (0.0, 1.0, 1.0)
-
-    def word_differences(self, words: list[str]) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood of each word."""
-        pad = _START * (ORDER - 1)
-        codes = _codes("".join([f"{pad}{w}{_END}" for w in words]))
-        orders = (*SHARED_ORDERS, ORDER)
-        places = {n: _places(codes, n) for n in orders}
-        before = {n: np.roll(_places(codes, n - 1), 1) for n in orders}
-        likely = np.full(len(codes), 1e-4)
-        for n, table in zip(SHARED_ORDERS, self.shared):
-            likely = table.probability(places[n], before[n], likely)
-        toxic = self.toxic.probability(places[ORDER], before[ORDER], likely)
-        ordinary = self.ordinary.probability(places[ORDER], before[ORDER], likely)
-        lengths = np.array([len(w) + ORDER for w in words])
-        starts = np.cumsum(lengths) - lengths
-        gain = np.log(np.maximum(toxic, 1e-12)) - np.log(np.maximum(ordinary, 1e-12))
-        gain[codes == ord(_START)] = 0.0
-        return np.add.reduceat(gain, starts)
-
-    def probability(self, differences: np.ndarray) -> np.ndarray:
-        bias, whole, worst = self.weights
-        return 1 / (1 + np.exp(-np.clip(bias + differences @ np.array([whole, worst]), -50, 50)))
-
-
-def _length_normalised(words: Counter[str], known: dict[str, float]) -> tuple[float, float]:
-    """Mean difference over all words, and over the most toxic different words."""
-    if not words:
-        return 0.0, 0.0
-    each = [known[w] for w in words]
-    return sum(map(mul, each, words.values())) / words.total(), sum(sorted(each)[-WORST_WORDS:]) / WORST_WORDS
-
-
-class _Reader:
-    """Scores texts in one task, remembering words it has met."""
-
-    def __init__(self, model: ToxicityModel):
-        self.model = model
-        self.known: dict[str, float] = {}
-
-    def differences(self, texts: pd.Series) -> np.ndarray:
-        out: list[tuple[float, float]] = []
-        waiting: list[Counter[str]] = []
-        held = 0
-        for text in texts:
-            words = Counter(_LETTERS.findall((text or "").lower()))
-            waiting.append(words)
-            held += len(words)
-            if held >= _WAITING_WORDS:
-                out += self._differences(waiting)
-                waiting, held = [], 0
-        out += self._differences(waiting)
-        return np.array(out).reshape(-1, 2)
-
-    def _differences(self, texts: list[Counter[str]]) -> list[tuple[float, float]]:
-        if len(self.known) > _MEMORY_WORDS:
-            self.known.clear()
-        new = list({w for words in texts for w in words if w not in self.known})
-        if new:
-            self.known.update(zip(new, self.model.word_differences(new).tolist()))
-        return [_length_normalised(words, self.known) for words in texts]
-
-
-def _word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every different word of the corpus with its uses in toxic and ordinary
-    labelled documents."""
+def count_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every different ``word`` with the number of documents that use it: all (``uses``),
+    those labelled ``toxic`` and those labelled ``ordinary``."""
     marks = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
     # Up to a counted size the marks go to the texts; beyond it both are shuffled.
     marks, _ = broadcast_if_bounded(marks, Bounds().max_broadcast_rows)
     marked = docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id"), "left")
-    words = F.explode(F.split(F.lower(present("text")), r"[^\p{L}]+"))
-    rows = marked.select(words.alias("word"), (F.col("toxic") == 1).cast("int").alias("t"), (F.col("toxic") == 0).cast("int").alias("o"))
-    return rows.where("word <> ''").groupBy("word").agg(F.coalesce(F.sum("t"), F.lit(0)).alias("toxic"), F.coalesce(F.sum("o"), F.lit(0)).alias("ordinary"))
-
-
-def _table(strings: DataFrame, weight: str) -> NgramTable:
-    """Tables of ``part`` (a string of characters) by ``weight``; ``strings`` has
-    each part once. At most one row per table place reaches the driver."""
-    rows = strings.where(F.col(weight) > 0).select(F.col(weight).alias("w"), "part", F.expr("left(part, length(part) - 1)").alias("history"))
-    placed = rows.select("w", place_column("part").alias("part"), place_column("history").alias("history"))
-    size = 1 << TABLE_BITS
-    count, total, kinds = np.zeros(size, np.float32), np.zeros(size, np.float32), np.zeros(size, np.float32)
-    by_part = placed.groupBy("part").agg(F.sum("w").alias("w")).toArrow()
-    count[by_part["part"].to_numpy()] = by_part["w"].to_numpy()
-    by_history = placed.groupBy("history").agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("kinds")).toArrow()
-    at = by_history["history"].to_numpy()
-    total[at], kinds[at] = by_history["w"].to_numpy(), by_history["kinds"].to_numpy()
-    return NgramTable(count, total, kinds)
+    rows = marked.select(F.explode(_different_words("text")).alias("word"), "toxic").where("word <> ''")
+    return rows.groupBy("word").agg(
+        F.count(F.lit(1)).alias("uses"), F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")
+    )
+
+
+def _chance(seen: Column, kinds: Column, total: Column, shared: Column) -> Column:
+    """Discounted share of ``seen`` in ``total``; what the ``kinds`` of continuations
+    gave up is dealt out by the ``shared`` chance."""
+    own = (F.greatest(seen - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * shared) / total
+    return F.when(total > 0, own).otherwise(shared)
+
+
+def word_gains(counts: DataFrame) -> DataFrame:
+    """``word``, ``uses`` and ``gain``: its toxic minus its ordinary log-likelihood.
+
+    ``counts`` is the result of ``count_words``; it is read twice.
+    """
+    ended = F.concat("word", F.lit(_END))
+    headed = counts.withColumn("head", F.left(ended, F.lit(HEAD_LETTERS)))
+    heads = headed.groupBy("head").agg(F.count(F.lit(1)).alias("words"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    whole = heads.agg(
+        F.sum("words").alias("words"),
+        *[F.sum(c).alias(c) for c in ("toxic", "ordinary")],
+        *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")],
+    ).first()
+
+    # One row for the head of each word and one for each longer beginning.
+    lengths = F.sequence(F.length("head"), F.length(ended))
+    rows = headed.repartition("head").select("head", "word", "uses", "toxic", "ordinary", F.explode(lengths).alias("n"))
+    rows = rows.withColumn("part", F.left(ended, F.col("n"))).withColumn("before", F.left(ended, F.col("n") - 1))
+    same, first = Window.partitionBy("head", "part"), Window.partitionBy("head", "part").orderBy("word")
+    rows = rows.select(
+        "head", "word", "uses", "toxic", "ordinary", "before",
+        (F.col("n") == F.length("head")).alias("at_head"),
+        (F.row_number().over(first) == 1).alias("first"),
+        F.count(F.lit(1)).over(same).alias("words_seen"),
+        *[F.sum(c).over(same).alias(f"{c}_seen") for c in ("toxic", "ordinary")],
+    )
+    siblings = Window.partitionBy("head", "before")
+
+    def of_all(over_siblings: Column, name: str) -> Column:
+        return F.when(F.col("at_head"), F.lit(whole[name] or 0)).otherwise(over_siblings.over(siblings))
+
+    shared = F.col("words_seen") / of_all(F.count(F.lit(1)), "words")
+    chances = [
+        _chance(F.col(f"{c}_seen"), of_all(F.count_if(F.col("first") & (F.col(f"{c}_seen") > 0)), f"{c}_kinds"), of_all(F.sum(c), c), shared).alias(f"{c}_chance")
+        for c in ("toxic", "ordinary")
+    ]
+    gain = F.sum(F.log("toxic_chance") - F.log("ordinary_chance"))
+    return rows.select("head", "word", "uses", *chances).groupBy("head", "word", "uses").agg(F.round(gain, 6).alias("gain")).drop("head")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
@@ -209,32 +127,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     from. The backoff counts cover every document. Without toxic or without
     ordinary labels every text gets the same even score.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = run_folder(spark, "toxicity")
     # The weights are fitted on documents whose own words the models have not counted.
     counted = F.pmod(F.xxhash64("doc_id"), F.lit(WEIGHT_SHARE)) > 0
-    padded = F.concat(F.lit(_START * (ORDER - 1)), "word", F.lit(_END))
-    parts = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
-    strings = (
-        _word_counts(docs, labels.where(counted))
-        .select(F.explode(parts).alias("part"), "toxic", "ordinary")
-        .groupBy("part")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .checkpoint()
-    )
-    shared = []
-    for n in SHARED_ORDERS:
-        # A shorter string counts once for each different character in front of it.
-        longer = strings.select(F.expr(f"right(part, {n + 1})").alias("longer")).distinct()
-        shorter = longer.groupBy(F.expr(f"right(longer, {n})").alias("part")).agg(F.count(F.lit(1)).alias("w"))
-        shared.append(_table(shorter, "w"))
-    # Only after a history that toxic texts use can the two classes differ.
-    history = F.expr("left(part, length(part) - 1)")
-    used = strings.where("toxic > 0").select(history.alias("history")).distinct()
-    telling = strings.withColumn("history", history).join(used, "history", "left_semi").checkpoint()
-    model = ToxicityModel(tuple(shared), _table(telling, "toxic"), _table(telling, "ordinary"))
+    count_words(docs, labels.where(counted)).write.parquet(f"{folder}/counts")
+    word_gains(spark.read.parquet(f"{folder}/counts")).write.parquet(f"{folder}/gains")
+    words = spark.read.parquet(f"{folder}/gains")
+    uses = words.agg(F.sum("uses")).first()[0] or 0
+    common = words.where((F.col("uses") * MAX_COMMON_WORDS >= uses) & (F.length("word") <= MAX_COMMON_LETTERS))
+    model = ToxicityModel(words.select("word", "gain"), common.select("word", "gain"))
     sample = labelled_sample(docs, labels.where(~counted), "toxic", max_labelled)
-    rows = sample.select("label", _differences_column(model).alias("d")).select("label", "d.*").toArrow().to_pandas()
-    return ToxicityModel(model.shared, model.toxic, model.ordinary, _fit_weights(rows[["whole", "worst"]].to_numpy(), rows["label"].to_numpy()))
+    rows = measure_texts(sample, model, "label").toArrow().to_pandas()
+    return ToxicityModel(model.words, model.common, _fit_weights(rows[["mean", "ratio"]].to_numpy(), rows["label"].to_numpy()))
 
 
 def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float, float]:
@@ -250,25 +155,30 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
     return tuple(map(float, w))
 
 
-def _differences_column(model: ToxicityModel) -> Column:
-    @F.pandas_udf("whole double, worst double")
-    def differences(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        reader = _Reader(model)
-        for texts in batches:
-            yield pd.DataFrame(reader.differences(texts), columns=["whole", "worst"])
-
-    return differences("text")
+def measure_texts(docs: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
+    """The columns ``keep`` of each row with the ``mean`` gain of its different words and
+    the logarithm of their mean likelihood ``ratio``. Words that the model does not
+    know gain nothing; without words both measures are zero."""
+    keys = [*keep, "_text"]
+    # An empty word, whose gain is null, marks each row, so rows without words and repeated rows stay.
+    words = F.array_distinct(F.concat(F.array(F.lit("")), _different_words("text")))
+    rows = docs.select(*keep, F.hash("text").alias("_text"), F.explode(words).alias("word"))
+    common = F.broadcast(model.common.union(docs.sparkSession.sql("SELECT '' AS word, CAST(NULL AS DOUBLE) AS gain")))
+    rare = rows.join(F.broadcast(common.select("word")), "word", "left_anti").join(model.words, "word", "left")
+    gains = rows.join(common, "word").select(*keys, "gain").union(rare.select(*keys, F.coalesce("gain", F.lit(0.0))))
+    sums = gains.groupBy(*keys).agg(
+        F.count_if(F.col("gain").isNull()).alias("_rows"),
+        F.avg("gain").alias("mean"),
+        F.log(F.avg(F.exp(F.least("gain", F.when(F.col("gain").isNotNull(), F.lit(MAX_GAIN)))))).alias("ratio"),
+    )
+    measures = [F.round(F.coalesce(c, F.lit(0.0)), 6).alias(c) for c in ("mean", "ratio")]
+    return sums.select(*keep, *measures, F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int")))).drop("col")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is more likely toxic) and ``predicted``
-    (1 from ``threshold`` on). A text without words, or null, gets the score of a
-    text that both models find equally likely."""
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        reader = _Reader(model)
-        for texts in batches:
-            yield pd.Series(model.probability(reader.differences(texts)))
-
-    return docs.select("doc_id", score("text").alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    (1 from ``threshold`` on), one row for each row of ``docs``. A text without words,
+    or null, gets the score of a text that both models find equally likely."""
+    bias, mean, ratio = model.weights
+    score = 1 / (1 + F.exp(-(bias + mean * F.col("mean") + ratio * F.col("ratio"))))
+    return measure_texts(docs, model, "doc_id").select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
