@@ -162,7 +162,9 @@ def measure_texts(docs: DataFrame, model: ToxicityModel, *keep: str) -> DataFram
     keys = [*keep, "_text"]
     # An empty word, whose gain is null, marks each row, so rows without words and repeated rows stay.
     words = F.array_distinct(F.concat(F.array(F.lit("")), _different_words("text")))
-    rows = docs.select(*keep, F.hash("text").alias("_text"), F.explode(words).alias("word"))
+    # The text is hashed before its words become rows, once a text and not once a word.
+    texts = docs.select(*keep, F.hash("text").alias("_text"), words.alias("_words"))
+    rows = texts.select(*keys, F.explode("_words").alias("word"))
     common = F.broadcast(model.common.union(docs.sparkSession.sql("SELECT '' AS word, CAST(NULL AS DOUBLE) AS gain")))
     rare = rows.join(F.broadcast(common.select("word")), "word", "left_anti").join(model.words, "word", "left")
     gains = rows.join(common, "word").select(*keys, "gain").union(rare.select(*keys, F.coalesce("gain", F.lit(0.0))))
