@@ -180,7 +180,8 @@ def monthly_run_counted(
     tiers, tier_rows = write_month_counted(tiers, store.tiers, month, store.fmt)
     if export:
         describe_jobs(spark, f"tierwise {month}: tier export")
-        export_csv(tiers, store.tiers_csv, single_file=True)
+        # Stored rows need no shuffle to end up in one file: one task reads and writes them.
+        export_csv(tiers.coalesce(1), store.tiers_csv)
     describe_jobs(spark, None)
     return tiers, tier_rows
 

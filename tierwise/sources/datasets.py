@@ -58,13 +58,14 @@ def scan_dataset_month(
     return df.where(F.col("month").isin(months)).select(*schema.fieldNames())
 
 
-def write_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Overwrite the dataset at ``path`` with ``df`` and return it read back.
+def write_read(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Overwrite the dataset at ``path`` with ``df`` and return it read back; ``options``
+    go to the writer.
 
     The returned frame starts from storage, so later stages do not recompute
     ``df`` and a lost executor costs a re-read, not a rerun of the stage.
     """
-    df.write.format(fmt).mode("overwrite").save(path)
+    df.write.format(fmt).options(**options).mode("overwrite").save(path)
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path).select(*df.columns)
 
 
